@@ -32,13 +32,31 @@ def latest_hourly(payloads: DataFrame) -> DataFrame:
 
 def daily_weather(payloads: DataFrame) -> DataFrame:
     """Per station and day: mean, max and min temperature (one decimal, ties to even) and rain."""
-    hours = latest_hourly(payloads)
+    return daily_weather_from_hours(latest_hourly(payloads))
+
+
+# Readings are summed as decimals, so totals and means do not depend on the
+# order in which partitions are combined and a mean that is exactly a
+# rounding tie rounds to even every time.
+_EXACT = "decimal(24,10)"
+
+
+def daily_weather_from_hours(hours: DataFrame) -> DataFrame:
+    """Roll hour readings (``station_id``, ``dia``, readings) up to daily weather.
+
+    Temperatures: mean, maximum and minimum of the non-null readings, rounded
+    to one decimal with ties to even (null when none).  Rain: sum of the
+    non-null readings, unrounded, 0.0 when none.
+    """
     t = F.col("temperature_2m")
+    mean = F.avg(t.cast(_EXACT))
     daily = hours.groupBy("station_id", "dia").agg(
-        round_half_even(F.avg(t), 1).alias("temp_promedio"),
+        F.bround(mean, 1).cast("double").alias("temp_promedio"),
         round_half_even(F.max(t), 1).alias("temp_max"),
         round_half_even(F.min(t), 1).alias("temp_min"),
-        F.coalesce(F.sum("precipitation"), F.lit(0.0)).alias("precipitacion_total"),
+        F.coalesce(F.sum(F.col("precipitation").cast(_EXACT)).cast("double"), F.lit(0.0)).alias(
+            "precipitacion_total"
+        ),
     )
     return daily.withColumnRenamed("dia", "dia_transporte")
 

@@ -27,8 +27,11 @@ from ridelake.operators.weather import join_trips_weather as _join_trips_weather
 from ridelake.operators.weather import (
     join_trips_weather_by_province as _join_trips_weather_by_province,
 )
+from ridelake.sources import delivered_files as D
 from ridelake.sources import weather_archive as W
-from ridelake.sources.tables import read_table, table_path
+from ridelake.streaming import jobs as S
+from ridelake.plans import etl as E
+from ridelake.sources.tables import new_work_path, read_table, table_path, write_fact
 from ridelake.sources.tables import table_scan as _table_scan
 
 FACT = "ridership_fact"
@@ -300,3 +303,118 @@ def demand_forecast(spark, data_dir):
 
 def fact_quality_checks(spark, data_dir):
     return Q.fact_quality_checks(fact(spark, data_dir))
+
+
+# --- delivered files --------------------------------------------------------
+
+FILES = "ridership_files"
+INGEST_LOG = "ingest_log"
+
+
+def files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, FILES)
+
+
+def ingest_ridership_files(spark, data_dir):
+    return D.parse_delivered_lines(files(spark, data_dir))
+
+
+def detect_file_encoding(spark, data_dir):
+    return D.detect_file_encoding(files(spark, data_dir))
+
+
+def quarantine_bad_lines(spark, data_dir):
+    return D.quarantine_bad_lines(files(spark, data_dir))
+
+
+def ingest_file_inventory(spark, data_dir):
+    return D.ingest_file_inventory(files(spark, data_dir))
+
+
+# --- loads and writes -------------------------------------------------------
+
+
+def _write_job(spark, data_dir, label: str, mode: str):
+    target = new_work_path(spark, label)
+    source = fact(spark, data_dir)
+    if mode == "append":
+        in_2024 = F.col("dia_transporte") <= F.lit("2024-12-31").cast("date")
+        write_fact(source.where(in_2024), target, "replace")
+        write_fact(source.where(~F.coalesce(in_2024, F.lit(False))), target, "append")
+    else:
+        write_fact(source, target, mode)
+    return _table_scan(spark, target)
+
+
+def write_fact_replace(spark, data_dir):
+    """Replace a stored fact table with the fact rows and read it back."""
+    return _write_job(spark, data_dir, "write_fact_replace", "replace")
+
+
+def write_fact_append(spark, data_dir):
+    """Store the 2024 rows, append the others, and read the table back."""
+    return _write_job(spark, data_dir, "write_fact_append", "append")
+
+
+def write_fact_fail_if_exists(spark, data_dir):
+    """Create a new stored fact table (failing if it exists) and read it back."""
+    return _write_job(spark, data_dir, "write_fact_fail_if_exists", "fail")
+
+
+def etl_load_fact(spark, data_dir, station_id: int | None = None):
+    """Whole load from delivered lines and weather responses into a new fact table."""
+    target = new_work_path(spark, "etl_load_fact")
+    E.load_fact(files(spark, data_dir), payloads(spark, data_dir), target, station_id)
+    return _table_scan(spark, target)
+
+
+def new_fact_rows(spark, data_dir, station_id: int | None = None) -> DataFrame:
+    """The delivered ridership batch as fact rows with its days' weather."""
+    batch = _clean_trips(raw(spark, data_dir)).drop("source_file", "ingested_at")
+    return E.build_fact(batch, clean_weather(spark, data_dir, station_id))
+
+
+def upsert_fact_by_day(spark, data_dir, station_id: int | None = None):
+    """Merge the delivered batch into a copy of the stored fact table, replacing covered days."""
+    target = new_work_path(spark, "upsert_fact_by_day")
+    E.init_day_partitioned_fact(fact(spark, data_dir), target)
+    batch = new_fact_rows(spark, data_dir, station_id)
+    E.upsert_fact_by_day(spark, batch, target)
+    return E.read_day_partitioned_fact(spark, target)
+
+
+def resume_ingest(spark, data_dir):
+    """Delivered files that still need loading, from the load attempts recorded so far."""
+    return E.pending_files(files(spark, data_dir), read_table(spark, data_dir, INGEST_LOG))
+
+
+# --- streams ----------------------------------------------------------------
+
+
+def _stream_job(spark, data_dir, label, table, start, view):
+    root = new_work_path(spark, label)
+    query = start(spark, table_path(data_dir, table), f"{root}/table", f"{root}/checkpoint")
+    query.awaitTermination()
+    return view(spark, f"{root}/table")
+
+
+def stream_daily_by_mode(spark, data_dir):
+    """Stream the delivered rows through to current daily totals per mode."""
+    return _stream_job(spark, data_dir, "stream_daily_by_mode", RAW, S.start_daily_by_mode, S.daily_by_mode_view)
+
+
+def stream_latest_counts(spark, data_dir):
+    """Stream the delivered rows through to the latest version of each record."""
+    return _stream_job(spark, data_dir, "stream_latest_counts", RAW, S.start_latest_counts, S.latest_counts_view)
+
+
+def stream_weather_daily(spark, data_dir):
+    """Stream the archive responses through to current per-station daily weather."""
+    return _stream_job(
+        spark, data_dir, "stream_weather_daily", PAYLOADS, S.start_weather_daily, S.weather_daily_view
+    )
+
+
+def stream_ingest_files(spark, data_dir):
+    """Stream the delivered file lines through to current parsed rows."""
+    return _stream_job(spark, data_dir, "stream_ingest_files", FILES, S.start_ingest_files, S.ingest_files_view)
