@@ -54,16 +54,18 @@ def write_table(
     path: str,
     mode: str = "replace",
     partition_by: tuple[str, ...] | list[str] = (),
+    check_empty: bool = True,
 ) -> None:
     """Write ``df`` to the Parquet table at ``path``.
 
     ``mode`` is ``replace`` (the default), ``append`` or ``fail``.  An empty
-    frame is refused in every mode, so the target keeps its previous contents.
+    frame is refused in every mode, so the target keeps its previous contents;
+    callers that already know the frame has rows pass ``check_empty=False``.
     ``fail`` raises :class:`TableExistsError` when the target already exists.
     """
     if mode not in _MODES:
         raise ValueError(f"unknown write mode {mode!r}; use one of {sorted(_MODES)}")
-    if df.isEmpty():
+    if check_empty and df.isEmpty():
         raise EmptyFrameError(f"refusing to {mode} {path} with an empty frame")
     if mode == "fail" and path_exists(df.sparkSession, path):
         raise TableExistsError(f"table already exists: {path}")
@@ -93,3 +95,14 @@ def work_root(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under :func:`work_root` for one job run."""
     return f"{work_root(spark)}/{label}/{uuid.uuid4().hex}"
+
+
+def remove_work_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder made by :func:`new_work_path` in this run; other paths are refused."""
+    if not path.startswith(work_root(spark) + "/"):
+        raise ValueError(f"not a work folder of this library: {path}")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
