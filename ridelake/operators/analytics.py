@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.operators.preparation import PREPARED_FACT_SQL
 from ridelake.operators.reports import HEAT_QUANTILE, HOT_DAY_CEILING, day_totals
 
 APPROX_ACCURACY = 10_000
@@ -174,3 +175,28 @@ def demand_forecast(
         "desvio",
         F.coalesce("dias_base", F.lit(0)).cast("bigint").alias("dias_base"),
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+WEATHER_CORRELATION_SQL = """
+WITH p AS (""" + PREPARED_FACT_SQL + """),
+d AS (SELECT dia_transporte, sum(cantidad)::DOUBLE AS pasajeros,
+             CASE WHEN min(precipitacion_total) = max(precipitacion_total) THEN max(precipitacion_total)
+                  ELSE avg(precipitacion_total) END AS lluvia,
+             CASE WHEN min(temp_max) = max(temp_max) THEN max(temp_max) ELSE avg(temp_max) END AS temp_max
+      FROM p GROUP BY dia_transporte),
+k AS (SELECT * FROM d WHERE lluvia IS NOT NULL AND temp_max IS NOT NULL)
+SELECT count(*) AS dias,
+       CASE WHEN count(*) < 2 OR min(pasajeros) = max(pasajeros) OR min(lluvia) = max(lluvia) THEN NULL
+            ELSE corr(pasajeros, lluvia) END AS corr_lluvia,
+       CASE WHEN count(*) < 2 OR min(pasajeros) = max(pasajeros) OR min(temp_max) = max(temp_max) THEN NULL
+            ELSE corr(pasajeros, temp_max) END AS corr_calor
+FROM k
+"""
+
+APPROX_ACTIVE_LINES_SQL = """
+WITH p AS (""" + PREPARED_FACT_SQL + """)
+SELECT date_trunc('month', dia_transporte)::DATE AS mes, provincia, count(DISTINCT linea) AS lineas
+FROM p GROUP BY ALL
+"""

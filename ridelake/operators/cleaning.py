@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions import sql_text as _sql
 from ridelake.functions import (
     capitalize_first,
     coerce_count,
@@ -90,3 +91,28 @@ def dedupe_latest(raw: DataFrame, key=RECORD_KEY, version: str = "ingested_at")
     latest = rows.groupBy(*key).agg(F.max(version).alias("_latest"))
     cond = null_safe_equal(rows, latest, key) & rows[version].eqNullSafe(latest["_latest"])
     return rows.join(latest, cond, "left_semi")
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_CLEAN_SELECT = f"""
+SELECT source_file, ingested_at, {_sql.dayfirst_date(_sql.null_token('DIA_TRANSPORTE'))} AS dia_transporte,
+       {_sql.null_token('NOMBRE_EMPRESA')} AS nombre_empresa, {_sql.null_token('LINEA')} AS linea,
+       {_sql.null_token('TIPO_TRANSPORTE')} AS tipo_transporte,
+       {_sql.capitalize(_sql.strip("coalesce(" + _sql.null_token('JURISDICCION') + ", 'Desconocida')"))} AS jurisdiccion,
+       {_sql.title(_sql.strip("coalesce(" + _sql.null_token('PROVINCIA') + ", 'Desconocida')"))} AS provincia,
+       {_sql.title(_sql.strip("coalesce(" + _sql.null_token('MUNICIPIO') + ", 'Desconocido')"))} AS municipio,
+       {_sql.count('CANTIDAD')} AS cantidad
+FROM ridership_raw
+"""
+
+CLEAN_TRIPS_SQL = f"SELECT * FROM ({_CLEAN_SELECT}) WHERE dia_transporte IS NOT NULL"
+
+FILTER_PROVINCE_CI_SQL = f"{CLEAN_TRIPS_SQL} AND upper(provincia) = upper('buenos aires')"
+
+DEDUPE_RIDERSHIP_LATEST_SQL = """
+WITH d AS (SELECT DISTINCT * FROM ridership_raw),
+m AS (SELECT *, max(ingested_at) OVER (PARTITION BY DIA_TRANSPORTE, NOMBRE_EMPRESA, LINEA, TIPO_TRANSPORTE,
+                                       JURISDICCION, PROVINCIA, MUNICIPIO) AS latest FROM d)
+SELECT * EXCLUDE (latest) FROM m WHERE ingested_at IS NOT DISTINCT FROM latest
+"""

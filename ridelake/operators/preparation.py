@@ -22,6 +22,7 @@ from ridelake.functions import (
     strip_line_prefix,
     title_case,
 )
+from ridelake.functions import sql_text as _sql
 from ridelake.operators.cleaning import exclude_boats
 from ridelake.schemas import PREPARED_COLUMNS
 
@@ -87,3 +88,35 @@ def slice_prepared(
     return filter_geography(
         filter_date_range(prepared, start_date, end_date), provincia, jurisdiccion
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+
+
+PREPARED_FACT_SQL = f"""
+SELECT dia_transporte,
+       {_sql.province('provincia')} AS provincia,
+       {_sql.title('municipio')} AS municipio,
+       {_sql.jurisdiction('jurisdiccion')} AS jurisdiccion,
+       cantidad,
+       {_sql.capitalize('tipo_transporte')} AS tipo_transporte,
+       {_sql.line('linea')} AS linea,
+       {_sql.operator('nombre_empresa')} AS nombre_empresa,
+       temp_promedio, temp_max, temp_min, precipitacion_total,
+       dayname(dia_transporte) AS dia_semana,
+       {_sql.WEEKDAY_LABELS}[isodow(dia_transporte)] AS dia_semana_es,
+       isodow(dia_transporte) >= 6 AS es_finde
+FROM ridership_fact
+WHERE NOT coalesce(regexp_matches(tipo_transporte, 'lancha', 'i'), false)
+"""
+
+FILTER_DATE_RANGE_SQL = f"""
+SELECT * FROM ({PREPARED_FACT_SQL})
+WHERE dia_transporte BETWEEN DATE '2024-03-01' AND DATE '2024-05-31'
+"""
+
+FILTER_GEOGRAPHY_SQL = f"""
+SELECT * FROM ({PREPARED_FACT_SQL})
+WHERE provincia = 'Buenos Aires' AND jurisdiccion = 'Nacional'
+"""

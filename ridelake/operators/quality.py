@@ -98,3 +98,29 @@ def fact_quality_checks(fact: DataFrame) -> DataFrame:
         _check("dia_fuera_de_rango", rows, "dia_fuera_de_rango"),
     ]
     return reduce(DataFrame.unionByName, checks)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+FACT_QUALITY_CHECKS_SQL = """
+WITH r AS (
+  SELECT count(*) FILTER (WHERE cantidad < 0) AS cantidad_negativa,
+         count(*) FILTER (WHERE precipitacion_total IS NULL) AS sin_clima,
+         count(*) FILTER (WHERE temp_min IS NOT NULL AND temp_max IS NOT NULL AND temp_promedio IS NOT NULL
+                          AND (temp_min > temp_max OR temp_promedio < temp_min OR temp_promedio > temp_max))
+           AS temp_incoherente,
+         count(*) FILTER (WHERE dia_transporte < DATE '2000-01-01' OR dia_transporte > DATE '2099-12-31')
+           AS dia_fuera_de_rango,
+         count(*) AS n
+  FROM ridership_fact),
+v AS (SELECT count(*) AS clima_variable FROM (
+        SELECT dia_transporte FROM ridership_fact GROUP BY dia_transporte
+        HAVING count(DISTINCT (temp_promedio, temp_max, temp_min, precipitacion_total)) > 1)),
+u AS (SELECT count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM ridership_fact))
+SELECT 'cantidad_negativa' AS chequeo, cantidad_negativa AS fallos FROM r
+UNION ALL SELECT 'sin_clima', sin_clima FROM r
+UNION ALL SELECT 'temp_incoherente', temp_incoherente FROM r
+UNION ALL SELECT 'clima_variable', clima_variable FROM v
+UNION ALL SELECT 'filas_repetidas', r.n - u.distinct_rows FROM r, u
+UNION ALL SELECT 'dia_fuera_de_rango', dia_fuera_de_rango FROM r
+"""

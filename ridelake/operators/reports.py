@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import WEEKDAY_LABELS_ES, percent_change, rain_label, stable_mean
+from ridelake.operators.preparation import PREPARED_FACT_SQL
 from ridelake.operators.ranking import number_rows
 
 HOT_DAY_CEILING = 30.0
@@ -375,3 +376,201 @@ def province_values(prepared: DataFrame) -> DataFrame:
 def jurisdiction_values(prepared: DataFrame, provincia: str = "Buenos Aires") -> DataFrame:
     """Repaired jurisdictions offered within ``provincia``, in sorted order."""
     return dimension_values(prepared.where(F.col("provincia") == provincia), "jurisdiccion")
+
+
+# --- reference SQL (DuckDB) over the whole prepared table ---------------------
+
+_P = f"prepared AS ({PREPARED_FACT_SQL})"
+_DAYS = (
+    "days AS (SELECT dia_transporte, any_value(es_finde) AS es_finde, "
+    "CAST(sum(cantidad) AS BIGINT) AS pasajeros, "
+    "CASE WHEN min(precipitacion_total) = max(precipitacion_total) THEN max(precipitacion_total) "
+    "ELSE avg(precipitacion_total) END AS lluvia, "
+    "CASE WHEN min(temp_max) = max(temp_max) THEN max(temp_max) ELSE avg(temp_max) END AS temp_max "
+    "FROM prepared GROUP BY dia_transporte)"
+)
+_THRESHOLD = (
+    "thr AS (SELECT CASE WHEN max(temp_max) > 30 THEN 30.0 "
+    "ELSE quantile_cont(temp_max, 0.8) END AS umbral_calor FROM days)"
+)
+
+
+def _pct(a: str, b: str) -> str:
+    return f"CASE WHEN {a} IS NOT NULL AND {b} > 0 THEN ({a} - {b}) / {b} * 100 ELSE 0.0 END"
+
+
+DAILY_TOTALS_SQL = f"WITH {_P}, {_DAYS} SELECT dia_transporte, pasajeros, lluvia, temp_max FROM days"
+
+RAIN_IMPACT_SQL = f"""
+WITH {_P}, {_DAYS},
+m AS (SELECT avg(pasajeros) FILTER (WHERE lluvia > 0) AS d_lluvia,
+             avg(pasajeros) FILTER (WHERE lluvia = 0) AS d_seco FROM days)
+SELECT d_lluvia, d_seco, {_pct('d_lluvia', 'd_seco')} AS imp_lluvia FROM m
+"""
+
+HEAT_THRESHOLD_SQL = f"WITH {_P}, {_DAYS}, {_THRESHOLD} SELECT umbral_calor FROM thr"
+
+HEAT_IMPACT_SQL = f"""
+WITH {_P}, {_DAYS}, {_THRESHOLD},
+m AS (SELECT any_value(thr.umbral_calor) AS umbral_calor,
+             avg(pasajeros) FILTER (WHERE temp_max >= thr.umbral_calor) AS d_calor,
+             avg(pasajeros) FILTER (WHERE temp_max < thr.umbral_calor) AS d_fresco
+      FROM days, thr)
+SELECT umbral_calor, d_calor, d_fresco, {_pct('d_calor', 'd_fresco')} AS imp_calor FROM m
+"""
+
+WEEKEND_IMPACT_SQL = f"""
+WITH {_P}, {_DAYS},
+m AS (SELECT avg(pasajeros) FILTER (WHERE es_finde) AS p_fin,
+             avg(pasajeros) FILTER (WHERE NOT es_finde) AS p_lab FROM days)
+SELECT p_fin, p_lab, {_pct('p_fin', 'p_lab')} AS imp_finde FROM m
+"""
+
+_OPS = "ops AS (SELECT nombre_empresa, CAST(sum(cantidad) AS BIGINT) AS cantidad FROM prepared GROUP BY nombre_empresa)"
+_LEADER = (
+    "leader AS (SELECT coalesce((SELECT nombre_empresa FROM ops ORDER BY cantidad DESC, nombre_empresa LIMIT 1), "
+    "'Sin Datos') AS top_empresa, coalesce((SELECT max(cantidad) FROM ops), 0) AS pasajeros_top, "
+    "(SELECT sum(cantidad) FROM prepared) AS total)"
+)
+
+LEADING_OPERATOR_SQL = f"WITH {_P}, {_OPS}, {_LEADER} SELECT top_empresa, pasajeros_top FROM leader"
+
+LEADER_MARKET_SHARE_SQL = (
+    f"WITH {_P}, {_OPS}, {_LEADER} SELECT CASE WHEN total > 0 THEN pasajeros_top / total * 100 "
+    "ELSE 0.0 END AS cuota FROM leader"
+)
+
+DAILY_BY_MODE_SQL = f"""
+WITH {_P} SELECT dia_transporte, tipo_transporte, CAST(sum(cantidad) AS BIGINT) AS cantidad
+FROM prepared WHERE tipo_transporte IS NOT NULL GROUP BY ALL
+"""
+
+MODE_WEATHER_MEAN_SQL = f"""
+WITH {_P} SELECT tipo_transporte,
+       CASE WHEN precipitacion_total > 0 AND NOT isnan(precipitacion_total) THEN 'Lluvia' ELSE 'Seco' END AS clima,
+       avg(cantidad) AS cantidad
+FROM prepared WHERE tipo_transporte IS NOT NULL GROUP BY ALL
+"""
+
+_MODE_DAYS = (
+    "md AS (SELECT dia_transporte, dia_semana_es, tipo_transporte, sum(cantidad) AS total "
+    "FROM prepared WHERE tipo_transporte IS NOT NULL GROUP BY ALL)"
+)
+
+WEEKDAY_PROFILE_SQL = f"""
+WITH {_P}, {_MODE_DAYS}
+SELECT dia_semana_es, tipo_transporte, avg(total) AS cantidad FROM md GROUP BY ALL
+"""
+
+_PIVOT_CELLS = ", ".join(
+    f"coalesce(avg(total) FILTER (WHERE dia_semana_es = '{label}'), 0.0) AS {name}"
+    for label, name in zip(WEEKDAY_LABELS_ES, WEEKDAY_COLUMNS)
+)
+
+WEEKDAY_PIVOT_SQL = f"WITH {_P}, {_MODE_DAYS} SELECT tipo_transporte, {_PIVOT_CELLS} FROM md GROUP BY ALL"
+
+WEEKDAY_PIVOT_BY_PROVINCE_SQL = f"""
+WITH {_P},
+md AS (SELECT provincia, dia_transporte, dia_semana_es, tipo_transporte, sum(cantidad) AS total
+       FROM prepared WHERE tipo_transporte IS NOT NULL GROUP BY ALL)
+SELECT provincia, tipo_transporte, {_PIVOT_CELLS} FROM md GROUP BY ALL
+"""
+
+ROLLING_TREND_SQL = f"""
+WITH {_P},
+d AS ({DAILY_BY_MODE_SQL.replace(f"WITH {_P}", "")})
+SELECT dia_transporte, tipo_transporte, cantidad,
+       avg(cantidad) OVER (PARTITION BY tipo_transporte ORDER BY dia_transporte
+                           ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS tendencia
+FROM d
+"""
+
+TOP_OPERATORS_SQL = f"""
+WITH {_P}, {_OPS}
+SELECT nombre_empresa, cantidad,
+       CAST(row_number() OVER (ORDER BY cantidad DESC, nombre_empresa) AS INTEGER) AS posicion
+FROM ops ORDER BY cantidad DESC, nombre_empresa LIMIT 10
+"""
+
+OPERATOR_MARKET_SHARE_SQL = f"""
+WITH {_P}, {_OPS}, t AS (SELECT sum(cantidad) AS total FROM prepared)
+SELECT nombre_empresa, cantidad,
+       CASE WHEN t.total > 0 THEN cantidad / t.total * 100 ELSE 0.0 END AS cuota,
+       CAST(row_number() OVER (ORDER BY cantidad DESC, nombre_empresa) AS INTEGER) AS posicion
+FROM ops, t
+"""
+
+TOP_LINES_PER_MODE_SQL = f"""
+WITH {_P},
+l AS (SELECT tipo_transporte, linea, CAST(sum(cantidad) AS BIGINT) AS cantidad
+      FROM prepared WHERE tipo_transporte IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY tipo_transporte ORDER BY cantidad DESC, linea) AS INTEGER)
+             AS posicion FROM l)
+SELECT tipo_transporte, linea, cantidad, posicion FROM r WHERE posicion <= 10
+"""
+
+RAIN_IMPACT_BY_MODE_SQL = f"""
+WITH {_P},
+d AS (SELECT tipo_transporte, dia_transporte, sum(cantidad) AS pasajeros,
+             CASE WHEN min(precipitacion_total) = max(precipitacion_total) THEN max(precipitacion_total)
+                  ELSE avg(precipitacion_total) END AS lluvia
+      FROM prepared WHERE tipo_transporte IS NOT NULL GROUP BY ALL),
+m AS (SELECT tipo_transporte, avg(pasajeros) FILTER (WHERE lluvia > 0) AS d_lluvia,
+             avg(pasajeros) FILTER (WHERE lluvia = 0) AS d_seco FROM d GROUP BY ALL)
+SELECT tipo_transporte, d_lluvia, d_seco, {_pct('d_lluvia', 'd_seco')} AS imp_lluvia FROM m
+"""
+
+PROVINCE_MODE_MONTHLY_SQL = f"""
+WITH {_P}
+SELECT date_trunc('month', dia_transporte)::DATE AS mes, provincia, tipo_transporte,
+       CAST(sum(cantidad) AS BIGINT) AS pasajeros, count(DISTINCT dia_transporte) AS dias, count(*) AS registros
+FROM prepared WHERE tipo_transporte IS NOT NULL GROUP BY ALL
+"""
+
+DATE_BOUNDS_SQL = f"WITH {_P} SELECT min(dia_transporte) AS min_date, max(dia_transporte) AS max_date FROM prepared"
+
+PROVINCE_VALUES_SQL = f"""
+WITH {_P}, v AS (SELECT DISTINCT provincia FROM prepared WHERE provincia IS NOT NULL)
+SELECT provincia, CAST(row_number() OVER (ORDER BY provincia) AS INTEGER) AS orden FROM v
+"""
+
+JURISDICTION_VALUES_SQL = f"""
+WITH {_P}, v AS (SELECT DISTINCT jurisdiccion FROM prepared WHERE provincia = 'Buenos Aires')
+SELECT jurisdiccion, CAST(row_number() OVER (ORDER BY jurisdiccion) AS INTEGER) AS orden FROM v
+"""
+
+KPI_BY_PROVINCE_SQL = f"""
+WITH {_P},
+days AS (SELECT provincia, dia_transporte, any_value(es_finde) AS es_finde, sum(cantidad) AS pasajeros,
+                CASE WHEN min(precipitacion_total) = max(precipitacion_total) THEN max(precipitacion_total)
+                     ELSE avg(precipitacion_total) END AS lluvia,
+                CASE WHEN min(temp_max) = max(temp_max) THEN max(temp_max) ELSE avg(temp_max) END AS temp_max
+         FROM prepared GROUP BY provincia, dia_transporte),
+thr AS (SELECT provincia, CASE WHEN max(temp_max) > 30 THEN 30.0 ELSE quantile_cont(temp_max, 0.8) END AS umbral_calor
+        FROM days GROUP BY provincia),
+m AS (SELECT d.provincia, any_value(t.umbral_calor) AS umbral_calor,
+             avg(pasajeros) FILTER (WHERE lluvia > 0) AS d_lluvia, avg(pasajeros) FILTER (WHERE lluvia = 0) AS d_seco,
+             avg(pasajeros) FILTER (WHERE d.temp_max >= t.umbral_calor) AS d_calor,
+             avg(pasajeros) FILTER (WHERE d.temp_max < t.umbral_calor) AS d_fresco,
+             avg(pasajeros) FILTER (WHERE es_finde) AS p_fin, avg(pasajeros) FILTER (WHERE NOT es_finde) AS p_lab
+      FROM days d JOIN thr t USING (provincia) GROUP BY d.provincia),
+ops AS (SELECT provincia, nombre_empresa, sum(cantidad) AS cantidad FROM prepared GROUP BY ALL),
+lead AS (SELECT provincia, arg_min(nombre_empresa, (-cantidad, nombre_empresa)) AS top_empresa,
+                CAST(max(cantidad) AS BIGINT) AS pasajeros_top, sum(cantidad) AS total FROM ops GROUP BY provincia),
+k AS (SELECT m.*, {_pct('d_lluvia', 'd_seco')} AS imp_lluvia, {_pct('d_calor', 'd_fresco')} AS imp_calor,
+             {_pct('p_fin', 'p_lab')} AS imp_finde, lead.top_empresa, lead.pasajeros_top,
+             CASE WHEN lead.total > 0 THEN lead.pasajeros_top / lead.total * 100 ELSE 0.0 END AS cuota
+      FROM m JOIN lead USING (provincia))
+SELECT provincia, coalesce(d_lluvia, 0.0) AS d_lluvia, imp_lluvia,
+       CASE WHEN imp_lluvia < 0 THEN 'neg' ELSE 'pos' END AS tag_lluvia, umbral_calor,
+       coalesce(d_calor, 0.0) AS d_calor, imp_calor, CASE WHEN imp_calor < 0 THEN 'neg' ELSE 'pos' END AS tag_calor,
+       coalesce(p_fin, 0.0) AS p_fin, imp_finde, CASE WHEN imp_finde < 0 THEN 'neg' ELSE 'pos' END AS tag_finde,
+       top_empresa, pasajeros_top, cuota
+FROM k
+"""
+
+KPI_SUMMARY_SQL = (
+    KPI_BY_PROVINCE_SQL.replace(f"WITH {_P},", f"WITH p0 AS ({PREPARED_FACT_SQL}), "
+                                "prepared AS (SELECT * REPLACE ('all' AS provincia) FROM p0),", 1)
+    .replace("SELECT provincia, coalesce(d_lluvia", "SELECT coalesce(d_lluvia")
+)
