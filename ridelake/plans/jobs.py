@@ -29,7 +29,9 @@ from ridelake.operators.weather import (
 )
 from ridelake.sources import delivered_files as D
 from ridelake.sources import weather_archive as W
+from ridelake.sources import weather_fetch as WF
 from ridelake.streaming import jobs as S
+from ridelake.plans import dashboard as DB
 from ridelake.plans import etl as E
 from ridelake.sources.tables import new_work_path, read_table, table_path, write_fact
 from ridelake.sources.tables import table_scan as _table_scan
@@ -418,3 +420,33 @@ def stream_weather_daily(spark, data_dir):
 def stream_ingest_files(spark, data_dir):
     """Stream the delivered file lines through to current parsed rows."""
     return _stream_job(spark, data_dir, "stream_ingest_files", FILES, S.start_ingest_files, S.ingest_files_view)
+
+
+# --- added jobs ---------------------------------------------------------------
+
+
+def ingest_pending_files(spark, data_dir):
+    """Load the delivered files that have no committed attempt; return this run's log entries.
+
+    The recorded attempts come from ``ingest_log``; new log entries and the
+    loaded rows go to a fresh folder of this run.
+    """
+    root = new_work_path(spark, "ingest_pending_files")
+    history = read_table(spark, data_dir, INGEST_LOG)
+    run_id = history.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0] + 1
+    return E.load_pending_files(spark, files(spark, data_dir), f"{root}/log", f"{root}/rows", run_id, history)
+
+
+def slice_report(spark, data_dir):
+    """The whole dashboard refresh for the unfiltered prepared table."""
+    return DB.slice_report(prepared(spark, data_dir))
+
+
+def weather_fetch(spark, data_dir):
+    """Monthly requests for every station over the archived span, served from the archive or fetched."""
+    archive = payloads(spark, data_dir)
+    span = archive.agg(F.min("start_date").alias("a"), F.max("end_date").alias("b"))
+    first = span.select(F.to_date("a")).scalar()
+    last = span.select(F.to_date("b")).scalar()
+    requests = WF.monthly_requests(read_table(spark, data_dir, STATIONS), first, last)
+    return WF.fetch_with_archive(requests, archive)

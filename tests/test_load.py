@@ -139,6 +139,7 @@ def test_resumable_ingest_loads_each_file_once(spark, scratch):
     log_path, target = os.path.join(scratch, "log"), os.path.join(scratch, "rows")
     first = E.load_pending_files(spark, _lines(spark), log_path, target, run_id=1)
     assert [r.source_file for r in first.collect()] == ["f.csv"]
+    assert [r.status for r in first.collect()] == ["committed"]
     second = E.load_pending_files(spark, _lines(spark), log_path, target, run_id=2)
     assert second.count() == 0
     assert spark.read.parquet(target).count() == 2
