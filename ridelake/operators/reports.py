@@ -3,9 +3,9 @@
 Every report aggregates first (per day, per day and mode, or per operator),
 so the shuffles move partial aggregates and later steps work on at most
 days x modes rows.  Reports accept grouping columns ``by`` so the same logic
-yields one row per slice or one row per province at once.  A one-row global
-result that other rows are compared with (the heat threshold) is attached as
-a scalar subquery, not through a join.
+yields one row per slice or one row per province at once.  The heat
+threshold that each day is compared with is a window aggregate over the
+group's days, so days are aggregated once.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ HEAT_QUANTILE = 0.8
 TREND_ROWS = 7
 TOP_K = 10
 NO_LEADER = "Sin Datos"
+_SLICE = "_slice"
 
 # Pivot column names for '1-Lunes' .. '7-Domingo' (ASCII, Monday first).
 WEEKDAY_COLUMNS = ("Lunes", "Martes", "Miercoles", "Jueves", "Viernes", "Sabado", "Domingo")
@@ -33,19 +34,6 @@ def _num(name: str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def _attach(df: DataFrame, stats: DataFrame, by: list[str]) -> DataFrame:
-    """Give each row of ``df`` the ``stats`` row of its group.
-
-    With no grouping columns ``stats`` has exactly one row; its columns are
-    attached as one scalar subquery instead of a join.
-    """
-    cols = [c for c in stats.columns if c not in by]
-    if by:
-        return df.join(stats, by, "left")
-    packed = stats.select(F.struct(*cols).alias("s")).scalar()
-    return df.withColumns({c: packed[c] for c in cols})
-
-
 def _group(df: DataFrame, by: list[str]):
     return df.groupBy(*by)
 
@@ -82,12 +70,25 @@ def heat_threshold_of(days: DataFrame, by: list[str] = ()) -> DataFrame:
 
 
 def _impact_stats(days: DataFrame, by: list[str]) -> DataFrame:
-    """Rain, heat and weekend means per group from per-day totals."""
+    """Rain, heat and weekend means per group from per-day totals.
+
+    The threshold is a window aggregate over the group's days, so the days
+    are aggregated once; the group's days share one partition, and the
+    aggregate after the window reuses that partitioning.  A group holds one
+    row per day, so the window's partition is bounded by the calendar.
+    """
     by = list(by)
-    thr = heat_threshold_of(days, by)
-    d = _attach(days, thr, by)
-    p, t, u = F.col("pasajeros"), F.col("temp_max"), F.col("umbral_calor")
-    stats = _group(d, by).agg(
+    if not by:
+        days = days.withColumn(_SLICE, F.lit(0))
+    keys = by or [_SLICE]
+    t = F.col("temp_max")
+    w = Window.partitionBy(*keys)
+    threshold = F.when(F.max(t).over(w) > HOT_DAY_CEILING, F.lit(HOT_DAY_CEILING)).otherwise(
+        F.percentile(t, F.lit(HEAT_QUANTILE)).over(w)
+    )
+    d = days.withColumn("umbral_calor", threshold)
+    p, u = F.col("pasajeros"), F.col("umbral_calor")
+    stats = d.groupBy(*by).agg(
         F.avg(F.when(F.col("lluvia") > 0, p)).alias("d_lluvia"),
         F.avg(F.when(F.col("lluvia") == 0, p)).alias("d_seco"),
         F.first(u, ignorenulls=True).alias("umbral_calor"),
@@ -96,13 +97,14 @@ def _impact_stats(days: DataFrame, by: list[str]) -> DataFrame:
         F.avg(F.when(F.col("es_finde"), p)).alias("p_fin"),
         F.avg(F.when(~F.col("es_finde"), p)).alias("p_lab"),
     )
-    return stats.withColumns(
+    stats = stats.withColumns(
         {
             "imp_lluvia": percent_change("d_lluvia", "d_seco"),
             "imp_calor": percent_change("d_calor", "d_fresco"),
             "imp_finde": percent_change("p_fin", "p_lab"),
         }
     )
+    return stats
 
 
 def rain_impact(s: DataFrame) -> DataFrame:
@@ -187,11 +189,21 @@ KPI_COLUMNS = (
 
 
 def kpis(s: DataFrame, by: list[str] = ()) -> DataFrame:
-    """The four headline indicators per group (one row when ``by`` is empty)."""
+    """The four headline indicators per group (one row when ``by`` is empty).
+
+    The day statistics and the operator leader are two aggregates of the
+    slice; they meet in one join on the grouping columns.  Without grouping
+    columns both are single-row global aggregates (present even for an empty
+    slice), paired through a constant key.
+    """
     by = list(by)
     stats = _impact_stats(day_totals(s, by), by)
     leader = _leader_stats(s, by)
-    out = stats.join(leader, by, "inner") if by else _attach(stats, leader, [])
+    if by:
+        out = stats.join(leader, by, "inner")
+    else:
+        one = F.lit(0)
+        out = stats.withColumn(_SLICE, one).join(leader.withColumn(_SLICE, one), _SLICE)
     out = out.withColumns(
         {
             "d_lluvia": F.coalesce("d_lluvia", F.lit(0.0)),
