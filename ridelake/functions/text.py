@@ -62,15 +62,14 @@ def strip_blanks(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
 
 
-def title_case(c: Column | str) -> Column:
-    """Title-case a label: a letter after a cased letter is lower case, any other is upper case.
+# Private-use character plus a blank, put before every word start so that
+# ``initcap`` (which capitalises after blanks) capitalises exactly there.
+_MARK = "\ue000 "
+_WORD_START = rf"(?<![{_CASED}])(?=[{_CASED}])"
 
-    Digits, apostrophes, periods, hyphens and blanks end a word, so
-    ``o'higgins s.a.`` becomes ``O'Higgins S.A.``.  The value is split into
-    alternating runs of cased and uncased characters; each cased run is
-    capitalised and the runs are joined back.
-    """
-    runs = F.regexp_extract_all(_col(c), F.lit(_RUNS_PATTERN), 1)
+
+def _title_by_runs(c: Column) -> Column:
+    runs = F.regexp_extract_all(c, F.lit(_RUNS_PATTERN), 1)
     fixed = F.transform(
         runs,
         lambda r: F.when(
@@ -81,6 +80,22 @@ def title_case(c: Column | str) -> Column:
     return F.array_join(fixed, "")
 
 
+def title_case(c: Column | str) -> Column:
+    """Title-case a label: a letter after a cased letter is lower case, any other is upper case.
+
+    Digits, apostrophes, periods, hyphens and blanks end a word, so
+    ``o'higgins s.a.`` becomes ``O'Higgins S.A.``.  Every word start gets a
+    marker ending in a blank, ``initcap`` lower-cases the value and
+    title-cases the letter after each blank, and the markers are removed.
+    Values that already contain the marker are split into cased and uncased
+    runs instead.
+    """
+    c = _col(c)
+    marked = F.regexp_replace(c, _WORD_START, _MARK)
+    fast = F.replace(F.initcap(marked), F.lit(_MARK), F.lit(""))
+    return F.when(F.contains(c, F.lit(_MARK)), _title_by_runs(c)).otherwise(fast)
+
+
 def capitalize_first(c: Column | str) -> Column:
     """First character upper case, every other character lower case; null stays null."""
     c = _col(c)

@@ -16,15 +16,27 @@ from ridelake.functions import (
     strip_blanks,
     title_case,
 )
+from ridelake.operators.label_maps import repair_labels
 from ridelake.schemas import RECORD_KEY, RIDERSHIP_COLUMNS
 
 _RAW_LOWER = {c.lower() for c in RIDERSHIP_COLUMNS}
 
 
+def _label_cleaners() -> dict:
+    return {
+        "provincia": lambda c: title_case(strip_blanks(F.coalesce(null_if_token(c), F.lit("Desconocida")))),
+        "municipio": lambda c: title_case(strip_blanks(F.coalesce(null_if_token(c), F.lit("Desconocido")))),
+        "jurisdiccion": lambda c: capitalize_first(
+            strip_blanks(F.coalesce(null_if_token(c), F.lit("Desconocida")))
+        ),
+    }
+
+
 def clean_trips(
     raw: DataFrame,
     provincia_filter: str | None = None,
     date_format: str = "d/M/yyyy",
+    label_map: bool = False,
 ) -> DataFrame:
     """Clean parsed ridership rows; a narrow projection and filter, no shuffle.
 
@@ -35,30 +47,28 @@ def clean_trips(
     provinces and municipalities title-cased, jurisdictions capitalised.
     Days are parsed day-first and rows without a valid day are dropped;
     counts become whole numbers.  ``provincia_filter`` keeps one cleaned
-    province, ignoring case, before any alias repair.
+    province, ignoring case, before any alias repair.  ``label_map`` cleans
+    the three labels once per distinct value (batch frames only).
     """
     df = raw.toDF(*[c.lower() for c in raw.columns])
     if "dato_preliminar" in df.columns:
         df = df.drop("dato_preliminar")
     if "dia_transporte" not in df.columns:
         raise ValueError("ridership rows need a dia_transporte column")
-
-    def fixed(name: str) -> Column:
-        return null_if_token(F.col(name)) if name in _RAW_LOWER else F.col(name)
-
+    cleaners = {k: v for k, v in _label_cleaners().items() if k in df.columns}
+    if label_map and cleaners:
+        df = repair_labels(df, cleaners)
     exprs: dict[str, Column] = {}
     for name in df.columns:
-        c = fixed(name)
-        if name == "provincia":
-            c = title_case(strip_blanks(F.coalesce(c, F.lit("Desconocida"))))
-        elif name == "municipio":
-            c = title_case(strip_blanks(F.coalesce(c, F.lit("Desconocido"))))
-        elif name == "jurisdiccion":
-            c = capitalize_first(strip_blanks(F.coalesce(c, F.lit("Desconocida"))))
+        c = F.col(name)
+        if name in cleaners:
+            c = c if label_map else cleaners[name](c)
         elif name == "dia_transporte":
-            c = parse_dayfirst_date(c, date_format)
+            c = parse_dayfirst_date(null_if_token(c), date_format)
         elif name == "cantidad":
             c = coerce_count(c)
+        elif name in _RAW_LOWER:
+            c = null_if_token(c)
         exprs[name] = c
     out = df.select(*[exprs[n].alias(n) for n in df.columns])
     if provincia_filter and "provincia" in out.columns:

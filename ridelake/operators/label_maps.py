@@ -1,0 +1,61 @@
+"""Label repairs through a map of distinct values.
+
+Label columns hold few distinct values (provinces, jurisdictions, operators),
+while the repairs are regular-expression chains that cost microseconds per
+value.  Instead of repairing every row, the distinct values are collected in
+one aggregate with map-side combine, repaired once, and joined back with a
+broadcast hash join.  The map is used only when its size is within a bound;
+beyond it the repairs run per row, which needs no broadcast at all.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of distinct (column, value) pairs repaired through a map.
+DEFAULT_MAX_VALUES = 50_000
+
+
+def repair_labels(
+    df: DataFrame,
+    repairs: dict[str, Callable[[Column], Column]],
+    max_values: int = DEFAULT_MAX_VALUES,
+) -> DataFrame:
+    """Replace each column in ``repairs`` by ``fn(column)``, evaluated once per distinct value.
+
+    Works on batch frames only (the distinct values are gathered first); the
+    result equals ``df.withColumns({c: fn(col(c))})``.
+    """
+    names = list(repairs)
+    pairs = F.array(
+        *[F.struct(F.lit(n).alias("_col"), F.col(n).cast("string").alias("_val")) for n in names]
+    )
+    values = df.select(F.inline(pairs)).distinct()
+    result = None
+    for n in names:
+        branch = F.col("_col") == n
+        repaired = repairs[n](F.col("_val"))
+        result = F.when(branch, repaired) if result is None else result.when(branch, repaired)
+    rows = values.withColumn("_rep", result).limit(max_values + 1).collect()
+    if len(rows) > max_values:
+        return df.withColumns({n: fn(F.col(n)) for n, fn in repairs.items()})
+    spark = df.sparkSession
+    lookup = spark.createDataFrame(
+        [(r["_col"], r["_val"], r["_rep"]) for r in rows], "_col string, _val string, _rep string"
+    )
+    out = df
+    for n in names:
+        side = F.broadcast(
+            lookup.where(F.col("_col") == n).select(
+                F.col("_val").alias("_k"), F.col("_rep").alias("_r")
+            )
+        )
+        out = (
+            out.join(side, out[n].eqNullSafe(side["_k"]), "left")
+            .withColumn(n, F.col("_r"))
+            .drop("_k", "_r")
+        )
+    return out.select(*df.columns)

@@ -24,6 +24,7 @@ from ridelake.functions import (
 )
 from ridelake.functions import sql_text as _sql
 from ridelake.operators.cleaning import exclude_boats
+from ridelake.operators.label_maps import repair_labels
 from ridelake.schemas import PREPARED_COLUMNS
 
 ALL = "Todas"
@@ -39,11 +40,19 @@ REPAIRS = {
 }
 
 
-def prepare_fact(fact: DataFrame) -> DataFrame:
-    """Prepared fact rows: calendar attributes added, boats dropped, names repaired."""
+def prepare_fact(fact: DataFrame, label_map: bool = True) -> DataFrame:
+    """Prepared fact rows: calendar attributes added, boats dropped, names repaired.
+
+    With ``label_map`` the repairs run once per distinct label and are joined
+    back by broadcast (see :mod:`ridelake.operators.label_maps`); without it
+    they run on every row.
+    """
     df = exclude_boats(fact)
-    repaired = {name: fn(F.col(name)) for name, fn in REPAIRS.items()}
-    df = df.withColumns(repaired).withColumns(calendar_columns("dia_transporte"))
+    if label_map:
+        df = repair_labels(df, REPAIRS)
+    else:
+        df = df.withColumns({name: fn(F.col(name)) for name, fn in REPAIRS.items()})
+    df = df.withColumns(calendar_columns("dia_transporte"))
     return df.select(*PREPARED_COLUMNS)
 
 

@@ -75,7 +75,7 @@ def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips(spark: SparkSession, data_dir: str, provincia_filter: str | None = None) -> DataFrame:
-    return _clean_trips(raw(spark, data_dir), provincia_filter).select(*CLEAN_TRIP_COLUMNS)
+    return _clean_trips(raw(spark, data_dir), provincia_filter, label_map=True).select(*CLEAN_TRIP_COLUMNS)
 
 
 # --- cleaning and value maps ------------------------------------------------
@@ -372,7 +372,7 @@ def etl_load_fact(spark, data_dir, station_id: int | None = None):
 
 def new_fact_rows(spark, data_dir, station_id: int | None = None) -> DataFrame:
     """The delivered ridership batch as fact rows with its days' weather."""
-    batch = _clean_trips(raw(spark, data_dir)).drop("source_file", "ingested_at")
+    batch = _clean_trips(raw(spark, data_dir), label_map=True).drop("source_file", "ingested_at")
     return E.build_fact(batch, clean_weather(spark, data_dir, station_id))
 
 

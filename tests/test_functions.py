@@ -169,3 +169,21 @@ def test_calendar_columns(spark):
     assert (sunday.dia_semana, sunday.dia_semana_es, sunday.es_finde) == ("Sunday", "7-Domingo", True)
     monday = rows[dt.date(2025, 1, 6)]
     assert (monday.dia_semana, monday.dia_semana_es, monday.es_finde) == ("Monday", "1-Lunes", False)
+
+
+def test_title_case_falls_back_when_marker_present(spark):
+    value = "abc def"  # made-up value holding the private-use marker
+    assert apply(spark, title_case, [value])[value] == value.title()
+
+
+def test_label_map_equals_row_repairs(spark, medium_dir):
+    from ridelake.operators.label_maps import repair_labels
+    from ridelake.operators.preparation import REPAIRS
+    from ridelake.sources.tables import table_scan
+    from tests.compare import assert_same_rows
+
+    fact = table_scan(spark, f"{medium_dir}/ridership_fact.parquet")
+    per_row = fact.withColumns({n: fn(F.col(n)) for n, fn in REPAIRS.items()})
+    assert_same_rows(repair_labels(fact, REPAIRS), per_row)
+    # beyond the bound the repairs run per row
+    assert_same_rows(repair_labels(fact, REPAIRS, max_values=5), per_row)
