@@ -48,10 +48,12 @@ def repair_labels(
     )
     out = df
     for n in names:
+        # One row per key (declared by the aggregate), so a repair whose
+        # column a query never uses can be removed by the optimizer.
         side = F.broadcast(
-            lookup.where(F.col("_col") == n).select(
-                F.col("_val").alias("_k"), F.col("_rep").alias("_r")
-            )
+            lookup.where(F.col("_col") == n)
+            .groupBy(F.col("_val").alias("_k"))
+            .agg(F.first("_rep").alias("_r"))
         )
         out = (
             out.join(side, out[n].eqNullSafe(side["_k"]), "left")

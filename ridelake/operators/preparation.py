@@ -40,18 +40,19 @@ REPAIRS = {
 }
 
 
-def prepare_fact(fact: DataFrame, label_map: bool = True) -> DataFrame:
+def prepare_fact(fact: DataFrame, mapped: tuple[str, ...] | list[str] = tuple(REPAIRS)) -> DataFrame:
     """Prepared fact rows: calendar attributes added, boats dropped, names repaired.
 
-    With ``label_map`` the repairs run once per distinct label and are joined
-    back by broadcast (see :mod:`ridelake.operators.label_maps`); without it
-    they run on every row.
+    Columns named in ``mapped`` are repaired once per distinct label and
+    joined back by broadcast (see :mod:`ridelake.operators.label_maps`); the
+    others are repaired by per-row expressions, which Catalyst drops when a
+    query never reads the column.  Callers name the label columns they use.
     """
     df = exclude_boats(fact)
-    if label_map:
-        df = repair_labels(df, REPAIRS)
-    else:
-        df = df.withColumns({name: fn(F.col(name)) for name, fn in REPAIRS.items()})
+    mapped = [c for c in mapped if c in REPAIRS]
+    if mapped:
+        df = repair_labels(df, {c: REPAIRS[c] for c in mapped})
+    df = df.withColumns({name: fn(F.col(name)) for name, fn in REPAIRS.items() if name not in mapped})
     df = df.withColumns(calendar_columns("dia_transporte"))
     return df.select(*PREPARED_COLUMNS)
 

@@ -62,8 +62,12 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table_scan(spark, table_path(data_dir, FACT))
 
 
-def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _prepare_fact(fact(spark, data_dir))
+ALL_LABELS = ("provincia", "municipio", "jurisdiccion", "tipo_transporte", "linea", "nombre_empresa")
+
+
+def prepared(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
+    """The prepared fact table; ``labels`` are the repaired label columns the job reads."""
+    return _prepare_fact(fact(spark, data_dir), labels)
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,15 +184,15 @@ def table_scan(spark, data_dir):
 
 
 def prepare_fact(spark, data_dir):
-    return prepared(spark, data_dir)
+    return prepared(spark, data_dir, *ALL_LABELS)
 
 
 def filter_date_range(spark, data_dir, start_date="2024-03-01", end_date="2024-05-31"):
-    return _filter_date_range(prepared(spark, data_dir), start_date, end_date)
+    return _filter_date_range(prepared(spark, data_dir, *ALL_LABELS), start_date, end_date)
 
 
 def filter_geography(spark, data_dir, provincia="Buenos Aires", jurisdiccion="Nacional"):
-    return _filter_geography(prepared(spark, data_dir), provincia, jurisdiccion)
+    return _filter_geography(prepared(spark, data_dir, *ALL_LABELS), provincia, jurisdiccion)
 
 
 def date_bounds(spark, data_dir):
@@ -196,11 +200,11 @@ def date_bounds(spark, data_dir):
 
 
 def province_values(spark, data_dir):
-    return R.province_values(prepared(spark, data_dir))
+    return R.province_values(prepared(spark, data_dir, "provincia"))
 
 
 def jurisdiction_values(spark, data_dir):
-    return R.jurisdiction_values(prepared(spark, data_dir))
+    return R.jurisdiction_values(prepared(spark, data_dir, "provincia", "jurisdiccion"))
 
 
 def daily_totals(spark, data_dir):
@@ -224,11 +228,11 @@ def weekend_impact(spark, data_dir):
 
 
 def leading_operator(spark, data_dir):
-    return R.leading_operator(prepared(spark, data_dir))
+    return R.leading_operator(prepared(spark, data_dir, "nombre_empresa"))
 
 
 def leader_market_share(spark, data_dir):
-    return R.leader_market_share(prepared(spark, data_dir))
+    return R.leader_market_share(prepared(spark, data_dir, "nombre_empresa"))
 
 
 def daily_by_mode(spark, data_dir):
@@ -252,15 +256,15 @@ def rolling_trend(spark, data_dir):
 
 
 def top_operators(spark, data_dir):
-    return R.top_operators(prepared(spark, data_dir))
+    return R.top_operators(prepared(spark, data_dir, "nombre_empresa"))
 
 
 def kpi_summary(spark, data_dir):
-    return R.kpi_summary(prepared(spark, data_dir))
+    return R.kpi_summary(prepared(spark, data_dir, "nombre_empresa"))
 
 
 def kpi_by_province(spark, data_dir):
-    return R.kpi_by_province(prepared(spark, data_dir))
+    return R.kpi_by_province(prepared(spark, data_dir, "provincia", "nombre_empresa"))
 
 
 def rain_impact_by_mode(spark, data_dir):
@@ -268,7 +272,7 @@ def rain_impact_by_mode(spark, data_dir):
 
 
 def operator_market_share(spark, data_dir):
-    return R.operator_market_share(prepared(spark, data_dir))
+    return R.operator_market_share(prepared(spark, data_dir, "nombre_empresa"))
 
 
 def top_lines_per_mode(spark, data_dir):
@@ -276,11 +280,11 @@ def top_lines_per_mode(spark, data_dir):
 
 
 def province_mode_monthly(spark, data_dir):
-    return R.province_mode_monthly(prepared(spark, data_dir))
+    return R.province_mode_monthly(prepared(spark, data_dir, "provincia"))
 
 
 def weekday_pivot_by_province(spark, data_dir):
-    return R.weekday_pivot_by_province(prepared(spark, data_dir))
+    return R.weekday_pivot_by_province(prepared(spark, data_dir, "provincia"))
 
 
 def weather_correlation(spark, data_dir):
@@ -296,7 +300,7 @@ def approx_heat_threshold(spark, data_dir):
 
 
 def approx_active_lines(spark, data_dir):
-    return A.approx_active_lines(prepared(spark, data_dir))
+    return A.approx_active_lines(prepared(spark, data_dir, "provincia"))
 
 
 def demand_forecast(spark, data_dir):
@@ -439,7 +443,7 @@ def ingest_pending_files(spark, data_dir):
 
 def slice_report(spark, data_dir):
     """The whole dashboard refresh for the unfiltered prepared table."""
-    return DB.slice_report(prepared(spark, data_dir))
+    return DB.slice_report(prepared(spark, data_dir, "provincia", "jurisdiccion", "nombre_empresa"))
 
 
 def weather_fetch(spark, data_dir):
