@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions import null_if_token, parse_dayfirst_date
+from ridelake.functions import sql_text as _sql
+from ridelake.operators.weather import CLEAN_WEATHER_SQL
 from ridelake.operators.sizing import broadcast_if_small
 from ridelake.schemas import FACT_COLUMNS, WEATHER_COLUMNS
 
@@ -124,3 +126,18 @@ UNION ALL SELECT 'clima_variable', clima_variable FROM v
 UNION ALL SELECT 'filas_repetidas', r.n - u.distinct_rows FROM r, u
 UNION ALL SELECT 'dia_fuera_de_rango', dia_fuera_de_rango FROM r
 """
+
+ROW_COUNT_AUDIT_SQL = f"""
+WITH r AS (SELECT {_sql.dayfirst_date(_sql.null_token('DIA_TRANSPORTE'))} AS dia_transporte,
+                  ({_sql.null_token('CANTIDAD')}) IS NULL AS null_count,
+                  coalesce(regexp_matches({_sql.null_token('TIPO_TRANSPORTE')}, 'lancha', 'i'), false) AS boat
+           FROM ridership_raw),
+w AS ({CLEAN_WEATHER_SQL})
+SELECT count(*) AS rows_read,
+       count(*) FILTER (WHERE r.dia_transporte IS NOT NULL) AS rows_clean,
+       count(*) FILTER (WHERE r.dia_transporte IS NULL) AS rows_bad_date,
+       count(*) FILTER (WHERE r.dia_transporte IS NOT NULL AND null_count) AS rows_null_count,
+       count(*) FILTER (WHERE r.dia_transporte IS NOT NULL AND boat) AS rows_boat,
+       count(*) FILTER (WHERE r.dia_transporte IS NOT NULL AND w.dia_transporte IS NULL) AS rows_without_weather
+FROM r LEFT JOIN w ON r.dia_transporte = w.dia_transporte
+"""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ridelake.functions import canonical_province, round_half_even
 from ridelake.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from ridelake.schemas import WEATHER_COLUMNS
-from ridelake.sources.weather_archive import hourly_readings
+from ridelake.operators.cleaning import CLEAN_TRIPS_SQL
+from ridelake.sources.weather_archive import HOURLY_READINGS_SQL, hourly_readings
 
 
 def latest_hourly(payloads: DataFrame) -> DataFrame:
@@ -107,3 +108,35 @@ def join_trips_weather_by_province(
         broadcast_if_small(weather, max_broadcast_rows), ["station_id", "dia_transporte"], "left"
     )
     return out.select(*trips.columns, "station_id", *WEATHER_COLUMNS)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_HOURS = "hours AS (" + HOURLY_READINGS_SQL + ")"
+_LATEST = """
+latest AS (
+  SELECT * FROM hours
+  QUALIFY (fetched_at, request_id) = max((fetched_at, request_id)) OVER (PARTITION BY station_id, time))
+"""
+_DAILY = """
+SELECT station_id, dia AS dia_transporte,
+       CAST(round_even(avg(CAST(temperature_2m AS DECIMAL(24, 10))), 1) AS DOUBLE) AS temp_promedio,
+       round_even(max(temperature_2m) * 10, 0) / 10 AS temp_max,
+       round_even(min(temperature_2m) * 10, 0) / 10 AS temp_min,
+       coalesce(CAST(sum(CAST(precipitation AS DECIMAL(24, 10))) AS DOUBLE), 0.0) AS precipitacion_total
+FROM latest GROUP BY station_id, dia
+"""
+
+DAILY_WEATHER_SQL = f"WITH {_HOURS}, {_LATEST} {_DAILY}"
+
+CLEAN_WEATHER_SQL = f"""
+WITH d AS ({DAILY_WEATHER_SQL})
+SELECT dia_transporte, temp_promedio, temp_max, temp_min, precipitacion_total FROM d
+WHERE station_id = (SELECT min(station_id) FROM weather_payloads)
+"""
+
+JOIN_TRIPS_WEATHER_SQL = f"""
+WITH t AS ({CLEAN_TRIPS_SQL}), w AS ({CLEAN_WEATHER_SQL})
+SELECT t.*, w.temp_promedio, w.temp_max, w.temp_min, w.precipitacion_total
+FROM t LEFT JOIN w USING (dia_transporte)
+"""

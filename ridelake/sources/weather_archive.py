@@ -109,3 +109,57 @@ def hourly_readings(payloads: DataFrame) -> DataFrame:
         _no_nan(r["temperature_2m"]).alias("temperature_2m"),
         _no_nan(r["precipitation"]).alias("precipitation"),
     ).where(F.col("time").isNotNull())
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_TIME_OK = (
+    "regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}') "
+    "AND try_strptime(t, '%Y-%m-%dT%H:%M') IS NOT NULL"
+)
+
+_CLASSIFIED_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (request_id) * FROM weather_payloads ORDER BY request_id),
+b AS (SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+                     THEN json_extract(body, '$.hourly') END AS h,
+             body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT' AS is_object
+      FROM p),
+c AS (SELECT *, h IS NOT NULL AND json_type(h) = 'OBJECT' AND len(json_keys(h)) > 0 AS has_hourly,
+             h IS NOT NULL AND json_type(h) = 'OBJECT'
+               AND coalesce(json_type(h, '$.time') = 'ARRAY', false)
+               AND coalesce(json_type(h, '$.temperature_2m') = 'ARRAY', false)
+               AND coalesce(json_type(h, '$.precipitation') = 'ARRAY', false) AS has_all
+      FROM b),
+d AS (SELECT *,
+             CASE WHEN has_all THEN from_json(json_extract(h, '$.time'), '["VARCHAR"]') END AS times,
+             CASE WHEN has_all THEN from_json(json_extract(h, '$.temperature_2m'), '["DOUBLE"]') END AS temps,
+             CASE WHEN has_all THEN from_json(json_extract(h, '$.precipitation'), '["DOUBLE"]') END AS rains
+      FROM c),
+v AS (SELECT *,
+             CASE WHEN http_status <> 200 THEN 'http_error'
+                  WHEN NOT is_object THEN 'unparsable'
+                  WHEN NOT has_hourly THEN 'no_hourly'
+                  WHEN NOT has_all THEN 'missing_variable'
+                  WHEN len(times) <> len(temps) OR len(times) <> len(rains) THEN 'ragged'
+                  WHEN list_bool_or(list_transform(times, lambda t: t IS NOT NULL AND NOT ({_TIME_OK}))) THEN 'bad_time'
+                  ELSE 'ok' END AS verdict
+      FROM d)
+"""
+
+PAYLOAD_VALIDATION_SQL = _CLASSIFIED_SQL + """
+SELECT request_id, station_id, fetched_at, verdict,
+       CASE WHEN verdict = 'ok' THEN CAST(len(times) AS INTEGER) END AS n_hours
+FROM v
+"""
+
+HOURLY_READINGS_SQL = _CLASSIFIED_SQL + """,
+e AS (SELECT request_id, station_id, fetched_at, times, temps, rains,
+             unnest(range(len(times))) AS i
+      FROM v WHERE verdict = 'ok')
+SELECT request_id, station_id, fetched_at, CAST(i AS INTEGER) AS pos,
+       strptime(times[i + 1], '%Y-%m-%dT%H:%M') AS time,
+       CAST(strptime(times[i + 1], '%Y-%m-%dT%H:%M') AS DATE) AS dia,
+       CASE WHEN isnan(temps[i + 1]) THEN NULL ELSE temps[i + 1] END AS temperature_2m,
+       CASE WHEN isnan(rains[i + 1]) THEN NULL ELSE rains[i + 1] END AS precipitation
+FROM e WHERE times[i + 1] IS NOT NULL
+"""

@@ -7,7 +7,8 @@ import os
 import duckdb
 import pytest
 
-from ridelake.operators import analytics, cleaning, lookups, preparation, quality, reports
+from ridelake.operators import analytics, cleaning, lookups, preparation, quality, reports, weather
+from ridelake.sources import weather_archive
 from ridelake.plans import jobs
 from tests.compare import sorted_tuples
 
@@ -54,6 +55,12 @@ ORACLES = {
     "dedupe_ridership_latest": cleaning.DEDUPE_RIDERSHIP_LATEST_SQL,
     "fact_quality_checks": quality.FACT_QUALITY_CHECKS_SQL,
     "weather_correlation": analytics.WEATHER_CORRELATION_SQL,
+    "payload_validation": weather_archive.PAYLOAD_VALIDATION_SQL,
+    "weather_json_to_rows": weather_archive.HOURLY_READINGS_SQL,
+    "daily_weather": weather.DAILY_WEATHER_SQL,
+    "clean_weather": weather.CLEAN_WEATHER_SQL,
+    "join_trips_weather": weather.JOIN_TRIPS_WEATHER_SQL,
+    "row_count_audit": quality.ROW_COUNT_AUDIT_SQL,
 }
 
 TABLES = ("ridership_raw", "ridership_files", "ingest_log", "stations", "weather_payloads", "ridership_fact")
