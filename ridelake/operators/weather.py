@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import canonical_province, round_half_even
+from ridelake.functions import sql_text as _sql
 from ridelake.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from ridelake.schemas import WEATHER_COLUMNS
 from ridelake.operators.cleaning import CLEAN_TRIPS_SQL
@@ -140,3 +141,15 @@ WITH t AS ({CLEAN_TRIPS_SQL}), w AS ({CLEAN_WEATHER_SQL})
 SELECT t.*, w.temp_promedio, w.temp_max, w.temp_min, w.precipitacion_total
 FROM t LEFT JOIN w USING (dia_transporte)
 """
+
+JOIN_TRIPS_WEATHER_BY_PROVINCE_SQL = f"""
+WITH t AS ({CLEAN_TRIPS_SQL}),
+r AS (SELECT * REPLACE ({_sql.province('provincia')} AS provincia) FROM t),
+s AS (SELECT provincia, min(station_id) AS station_id FROM stations GROUP BY provincia),
+d AS ({DAILY_WEATHER_SQL})
+SELECT r.source_file, r.ingested_at, r.dia_transporte, r.nombre_empresa, r.linea, r.tipo_transporte,
+       r.jurisdiccion, r.provincia, r.municipio, r.cantidad, s.station_id,
+       d.temp_promedio, d.temp_max, d.temp_min, d.precipitacion_total
+FROM r LEFT JOIN s ON r.provincia = s.provincia
+LEFT JOIN d ON d.station_id = s.station_id AND d.dia_transporte = r.dia_transporte
+"""

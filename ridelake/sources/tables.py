@@ -106,3 +106,12 @@ def remove_work_path(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+# Reference SQL (DuckDB): the stored fact table as read back.
+TABLE_SCAN_SQL = """
+SELECT CAST(dia_transporte AS DATE) AS dia_transporte, provincia, municipio, jurisdiccion,
+       CAST(cantidad AS BIGINT) AS cantidad, tipo_transporte, linea, nombre_empresa,
+       temp_promedio, temp_max, temp_min, precipitacion_total
+FROM ridership_fact
+"""

@@ -8,8 +8,9 @@ import duckdb
 import pytest
 
 from ridelake.operators import analytics, cleaning, lookups, preparation, quality, reports, weather
-from ridelake.sources import weather_archive
-from ridelake.plans import jobs
+from ridelake.plans import etl, jobs
+from ridelake.sources import tables, weather_archive
+from ridelake.streaming import jobs as streaming
 from tests.compare import sorted_tuples
 
 ORACLES = {
@@ -61,6 +62,16 @@ ORACLES = {
     "clean_weather": weather.CLEAN_WEATHER_SQL,
     "join_trips_weather": weather.JOIN_TRIPS_WEATHER_SQL,
     "row_count_audit": quality.ROW_COUNT_AUDIT_SQL,
+    "table_scan": tables.TABLE_SCAN_SQL,
+    "write_fact_replace": tables.TABLE_SCAN_SQL,
+    "write_fact_append": tables.TABLE_SCAN_SQL,
+    "write_fact_fail_if_exists": tables.TABLE_SCAN_SQL,
+    "resume_ingest": etl.RESUME_INGEST_SQL,
+    "upsert_fact_by_day": etl.UPSERT_FACT_BY_DAY_SQL,
+    "join_trips_weather_by_province": weather.JOIN_TRIPS_WEATHER_BY_PROVINCE_SQL,
+    "stream_daily_by_mode": streaming.STREAM_DAILY_BY_MODE_SQL,
+    "stream_latest_counts": cleaning.DEDUPE_RIDERSHIP_LATEST_SQL,
+    "stream_weather_daily": weather.DAILY_WEATHER_SQL,
 }
 
 TABLES = ("ridership_raw", "ridership_files", "ingest_log", "stations", "weather_payloads", "ridership_fact")
