@@ -453,4 +453,4 @@ def weather_fetch(spark, data_dir):
     first = span.select(F.to_date("a")).scalar()
     last = span.select(F.to_date("b")).scalar()
     requests = WF.monthly_requests(read_table(spark, data_dir, STATIONS), first, last)
-    return WF.fetch_with_archive(requests, archive)
+    return WF.fetch_into_table(requests, archive, new_work_path(spark, "weather_fetch"))

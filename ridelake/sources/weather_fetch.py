@@ -157,3 +157,15 @@ def replay_transport(responses: dict) -> Transport:
         return 200, responses[key]
 
     return send
+
+
+def fetch_into_table(
+    requests: DataFrame,
+    archive: DataFrame,
+    target: str,
+    transport: Transport = http_transport,
+    max_concurrency: int = 8,
+) -> DataFrame:
+    """Fetch once and store the responses at ``target``; later reads never call the service again."""
+    fetch_with_archive(requests, archive, transport, max_concurrency).write.mode("errorifexists").parquet(target)
+    return requests.sparkSession.read.schema(RESPONSE_SCHEMA).parquet(target)
