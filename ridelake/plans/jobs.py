@@ -345,7 +345,7 @@ def _write_job(spark, data_dir, label: str, mode: str):
     source = fact(spark, data_dir)
     if mode == "append":
         in_2024 = F.col("dia_transporte") <= F.lit("2024-12-31").cast("date")
-        write_fact(source.where(in_2024), target, "replace")
+        write_fact(source.where(in_2024), target, "replace", check_empty=False)
         write_fact(source.where(~F.coalesce(in_2024, F.lit(False))), target, "append")
     else:
         write_fact(source, target, mode)

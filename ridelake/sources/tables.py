@@ -75,9 +75,9 @@ def write_table(
     writer.parquet(path)
 
 
-def write_fact(df: DataFrame, path: str, mode: str = "replace") -> None:
+def write_fact(df: DataFrame, path: str, mode: str = "replace", check_empty: bool = True) -> None:
     """Write a frame with the fact table's twelve columns, in their stored order."""
-    write_table(df.select(*FACT_COLUMNS), path, mode)
+    write_table(df.select(*FACT_COLUMNS), path, mode, check_empty=check_empty)
 
 
 def work_root(spark: SparkSession) -> str:
