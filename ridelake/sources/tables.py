@@ -115,3 +115,21 @@ SELECT CAST(dia_transporte AS DATE) AS dia_transporte, provincia, municipio, jur
        temp_promedio, temp_max, temp_min, precipitacion_total
 FROM ridership_fact
 """
+
+
+def write_catalog_table(df: DataFrame, name: str, mode: str = "replace", check_empty: bool = True) -> None:
+    """Write ``df`` to the catalog table ``name`` with the same modes and guards as :func:`write_table`."""
+    if mode not in _MODES:
+        raise ValueError(f"unknown write mode {mode!r}; use one of {sorted(_MODES)}")
+    if check_empty and df.isEmpty():
+        raise EmptyFrameError(f"refusing to {mode} table {name} with an empty frame")
+    if mode == "fail" and df.sparkSession.catalog.tableExists(name):
+        raise TableExistsError(f"table already exists: {name}")
+    df.write.mode(_MODES[mode]).format("parquet").saveAsTable(name)
+
+
+def catalog_table_scan(spark: SparkSession, name: str) -> DataFrame:
+    """Whole fact table stored in the catalog, twelve columns, day typed as a date."""
+    return spark.table(name).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields]
+    )

@@ -145,3 +145,20 @@ def test_resumable_ingest_loads_each_file_once(spark, scratch):
     assert spark.read.parquet(target).count() == 2
     pending = E.pending_files(_lines(spark), spark.read.parquet(log_path))
     assert pending.count() == 0
+
+
+def test_catalog_table_writers(spark):
+    from ridelake.sources.tables import catalog_table_scan, write_catalog_table
+
+    name = "fact_writer_check"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    write_catalog_table(fact_rows(spark, 3), name, "fail")
+    with pytest.raises(TableExistsError):
+        write_catalog_table(fact_rows(spark, 1), name, "fail")
+    write_catalog_table(fact_rows(spark, 2), name, "append")
+    assert catalog_table_scan(spark, name).count() == 5
+    with pytest.raises(EmptyFrameError):
+        write_catalog_table(fact_rows(spark, 0), name, "replace")
+    write_catalog_table(fact_rows(spark, 1), name, "replace")
+    assert catalog_table_scan(spark, name).count() == 1
+    spark.sql(f"DROP TABLE {name}")
