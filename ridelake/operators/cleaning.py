@@ -22,16 +22,79 @@ from ridelake.schemas import RECORD_KEY, RIDERSHIP_COLUMNS
 _RAW_LOWER = {c.lower() for c in RIDERSHIP_COLUMNS}
 
 
-def _label_cleaners() -> dict:
+# Fill values for missing place and authority labels.
+LABEL_DEFAULTS = {"provincia": "Desconocida", "municipio": "Desconocido", "jurisdiccion": "Desconocida"}
+
+# Delivered columns that the fact table does not keep.
+OPTIONAL_COLUMNS = ("dato_preliminar",)
+
+
+def _label_normalizers() -> dict:
     return {
-        "provincia": lambda c: title_case(strip_blanks(F.coalesce(null_if_token(c), F.lit("Desconocida")))),
-        "municipio": lambda c: title_case(strip_blanks(F.coalesce(null_if_token(c), F.lit("Desconocido")))),
-        "jurisdiccion": lambda c: capitalize_first(
-            strip_blanks(F.coalesce(null_if_token(c), F.lit("Desconocida")))
-        ),
+        "provincia": lambda c: title_case(strip_blanks(c)),
+        "municipio": lambda c: title_case(strip_blanks(c)),
+        "jurisdiccion": lambda c: capitalize_first(strip_blanks(c)),
     }
 
 
+def lowercase_columns(df: DataFrame) -> DataFrame:
+    """Column names in lower case (not trimmed)."""
+    return df.toDF(*[c.lower() for c in df.columns])
+
+
+def drop_optional_columns(df: DataFrame, names=OPTIONAL_COLUMNS) -> DataFrame:
+    """Drop the provisional-data flag (and other optional columns) when present; rows stay."""
+    return df.drop(*[n for n in names if n in df.columns])
+
+
+def nulls_from_tokens(df: DataFrame) -> DataFrame:
+    """Delivered text columns with missing-value tokens turned into null."""
+    return df.withColumns({c: null_if_token(F.col(c)) for c in df.columns if c in _RAW_LOWER})
+
+
+def fill_missing_labels(df: DataFrame, defaults: dict | None = None) -> DataFrame:
+    """Missing provinces and jurisdictions become 'Desconocida', municipalities 'Desconocido'."""
+    defaults = LABEL_DEFAULTS if defaults is None else defaults
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items() if c in df.columns})
+
+
+def normalize_labels(df: DataFrame, label_map: bool = False) -> DataFrame:
+    """Strip the three labels; title-case provinces and municipalities, capitalise jurisdictions.
+
+    ``label_map`` runs the rules once per distinct value (batch frames only).
+    """
+    rules = {k: v for k, v in _label_normalizers().items() if k in df.columns}
+    if not rules:
+        return df
+    if label_map:
+        return repair_labels(df, rules)
+    return df.withColumns({c: fn(F.col(c)) for c, fn in rules.items()})
+
+
+def parse_days(df: DataFrame, date_format: str = "d/M/yyyy") -> DataFrame:
+    """``dia_transporte`` parsed day-first into a date (null when it is not a valid day)."""
+    if "dia_transporte" not in df.columns:
+        raise ValueError("ridership rows need a dia_transporte column")
+    return df.withColumn("dia_transporte", parse_dayfirst_date("dia_transporte", date_format))
+
+
+def coerce_count_column(df: DataFrame) -> DataFrame:
+    """``cantidad`` as a whole number: missing is 0, fractions truncate, text fails the job."""
+    return df.withColumn("cantidad", coerce_count("cantidad")) if "cantidad" in df.columns else df
+
+
+def drop_invalid_dates(df: DataFrame) -> DataFrame:
+    """Rows whose day is missing or did not parse are removed."""
+    return df.where(F.col("dia_transporte").isNotNull())
+
+
+def filter_province_ci(df: DataFrame, provincia: str | None) -> DataFrame:
+    """Rows of one cleaned province, ignoring case; None or '' keeps every row."""
+    if not provincia or "provincia" not in df.columns:
+        return df
+    return df.where(F.upper("provincia") == F.upper(F.lit(provincia)))
+
+
 def clean_trips(
     raw: DataFrame,
     provincia_filter: str | None = None,
@@ -45,35 +108,22 @@ def clean_trips(
     become null; missing provinces and jurisdictions become ``Desconocida``
     and municipalities ``Desconocido``; those three labels are stripped, and
     provinces and municipalities title-cased, jurisdictions capitalised.
-    Days are parsed day-first and rows without a valid day are dropped;
-    counts become whole numbers.  ``provincia_filter`` keeps one cleaned
-    province, ignoring case, before any alias repair.  ``label_map`` cleans
-    the three labels once per distinct value (batch frames only).
+    ``provincia_filter`` keeps one cleaned province, ignoring case, before
+    any alias repair.  Days are parsed day-first and rows without a valid day
+    are dropped; counts become whole numbers.  ``label_map`` normalises the
+    three labels once per distinct value (batch frames only).
     """
-    df = raw.toDF(*[c.lower() for c in raw.columns])
-    if "dato_preliminar" in df.columns:
-        df = df.drop("dato_preliminar")
-    if "dia_transporte" not in df.columns:
-        raise ValueError("ridership rows need a dia_transporte column")
-    cleaners = {k: v for k, v in _label_cleaners().items() if k in df.columns}
-    if label_map and cleaners:
-        df = repair_labels(df, cleaners)
-    exprs: dict[str, Column] = {}
-    for name in df.columns:
-        c = F.col(name)
-        if name in cleaners:
-            c = c if label_map else cleaners[name](c)
-        elif name == "dia_transporte":
-            c = parse_dayfirst_date(null_if_token(c), date_format)
-        elif name == "cantidad":
-            c = coerce_count(c)
-        elif name in _RAW_LOWER:
-            c = null_if_token(c)
-        exprs[name] = c
-    out = df.select(*[exprs[n].alias(n) for n in df.columns])
-    if provincia_filter and "provincia" in out.columns:
-        out = out.where(F.upper("provincia") == F.upper(F.lit(provincia_filter)))
-    return out.where(F.col("dia_transporte").isNotNull())
+    return (
+        raw.transform(lowercase_columns)
+        .transform(drop_optional_columns)
+        .transform(nulls_from_tokens)
+        .transform(fill_missing_labels)
+        .transform(normalize_labels, label_map)
+        .transform(filter_province_ci, provincia_filter)
+        .transform(parse_days, date_format)
+        .transform(coerce_count_column)
+        .transform(drop_invalid_dates)
+    )
 
 
 def exclude_boats(df: DataFrame, column: str = "tipo_transporte") -> DataFrame:

@@ -586,3 +586,28 @@ KPI_SUMMARY_SQL = (
                                 "prepared AS (SELECT * REPLACE ('all' AS provincia) FROM p0),", 1)
     .replace("SELECT provincia, coalesce(d_lluvia", "SELECT coalesce(d_lluvia")
 )
+
+
+def impact_changes(s: DataFrame) -> DataFrame:
+    """The three impacts in long form: group mean, base mean and their percentage change."""
+    stats = _impact_stats(day_totals(s), [])
+    rows = F.array(
+        F.struct(F.lit("lluvia").alias("impacto"), F.col("d_lluvia").alias("grupo"),
+                 F.col("d_seco").alias("base"), F.col("imp_lluvia").alias("cambio")),
+        F.struct(F.lit("calor").alias("impacto"), F.col("d_calor").alias("grupo"),
+                 F.col("d_fresco").alias("base"), F.col("imp_calor").alias("cambio")),
+        F.struct(F.lit("finde").alias("impacto"), F.col("p_fin").alias("grupo"),
+                 F.col("p_lab").alias("base"), F.col("imp_finde").alias("cambio")),
+    )
+    return stats.select(F.inline(rows))
+
+
+def filter_values(prepared: DataFrame, provincia: str = "Buenos Aires") -> DataFrame:
+    """Both slicing lists in one table: provinces, and the jurisdictions within ``provincia``."""
+    prov = province_values(prepared).select(
+        F.lit("provincia").alias("columna"), F.col("provincia").alias("valor"), "orden"
+    )
+    jur = jurisdiction_values(prepared, provincia).select(
+        F.lit("jurisdiccion").alias("columna"), F.col("jurisdiccion").alias("valor"), "orden"
+    )
+    return prov.unionByName(jur)

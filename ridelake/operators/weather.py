@@ -153,3 +153,24 @@ SELECT r.source_file, r.ingested_at, r.dia_transporte, r.nombre_empresa, r.linea
 FROM r LEFT JOIN s ON r.provincia = s.provincia
 LEFT JOIN d ON d.station_id = s.station_id AND d.dia_transporte = r.dia_transporte
 """
+
+
+def temperature_rounding(payloads: DataFrame) -> DataFrame:
+    """Per station and day: the unrounded daily temperatures next to the stored one-decimal values."""
+    hours = latest_hourly(payloads)
+    t = F.col("temperature_2m")
+    raw = hours.groupBy("station_id", "dia").agg(
+        F.avg(t.cast(_EXACT)).cast("double").alias("media"),
+        F.max(t).alias("maxima"),
+        F.min(t).alias("minima"),
+    )
+    return raw.select(
+        "station_id",
+        F.col("dia").alias("dia_transporte"),
+        "media",
+        F.bround(F.col("media").cast(_EXACT), 1).cast("double").alias("temp_promedio"),
+        "maxima",
+        round_half_even("maxima", 1).alias("temp_max"),
+        "minima",
+        round_half_even("minima", 1).alias("temp_min"),
+    )

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import analytics as A
 from ridelake.operators import lookups as L
+from ridelake.operators import cleaning as CL
 from ridelake.operators import quality as Q
+from ridelake.operators import weather as WO
 from ridelake.operators import reports as R
 from ridelake.operators.cleaning import clean_trips as _clean_trips
 from ridelake.operators.cleaning import dedupe_latest
@@ -454,3 +456,69 @@ def weather_fetch(spark, data_dir):
     last = span.select(F.to_date("b")).scalar()
     requests = WF.monthly_requests(read_table(spark, data_dir, STATIONS), first, last)
     return WF.fetch_into_table(requests, archive, new_work_path(spark, "weather_fetch"))
+
+
+# --- single steps of the cleaning and loading ---------------------------------
+
+TABLES = ("ridership_raw", "ridership_files", "ingest_log", "stations", "weather_payloads", "ridership_fact")
+
+
+def lowercase_columns(spark, data_dir):
+    """Delivered ridership rows with lower-case column names."""
+    return CL.lowercase_columns(raw(spark, data_dir))
+
+
+def drop_optional_columns(spark, data_dir):
+    """Delivered rows without the provisional-data flag; provisional rows stay."""
+    return CL.drop_optional_columns(CL.lowercase_columns(raw(spark, data_dir)))
+
+
+def fill_missing_labels(spark, data_dir):
+    """Delivered rows with missing provinces, municipalities and jurisdictions filled."""
+    df = raw(spark, data_dir).transform(CL.lowercase_columns).transform(CL.nulls_from_tokens)
+    return CL.fill_missing_labels(df)
+
+
+def drop_invalid_dates(spark, data_dir):
+    """Delivered rows with a valid day-first day, the day parsed."""
+    df = raw(spark, data_dir).transform(CL.lowercase_columns).transform(CL.nulls_from_tokens)
+    return CL.drop_invalid_dates(CL.parse_days(df))
+
+
+def exclude_mode(spark, data_dir):
+    """Stored fact rows without boats; rows without a mode stay."""
+    return CL.exclude_boats(fact(spark, data_dir))
+
+
+def hour_to_day(spark, data_dir):
+    """Every hour text of the readable archive responses with its timestamp and day."""
+    return W.hour_texts(payloads(spark, data_dir))
+
+
+def round_temperatures(spark, data_dir):
+    """Daily temperatures of every station before and after rounding to one decimal."""
+    return WO.temperature_rounding(payloads(spark, data_dir))
+
+
+def percent_change(spark, data_dir):
+    """Rain, heat and weekend impacts of the whole prepared table as (group, base, change) rows."""
+    return R.impact_changes(prepared(spark, data_dir))
+
+
+def dimension_values(spark, data_dir):
+    """Provinces and Buenos Aires jurisdictions offered for slicing, numbered in sorted order."""
+    return R.filter_values(prepared(spark, data_dir, "provincia", "jurisdiccion"))
+
+
+def empty_guard(spark, data_dir):
+    """Rows of each input table and whether it is empty, as the loads check before writing."""
+    counts = [
+        read_table(spark, data_dir, t).agg(F.count(F.lit(1)).alias("filas")).select(
+            F.lit(t).alias("tabla"), "filas"
+        )
+        for t in TABLES
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out.withColumn("vacia", F.col("filas") == 0)

@@ -163,3 +163,16 @@ SELECT request_id, station_id, fetched_at, CAST(i AS INTEGER) AS pos,
        CASE WHEN isnan(rains[i + 1]) THEN NULL ELSE rains[i + 1] END AS precipitation
 FROM e WHERE times[i + 1] IS NOT NULL
 """
+
+
+def hour_texts(payloads: DataFrame) -> DataFrame:
+    """Every distinct hour text of the responses whose time array can be read, parsed to a day.
+
+    ``time`` is the local timestamp and ``dia`` its day; both are null when
+    the text is not a valid ``yyyy-MM-ddTHH:mm`` date-time.
+    """
+    readable = classify_payloads(payloads).where(F.col("verdict").isin("ok", "ragged", "bad_time"))
+    values = readable.select(F.explode(F.col("_h")["time"]).alias("valor")).distinct()
+    values = values.where(F.col("valor").isNotNull())
+    time = parse_local_minute(F.col("valor"))
+    return values.select("valor", time.alias("time"), F.to_date(time).alias("dia"))
