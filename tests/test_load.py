@@ -162,3 +162,30 @@ def test_catalog_table_writers(spark):
     write_catalog_table(fact_rows(spark, 1), name, "replace")
     assert catalog_table_scan(spark, name).count() == 1
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_cleaning_steps_on_partial_frames(spark):
+    from ridelake.operators import cleaning as CL
+
+    no_municipio = spark.createDataFrame(
+        [(None, "x", "5", "2/1/2025", "Tren", "L", "E", "SI")],
+        "PROVINCIA string, JURISDICCION string, CANTIDAD string, DIA_TRANSPORTE string, "
+        "TIPO_TRANSPORTE string, LINEA string, NOMBRE_EMPRESA string, DATO_PRELIMINAR string",
+    )
+    (row,) = clean_trips(no_municipio).collect()
+    assert row.provincia == "Desconocida" and "municipio" not in row.asDict()
+    with pytest.raises(ValueError):
+        clean_trips(no_municipio.drop("DIA_TRANSPORTE"))
+    lowered = CL.lowercase_columns(no_municipio)
+    assert lowered.columns[0] == "provincia"
+    assert "dato_preliminar" not in CL.drop_optional_columns(lowered).columns
+    assert CL.drop_optional_columns(CL.drop_optional_columns(lowered)).columns == CL.drop_optional_columns(lowered).columns
+    filled = CL.fill_missing_labels(lowered).collect()[0]
+    assert filled.provincia == "Desconocida"
+
+
+def test_exclude_boats_keeps_null_modes(spark):
+    from ridelake.operators.cleaning import exclude_boats
+
+    df = spark.createDataFrame([("LANCHAS",), ("Tren",), (None,), ("lancha colectiva",)], "tipo_transporte string")
+    assert sorted(r.tipo_transporte or "" for r in exclude_boats(df).collect()) == ["", "Tren"]
