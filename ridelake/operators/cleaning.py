@@ -142,15 +142,22 @@ def dedupe_latest(raw: DataFrame, key=RECORD_KEY, version: str = "ingested_at")
     null).  Rows with the record's greatest ``version`` are kept; exact
     repeats collapse to one while different rows tied on the version all
     stay.  Exact repeats are collapsed first with a map-side-combined
-    ``distinct``, so a hot group of copies shrinks before any shuffle; the
-    latest version per record comes from a partial aggregate and is matched
-    back with a semi join, leaving skewed records to adaptive skew handling.
+    ``distinct``, so a hot group of copies shrinks before any shuffle.  The
+    latest version per record comes from a partial aggregate with one row
+    per record, matched back with an inner join (not a semi join, which the
+    optimizer would move below the ``distinct``), so adaptive execution may
+    split a skewed record's partition.
     """
     key = list(key)
     rows = raw.distinct()
-    latest = rows.groupBy(*key).agg(F.max(version).alias("_latest"))
-    cond = null_safe_equal(rows, latest, key) & rows[version].eqNullSafe(latest["_latest"])
-    return rows.join(latest, cond, "left_semi")
+    renamed = {c: f"_key{i}" for i, c in enumerate(key)}
+    latest = rows.groupBy(*[F.col(c).alias(n) for c, n in renamed.items()]).agg(
+        F.max(version).alias("_latest")
+    )
+    cond = F.col(version).eqNullSafe(F.col("_latest"))
+    for c, n in renamed.items():
+        cond = cond & F.col(c).eqNullSafe(F.col(n))
+    return rows.join(latest, cond, "inner").select(*raw.columns)
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------
