@@ -83,10 +83,13 @@ def write_fact(df: DataFrame, path: str, mode: str = "replace", check_empty: boo
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables that jobs create as they run.
 
-    Uses the session's ``spark.checkpoint.dir`` (the cluster's shared folder)
-    and falls back to the SQL warehouse folder when it is unset.
+    Uses the session's ``spark.checkpoint.dir`` (the cluster's shared
+    folder), else the checkpoint folder set on the context, else the SQL
+    warehouse folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/") + "/ridelake"
