@@ -61,6 +61,7 @@ CLEAN_TRIP_COLUMNS = (
 
 
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact table of ``data_dir``."""
     return _table_scan(spark, table_path(data_dir, FACT))
 
 
@@ -73,14 +74,17 @@ def prepared(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered ridership rows of ``data_dir``."""
     return read_table(spark, data_dir, RAW)
 
 
 def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored weather archive responses of ``data_dir``."""
     return read_table(spark, data_dir, PAYLOADS)
 
 
 def trips(spark: SparkSession, data_dir: str, provincia_filter: str | None = None) -> DataFrame:
+    """Cleaned ridership rows, labels cleaned once per distinct value."""
     return _clean_trips(raw(spark, data_dir), provincia_filter, label_map=True).select(*CLEAN_TRIP_COLUMNS)
 
 
@@ -88,58 +92,72 @@ def trips(spark: SparkSession, data_dir: str, provincia_filter: str | None = Non
 
 
 def title_case_labels(spark, data_dir):
+    """Each distinct delivered province and municipality label next to its stripped, title-cased form."""
     return L.title_case_labels(raw(spark, data_dir))
 
 
 def capitalize_labels(spark, data_dir):
+    """Each distinct delivered jurisdiction and mode label next to its capitalised form."""
     return L.capitalize_labels(raw(spark, data_dir))
 
 
 def parse_dayfirst_date(spark, data_dir):
+    """Each distinct delivered day text next to the date it parses to (null when invalid)."""
     return L.parsed_dates(raw(spark, data_dir))
 
 
 def coerce_counts(spark, data_dir):
+    """Each distinct delivered passenger-count text next to the whole number it becomes."""
     return L.coerced_counts(raw(spark, data_dir))
 
 
 def canonical_province(spark, data_dir):
+    """Each stored province name next to its repaired name."""
     return L.province_map(fact(spark, data_dir))
 
 
 def canonical_jurisdiction(spark, data_dir):
+    """Each stored jurisdiction (null included) next to its repaired name."""
     return L.jurisdiction_map(fact(spark, data_dir))
 
 
 def strip_line_prefix(spark, data_dir):
+    """Each stored line name (null included) without the regional prefix."""
     return L.line_map(fact(spark, data_dir))
 
 
 def repair_operator_name(spark, data_dir):
+    """Each stored operator name (null included) with broken letters repaired, title-cased."""
     return L.operator_map(fact(spark, data_dir))
 
 
 def calendar_attributes(spark, data_dir):
+    """Weekday name, Spanish ordered label and weekend flag of every stored day."""
     return L.calendar_attributes(fact(spark, data_dir))
 
 
 def rain_label(spark, data_dir):
+    """Each stored daily rain amount (null included) labelled rainy or dry."""
     return L.rain_labels(fact(spark, data_dir))
 
 
 def repair_dimension_values(spark, data_dir):
+    """Every raw label of the six label columns, its repaired form and row count."""
     return L.repair_dimension_values(fact(spark, data_dir))
 
 
 def clean_trips(spark, data_dir):
+    """The delivered ridership rows, cleaned."""
     return trips(spark, data_dir)
 
 
 def filter_province_ci(spark, data_dir, provincia_filter: str = "buenos aires"):
+    """The cleaned rows of one province (matched ignoring case, before alias repair)."""
     return trips(spark, data_dir, provincia_filter)
 
 
 def dedupe_ridership_latest(spark, data_dir):
+    """The latest delivered version of every ridership record."""
     return dedupe_latest(raw(spark, data_dir))
 
 
@@ -147,26 +165,32 @@ def dedupe_ridership_latest(spark, data_dir):
 
 
 def payload_validation(spark, data_dir):
+    """Every archive response classified as usable or by why it is not."""
     return W.payload_validation(payloads(spark, data_dir))
 
 
 def weather_json_to_rows(spark, data_dir):
+    """One row per hour reading of every usable archive response."""
     return W.hourly_readings(payloads(spark, data_dir))
 
 
 def daily_weather(spark, data_dir):
+    """Daily weather of every station, later fetches overriding earlier ones hour by hour."""
     return _daily_weather(payloads(spark, data_dir))
 
 
 def clean_weather(spark, data_dir, station_id: int | None = None):
+    """Daily weather of one station (default: the smallest station id)."""
     return _clean_weather(payloads(spark, data_dir), station_id)
 
 
 def join_trips_weather(spark, data_dir, station_id: int | None = None):
+    """Cleaned ridership rows with the daily weather of their day."""
     return _join_trips_weather(trips(spark, data_dir), clean_weather(spark, data_dir, station_id))
 
 
 def join_trips_weather_by_province(spark, data_dir):
+    """Cleaned ridership rows with the weather of the station serving their province."""
     return _join_trips_weather_by_province(
         trips(spark, data_dir),
         read_table(spark, data_dir, STATIONS),
@@ -175,6 +199,7 @@ def join_trips_weather_by_province(spark, data_dir):
 
 
 def row_count_audit(spark, data_dir, station_id: int | None = None):
+    """Row counts at each cleaning stage of the delivered batch, as one row."""
     return Q.row_count_audit(raw(spark, data_dir), clean_weather(spark, data_dir, station_id))
 
 
@@ -182,134 +207,167 @@ def row_count_audit(spark, data_dir, station_id: int | None = None):
 
 
 def table_scan(spark, data_dir):
+    """The stored fact table as read, day typed as a date."""
     return fact(spark, data_dir)
 
 
 def prepare_fact(spark, data_dir):
+    """The stored fact table prepared for reporting."""
     return prepared(spark, data_dir, *ALL_LABELS)
 
 
 def filter_date_range(spark, data_dir, start_date="2024-03-01", end_date="2024-05-31"):
+    """Prepared rows within an inclusive day range."""
     return _filter_date_range(prepared(spark, data_dir, *ALL_LABELS), start_date, end_date)
 
 
 def filter_geography(spark, data_dir, provincia="Buenos Aires", jurisdiccion="Nacional"):
+    """Prepared rows of one province and, for Buenos Aires, one jurisdiction."""
     return _filter_geography(prepared(spark, data_dir, *ALL_LABELS), provincia, jurisdiccion)
 
 
 def date_bounds(spark, data_dir):
+    """First and last prepared day."""
     return R.date_bounds(prepared(spark, data_dir))
 
 
 def province_values(spark, data_dir):
+    """Repaired provinces offered for slicing, numbered in sorted order."""
     return R.province_values(prepared(spark, data_dir, "provincia"))
 
 
 def jurisdiction_values(spark, data_dir):
+    """Repaired Buenos Aires jurisdictions offered for slicing, numbered in sorted order."""
     return R.jurisdiction_values(prepared(spark, data_dir, "provincia", "jurisdiccion"))
 
 
 def daily_totals(spark, data_dir):
+    """Passengers, rain and maximum temperature per day."""
     return R.daily_totals(prepared(spark, data_dir))
 
 
 def rain_impact(spark, data_dir):
+    """Mean daily passengers on rainy and dry days, and the change in %."""
     return R.rain_impact(prepared(spark, data_dir))
 
 
 def heat_threshold(spark, data_dir):
+    """The hot-day threshold of the prepared table."""
     return R.heat_threshold(prepared(spark, data_dir))
 
 
 def heat_impact(spark, data_dir):
+    """Mean daily passengers on hot and cool days, and the change in %."""
     return R.heat_impact(prepared(spark, data_dir))
 
 
 def weekend_impact(spark, data_dir):
+    """Mean daily passengers on weekends and weekdays, and the change in %."""
     return R.weekend_impact(prepared(spark, data_dir))
 
 
 def leading_operator(spark, data_dir):
+    """The operator with the most passengers and its total."""
     return R.leading_operator(prepared(spark, data_dir, "nombre_empresa"))
 
 
 def leader_market_share(spark, data_dir):
+    """The leading operator's share of all passengers, in %."""
     return R.leader_market_share(prepared(spark, data_dir, "nombre_empresa"))
 
 
 def daily_by_mode(spark, data_dir):
+    """Passengers per day and transport mode."""
     return R.daily_by_mode(prepared(spark, data_dir))
 
 
 def mode_weather_mean(spark, data_dir):
+    """Mean passengers per record by mode on rainy and dry days."""
     return R.mode_weather_mean(prepared(spark, data_dir))
 
 
 def weekday_profile(spark, data_dir):
+    """Mean daily passengers per weekday and mode."""
     return R.weekday_profile(prepared(spark, data_dir))
 
 
 def weekday_pivot(spark, data_dir):
+    """Mode by weekday matrix of mean daily passengers."""
     return R.weekday_pivot(prepared(spark, data_dir))
 
 
 def rolling_trend(spark, data_dir):
+    """Per mode, the trailing mean of the last seven daily totals."""
     return R.rolling_trend(prepared(spark, data_dir))
 
 
 def top_operators(spark, data_dir):
+    """The ten operators with the most passengers, ranked."""
     return R.top_operators(prepared(spark, data_dir, "nombre_empresa"))
 
 
 def kpi_summary(spark, data_dir):
+    """The four headline indicators in one row."""
     return R.kpi_summary(prepared(spark, data_dir, "nombre_empresa"))
 
 
 def kpi_by_province(spark, data_dir):
+    """The four headline indicators for every province."""
     return R.kpi_by_province(prepared(spark, data_dir, "provincia", "nombre_empresa"))
 
 
 def rain_impact_by_mode(spark, data_dir):
+    """Rain impact on daily passengers for each mode."""
     return R.rain_impact_by_mode(prepared(spark, data_dir))
 
 
 def operator_market_share(spark, data_dir):
+    """Every operator's total, share and rank."""
     return R.operator_market_share(prepared(spark, data_dir, "nombre_empresa"))
 
 
 def top_lines_per_mode(spark, data_dir):
+    """The ten busiest lines of each mode."""
     return R.top_lines_per_mode(prepared(spark, data_dir))
 
 
 def province_mode_monthly(spark, data_dir):
+    """Monthly passengers, active days and rows by province and mode."""
     return R.province_mode_monthly(prepared(spark, data_dir, "provincia"))
 
 
 def weekday_pivot_by_province(spark, data_dir):
+    """The mode by weekday matrix for every province."""
     return R.weekday_pivot_by_province(prepared(spark, data_dir, "provincia"))
 
 
 def weather_correlation(spark, data_dir):
+    """Correlation of daily passengers with rain and with maximum temperature."""
     return A.weather_correlation(prepared(spark, data_dir))
 
 
 def ridership_weather_regression(spark, data_dir):
+    """Least-squares effects of rain, maximum temperature and weekend on daily passengers."""
     return A.ridership_weather_regression(prepared(spark, data_dir))
 
 
 def approx_heat_threshold(spark, data_dir):
+    """The hot-day threshold from approximate quantiles."""
     return A.approx_heat_threshold(prepared(spark, data_dir))
 
 
 def approx_active_lines(spark, data_dir):
+    """Approximate distinct active lines per month and province."""
     return A.approx_active_lines(prepared(spark, data_dir, "provincia"))
 
 
 def demand_forecast(spark, data_dir):
+    """Seasonal forecast of daily passengers per mode for the coming week."""
     return A.demand_forecast(prepared(spark, data_dir))
 
 
 def fact_quality_checks(spark, data_dir):
+    """Rows or days of the stored fact table breaking each quality rule."""
     return Q.fact_quality_checks(fact(spark, data_dir))
 
 
@@ -320,22 +378,27 @@ INGEST_LOG = "ingest_log"
 
 
 def files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw delivered file lines of ``data_dir``."""
     return read_table(spark, data_dir, FILES)
 
 
 def ingest_ridership_files(spark, data_dir):
+    """One text row per data line of every accepted delivered file."""
     return D.parse_delivered_lines(files(spark, data_dir))
 
 
 def detect_file_encoding(spark, data_dir):
+    """Per delivered file: encoding, byte-order mark and line count."""
     return D.detect_file_encoding(files(spark, data_dir))
 
 
 def quarantine_bad_lines(spark, data_dir):
+    """Lines with more fields than their file's header."""
     return D.quarantine_bad_lines(files(spark, data_dir))
 
 
 def ingest_file_inventory(spark, data_dir):
+    """Per delivered file: encoding, header check and line counts by kind."""
     return D.ingest_file_inventory(files(spark, data_dir))
 
 
@@ -343,6 +406,7 @@ def ingest_file_inventory(spark, data_dir):
 
 
 def _write_job(spark, data_dir, label: str, mode: str):
+    """Write the fact rows to a new table in ``mode`` and read the table back."""
     target = new_work_path(spark, label)
     source = fact(spark, data_dir)
     if mode == "append":
@@ -400,6 +464,7 @@ def resume_ingest(spark, data_dir):
 
 
 def _stream_job(spark, data_dir, label, table, start, view):
+    """Run a stream over a stored table until it is drained, then read its current state."""
     root = new_work_path(spark, label)
     query = start(spark, table_path(data_dir, table), f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
