@@ -18,6 +18,7 @@ _INPUTS = {"fact", "prepared", "raw", "payloads", "trips", "files", "new_fact_ro
 
 
 def job_names() -> list[str]:
+    """Names of the jobs that take (spark, data_dir)."""
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ != jobs.__name__ or name.startswith("_") or name in _INPUTS:
@@ -29,6 +30,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="ridelake", description=__doc__)
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

@@ -23,10 +23,12 @@ def q(text: str) -> str:
 
 
 def strip(x: str) -> str:
+    """SQL text: Python's str.strip()."""
     return f"regexp_replace({x}, {q('^' + _BLANK + '+|' + _BLANK + '+$')}, '', 'g')"
 
 
 def title(x: str) -> str:
+    """SQL text: Python's str.title()."""
     runs = f"regexp_extract_all({x}, {q('([' + _CASED + ']+|[^' + _CASED + ']+)')}, 1)"
     fix = (
         f"list_transform({runs}, lambda r: CASE WHEN regexp_matches(r, {q('^[' + _CASED + ']')}) "
@@ -36,15 +38,18 @@ def title(x: str) -> str:
 
 
 def capitalize(x: str) -> str:
+    """SQL text: first character upper case, the rest lower case."""
     return f"(upper(substr({x}, 1, 1)) || lower(substr({x}, 2)))"
 
 
 def null_token(x: str) -> str:
+    """SQL text: null when the value is a missing-value token."""
     tokens = ", ".join(q(t) for t in NULL_TOKENS)
     return f"CASE WHEN {x} IN ({tokens}) THEN NULL ELSE {x} END"
 
 
 def rules(x: str, rule_list) -> str:
+    """SQL text: ordered case-insensitive rewrites."""
     out = x
     for pattern, replacement in rule_list:
         out = f"regexp_replace({out}, {q(pattern)}, {q(replacement)}, 'gi')"
@@ -52,24 +57,29 @@ def rules(x: str, rule_list) -> str:
 
 
 def province(x: str) -> str:
+    """SQL text: repaired province name."""
     return rules(x, PROVINCE_RULES)
 
 
 def jurisdiction(x: str) -> str:
+    """SQL text: repaired jurisdiction name."""
     fixed = rules(f"coalesce({x}, 'CABA')", JURISDICTION_RULES)
     return f"CASE WHEN upper({fixed}) = 'CABA' THEN 'CABA' ELSE {title(fixed)} END"
 
 
 def line(x: str) -> str:
+    """SQL text: line name without the regional prefix."""
     return f"regexp_replace(coalesce({x}, 'None'), 'BSAS_LINEA_', '', 'gi')"
 
 
 def operator(x: str) -> str:
+    """SQL text: repaired operator name."""
     fixed = f"regexp_replace(replace(coalesce({x}, 'None'), 'ï¿½', 'ñ'), 'ñ+', 'ñ', 'g')"
     return title(fixed)
 
 
 def dayfirst_date(x: str) -> str:
+    """SQL text: d/M/yyyy text to a date, null otherwise."""
     return (
         f"CASE WHEN regexp_full_match({x}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
         f"THEN try_strptime({x}, '%d/%m/%Y')::DATE END"
@@ -77,6 +87,7 @@ def dayfirst_date(x: str) -> str:
 
 
 def count(x: str) -> str:
+    """SQL text: passenger-count text to a whole number, 0 when missing."""
     v = null_token(x)
     return (
         f"CASE WHEN ({v}) IS NULL THEN 0 "

@@ -132,6 +132,7 @@ def exclude_boats(df: DataFrame, column: str = "tipo_transporte") -> DataFrame:
 
 
 def null_safe_equal(left: DataFrame, right: DataFrame, columns) -> Column:
+    """Conjunction of null-safe equalities of ``columns`` between two frames."""
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 

@@ -130,6 +130,7 @@ def weekend_impact(s: DataFrame) -> DataFrame:
 
 
 def operator_totals(s: DataFrame, by: list[str] = ()) -> DataFrame:
+    """Passengers per operator (and per group)."""
     return s.groupBy(*by, "nombre_empresa").agg(F.sum("cantidad").alias("cantidad"))
 
 
@@ -294,6 +295,7 @@ def weekday_pivot(s: DataFrame, by: list[str] = ()) -> DataFrame:
 
 
 def weekday_pivot_by_province(s: DataFrame) -> DataFrame:
+    """The mode by weekday matrix for every province."""
     return weekday_pivot(s, ["provincia"])
 
 

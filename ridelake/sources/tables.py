@@ -26,6 +26,7 @@ class TableExistsError(RuntimeError):
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of the stored table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -43,6 +44,7 @@ def table_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

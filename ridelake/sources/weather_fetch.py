@@ -50,6 +50,7 @@ def http_transport(url: str, params: dict, timeout: float) -> tuple[int, str]:
 
 
 def request_params(row) -> dict:
+    """Query parameters of one archive request."""
     return {
         "latitude": row["latitude"],
         "longitude": row["longitude"],
