@@ -50,3 +50,19 @@ def test_slice_report_sections(spark):
     (kpi,) = [json.loads(r.valor) for r in rows if r.seccion == "indicadores"]
     assert kpi["top_empresa"] == "Alfa" and kpi["umbral_calor"] == 30.0
     assert len([r for r in rows if r.seccion == "empresas"]) == 3
+
+
+def test_fetch_job_serves_exactly_the_usable_archived_windows(spark, small_dir):
+    from ridelake.plans import jobs
+    from ridelake.sources.weather_archive import classify_payloads
+
+    got = jobs.weather_fetch(spark, small_dir).collect()
+    served = {(r.station_id, r.start_date, r.end_date) for r in got if r.source == "archive"}
+    usable = {
+        (r.station_id, r.start_date, r.end_date)
+        for r in classify_payloads(jobs.payloads(spark, small_dir)).where("verdict = 'ok'").collect()
+    }
+    requested = {(r.station_id, r.start_date, r.end_date) for r in got}
+    assert served == usable & requested
+    assert len(got) == len(requested)  # one response per request
+    assert all(r.http_status == 200 and r.body for r in got if r.source == "archive")
