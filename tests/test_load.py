@@ -113,7 +113,7 @@ def test_load_fact_and_guards(spark, scratch):
     target = os.path.join(scratch, "fact")
     hourly = {"time": ["2025-01-01T00:00"], "temperature_2m": [20.0], "precipitation": [0.5]}
     report = E.load_fact(_lines(spark), _payloads(spark, hourly), target)
-    assert report.counts["rows_written"] == 2
+    assert report.counts["rows_written"] == 2 and report.counts["rows_parsed"] == 2
     got = {r.dia_transporte: r for r in table_scan(spark, target).collect()}
     assert got[dt.date(2025, 1, 1)].temp_max == 20.0 and got[dt.date(2025, 1, 2)].temp_max is None
     with pytest.raises(EmptyFrameError):
