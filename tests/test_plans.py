@@ -10,8 +10,8 @@ def plan_of(df):
 
 
 def formatted(df):
-    return df._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted") and \
-        df._jdf.queryExecution().explainString(df._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    mode = df._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +53,17 @@ def test_results_do_not_depend_on_partitioning(spark, d):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+JVM_ONLY = (
+    "clean_trips", "prepare_fact", "kpi_summary", "kpi_by_province", "rolling_trend", "weekday_pivot",
+    "daily_weather", "join_trips_weather", "ingest_ridership_files", "dedupe_ridership_latest",
+    "operator_market_share", "fact_quality_checks", "repair_dimension_values",
+)
+
+
+@pytest.mark.parametrize("name", JVM_ONLY)
+def test_jobs_run_without_python_workers(spark, d, name):
+    plan = plan_of(getattr(jobs, name)(spark, d))
+    for node in ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas"):
+        assert node not in plan
