@@ -189,3 +189,10 @@ def test_exclude_boats_keeps_null_modes(spark):
 
     df = spark.createDataFrame([("LANCHAS",), ("Tren",), (None,), ("lancha colectiva",)], "tipo_transporte string")
     assert sorted(r.tipo_transporte or "" for r in exclude_boats(df).collect()) == ["", "Tren"]
+
+
+def test_upsert_with_an_empty_batch_changes_nothing(spark, scratch):
+    target = os.path.join(scratch, "days_empty")
+    E.init_day_partitioned_fact(fact_rows(spark, 3), target)
+    assert E.upsert_fact_by_day(spark, fact_rows(spark, 0), target) == 0
+    assert E.read_day_partitioned_fact(spark, target).count() == 3
