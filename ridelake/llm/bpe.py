@@ -28,6 +28,15 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(moved)}
 
 
+def as_bytes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all words in a row, and how many each has."""
+    joined = "".join(words)
+    if joined.isascii():
+        return np.frombuffer(joined.encode(), np.uint8), np.fromiter(map(len, words), np.int64, len(words))
+    coded = [w.encode() for w in words]
+    return np.frombuffer(b"".join(coded), np.uint8), np.fromiter(map(len, coded), np.int64, len(coded))
+
+
 class BytePairEncoder:
     """Encodes texts with a vocabulary file; one per Python process, see :func:`encoder`."""
 
@@ -68,12 +77,11 @@ class BytePairEncoder:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.ranks[at], _NONE)
 
-    def merge_words(self, words: list[bytes]) -> list[bytes]:
+    def merge_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word as little-endian unsigned 32-bit integers."""
         if not words:
             return []
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        raw = np.frombuffer(b"".join(words), np.uint8)
+        raw, lengths = as_bytes(words)
         ids, ends = self.first[raw], np.cumsum(lengths) - 1
         ids[ends] = self.last[raw[ends]]
         word = np.repeat(np.arange(len(words)), lengths)
@@ -111,34 +119,39 @@ class BytePairEncoder:
         flat, cuts = ids[order].astype("<u4").tobytes(), np.r_[0, np.cumsum(np.bincount(word, minlength=len(words)))] * 4
         return [flat[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
-    def words_of(self, piece: str) -> list[bytes] | None:
-        """Words of a piece of text as bytes; None if only the library can tell."""
+    def words_of(self, piece: str) -> list[str] | None:
+        """Words of a piece of text; None if only the library can tell."""
         if self.lower:
-            if not piece.isascii() and max(piece) > "ɏ":  # normal forms of other scripts are the library's matter
+            if not piece.isascii() and max(piece) >= _OTHER_SCRIPT:
                 return None
             piece = piece.lower()
-        if piece.removeprefix(self.space).isalpha():
-            return [piece.encode()]
-        if piece[:-1].removeprefix(self.space).isalpha() and piece[-1] in ".,!?:;":
-            return [piece[:-1].encode(), piece[-1].encode()]
+        if piece[-1:] in _ENDINGS and piece[:-1].removeprefix(self.space).isalpha():
+            return [piece[:-1], piece[-1]]
         if self.specials and any(s in piece for s in self.specials):
             return None
-        return [w.encode() for w in self.pattern.findall(piece)]
+        return self.pattern.findall(piece)
+
+    def _is_word(self, piece: str) -> bool:
+        if self.lower:
+            return piece.isalpha() and piece.islower() and (piece.isascii() or max(piece) < _OTHER_SCRIPT)
+        return piece.removeprefix(" ").isalpha()
 
     def encode_pieces(self, pieces: list[str], lexicon=None) -> dict[str, bytes]:
-        """Ids of each distinct piece; words that ``lexicon`` knows aren't merged again."""
-        split = list(map(self.words_of, pieces))
-        distinct = list(set().union(*[words for words in split if words is not None]))
+        """Ids of each distinct piece and of its words; words that ``lexicon`` knows aren't merged again."""
+        split = {p: self.words_of(p) for p in pieces if not self._is_word(p)}
+        distinct = list(set(pieces).difference(split).union(*[words for words in split.values() if words is not None]))
         known = lexicon.lookup(distinct) if lexicon is not None else {}
         unseen = [w for w in distinct if w not in known] if known else distinct
         known.update(zip(unseen, self.merge_words(unseen)))
         get = known.__getitem__
-        return {piece: b"".join(map(get, words)) if words is not None else self._whole(piece) for piece, words in zip(pieces, split)}
+        joined = [(p, self._whole(p) if words is None else b"".join(map(get, words))) for p, words in split.items()]
+        known.update(joined)
+        return known
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode_stream(self, batches: Iterable[list[str]], lexicon=None, remembered: int = 500_000) -> Iterator[list[bytes]]:
+    def encode_stream(self, batches: Iterable[list[str]], lexicon=None, remembered: int = 400_000) -> Iterator[list[bytes]]:
         """Ids of each text, batch by batch; up to ``remembered`` pieces stay known between batches."""
         memory: dict[str, bytes] = {}
         for texts in batches:
@@ -158,7 +171,9 @@ class BytePairEncoder:
     def _pieces(self, text: str) -> list[str] | None:
         """Pieces that encode on their own: cut at single spaces.  None if the text has to be encoded whole."""
         if self.spaceless:
-            return text.split(" ")
+            if self.lower and (text.isascii() or max(text) < _OTHER_SCRIPT):
+                text = text.lower()  # fewer distinct pieces
+            return text.replace("\n", " ").split(" ")
         if "\0" in text or _WIDE_SPACE.search(text):
             return None
         return text.replace(" ", "\0 ").split("\0")
@@ -167,6 +182,9 @@ class BytePairEncoder:
         return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
+#: Normal forms and small letters beyond the Latin blocks are left to the library.
+_OTHER_SCRIPT = "\u0250"
+_ENDINGS = frozenset(".,!?:;")
 #: A space beside other white space, which the split pattern treats as one run.
 _WIDE_SPACE = regex.compile(r"\s\x20|\x20\s")
 

@@ -22,11 +22,11 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.bpe import encoder
+from ridelake.llm.bpe import as_bytes, encoder
 from ridelake.llm.spans import whole_text
 
 
-def compile_lexicon(entries: dict[bytes, bytes]) -> np.ndarray:
+def compile_lexicon(entries: dict[str, bytes]) -> np.ndarray:
     """The automaton for words and their ids (little-endian unsigned 32-bit) as one array of integers."""
     known: dict[tuple, int] = {}
     states: list[tuple[bool, list[tuple[int, int]]]] = []
@@ -44,7 +44,8 @@ def compile_lexicon(entries: dict[bytes, bytes]) -> np.ndarray:
 
     path: list[list] = [[False, []]]  # the nodes of the latest word, not yet settled
     last = b""
-    words = sorted(w for w in entries if w)
+    coded = {w.encode(): ids for w, ids in entries.items() if w}
+    words = sorted(coded)
     for word in [*words, b""]:
         shared = len(os.path.commonprefix([word, last]))
         for at in range(len(last), shared, -1):
@@ -61,7 +62,7 @@ def compile_lexicon(entries: dict[bytes, bytes]) -> np.ndarray:
             targets.append(to)
             skips.append(before)
             before += counts[to]
-    ids = [np.frombuffer(entries[w], "<u4") for w in words]
+    ids = [np.frombuffer(coded[w], "<u4") for w in words]
     starts = np.cumsum([0, *map(len, ids)])
     finals = [final for final, _ in states]
     head = [root, len(keys), len(states), len(words)]
@@ -77,13 +78,12 @@ class Lexicon:
         self.keys, self.targets, self.skips, self.finals, self.starts = (data[a:b] for a, b in zip(parts, parts[1:]))
         self.ids = data[parts[-1] :]
 
-    def lookup(self, words: list[bytes]) -> dict[bytes, bytes]:
+    def lookup(self, words: list[str]) -> dict[str, bytes]:
         """Ids of the words that the lexicon holds."""
         if not words or not len(self.keys):
             return {}
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        raw, lengths = as_bytes(words)
         begins = np.cumsum(lengths) - lengths
-        raw = np.frombuffer(b"".join(words), np.uint8)
         alive, state, number = np.flatnonzero(lengths), np.full(len(words), self.root), np.zeros(len(words), np.int64)
         found, place = [], 0
         while len(alive):

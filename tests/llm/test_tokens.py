@@ -33,13 +33,13 @@ def test_ids_equal_the_library(texts, name):
 
 def test_lexicon_holds_its_words_and_no_others():
     rng = random.Random(3)
-    entries = {"".join(rng.choices("abc", k=rng.randint(1, 7))).encode(): np.arange(rng.randint(1, 4), dtype="<u4").tobytes() for _ in range(500)}
+    entries = {"".join(rng.choices("abc", k=rng.randint(1, 7))): np.arange(rng.randint(1, 4), dtype="<u4").tobytes() for _ in range(500)}
     compiled = lexicon.compile_lexicon(entries)
     found = lexicon.Lexicon(compiled)
-    others = [w for w in (b"", b"abcabcabc", b"d", b"aaaaaaaa", "é".encode()) if w not in entries]
+    others = [w for w in ("", "abcabcabc", "d", "aaaaaaaa", "é") if w not in entries]
     assert found.lookup([*entries, *others]) == entries
-    assert lexicon.Lexicon(lexicon.compile_lexicon({})).lookup([b"a"]) == {}
-    endings = {f"{a}{b}ation".encode(): b"\0\0\0\0" for a in "abcdefgh" for b in "abcdefgh"}
+    assert lexicon.Lexicon(lexicon.compile_lexicon({})).lookup(["a"]) == {}
+    endings = {f"{a}{b}ation": b"\0\0\0\0" for a in "abcdefgh" for b in "abcdefgh"}
     assert lexicon.compile_lexicon(endings)[2] < 20  # states are shared
 
 
