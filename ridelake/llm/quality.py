@@ -30,20 +30,22 @@ LABELLERS = ("plain", "signs", "capitals", "cells", "shouts", "line_repeats", "w
 
 def shapes(text: Column) -> Column:
     """``text`` with runs of small letters as a, capitals as A and digits as 0."""
-    small = F.regexp_replace(text, r"[\p{Ll}\p{Lo}\p{M}]+", "a")
+    # The plain class takes most letters in a quick first pass.
+    small = F.regexp_replace(F.regexp_replace(text, "[a-z\u00df-\u00f6\u00f8-\u00ff]+", "a"), r"[\p{Ll}\p{Lo}\p{M}]{2,}+|[\p{Ll}\p{Lo}\p{M}&&[^a]]", "a")
     return F.regexp_replace(F.regexp_replace(small, r"\p{Lu}+", "A"), r"\p{Nd}+", "0")
 
 
 def repetition(text: Column) -> Column:
     """Share of words that occurred before in the text, in tenths; longer texts repeat more."""
-    words = F.filter(F.split(text, r"\s+"), lambda w: w != "")
-    natural = F.pow(F.greatest(F.size(words), F.lit(1)), F.lit(-0.15))
-    return F.floor(10 * (1 - F.least(F.size(F.array_distinct(words)) / F.greatest(F.size(words), F.lit(1)) / natural, F.lit(1.0)))).cast("int")
+    def tenths(words: Column) -> Column:
+        natural = F.pow(F.size(words), F.lit(-0.15))
+        return F.floor(10 * (1 - F.least(F.size(F.array_distinct(words)) / F.size(words) / natural, F.lit(1.0)))).cast("int")
 
+    return F.element_at(F.transform(F.array(F.split(text, " ")), tenths), 1)
 
-def votes(text: Column, shape: Column, repeated: Column) -> dict[str, Column]:
+
+def votes(text: Column, shape: Column, repeated: Column, words: Column) -> dict[str, Column]:
     """1 for good, -1 for bad, 0 for no vote."""
-    words = F.greatest(F.regexp_count(shape, F.lit(r"\S+")), F.lit(1))
     share = lambda pattern: F.regexp_count(shape, F.lit(pattern)) / words
     against = lambda found: F.when(found, -1).otherwise(0)
     lines = F.split(text, "\n")
@@ -99,7 +101,8 @@ def _features(described: DataFrame) -> DataFrame:
 def fit(documents: DataFrame, sample_documents: int = 20_000) -> QualityModel:
     """Votes on all documents set the accuracies; about ``sample_documents``, chosen by a hash of doc_id, train the scorer."""
     docs = _described(whole_text(documents.select("doc_id", "text")))
-    voted = docs.select("doc_id", "_shape", "_repeated", *[v.cast("int").alias(k) for k, v in votes(F.col("text"), F.col("_shape"), F.col("_repeated")).items()])
+    docs = docs.withColumn("_words", F.greatest(F.regexp_count("_shape", F.lit(r"\S+")), F.lit(1)))
+    voted = docs.select("doc_id", "_shape", "_repeated", *[v.cast("int").alias(k) for k, v in votes(F.col("text"), F.col("_shape"), F.col("_repeated"), F.col("_words")).items()])
     seen = voted.groupBy(*LABELLERS).count().collect()  # at most 3 to the power of the labellers
     if not seen:
         return QualityModel(None, {})
