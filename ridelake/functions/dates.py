@@ -17,6 +17,7 @@ WEEKDAY_LABELS_ES = (
     "7-Domingo",
 )
 
+DAYFIRST = "d/M/yyyy"
 _DAYFIRST_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
@@ -24,15 +25,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_dayfirst_date(c: Column | str, fmt: str = "d/M/yyyy") -> Column:
+def parse_dayfirst_date(c: Column | str, fmt: str = DAYFIRST) -> Column:
     """Parse day-first text such as ``2/1/2025`` into a date; anything else is null.
 
-    The shape is checked first so that blanks, times, two-digit years and ISO
+    With the default format the shape is checked first, so that blanks, times, two-digit years and ISO
     dates give null instead of a partial parse; impossible days such as
     ``31/02/2025`` give null through ``try_to_date``.
     """
     c = _col(c)
-    return F.when(c.rlike(_DAYFIRST_SHAPE), F.try_to_date(c, fmt))
+    parsed = F.try_to_date(c, fmt)
+    return F.when(c.rlike(_DAYFIRST_SHAPE), parsed) if fmt == DAYFIRST else parsed
 
 
 def calendar_columns(day: Column | str) -> dict[str, Column]:

@@ -20,12 +20,16 @@ def coerce_count(c: Column | str) -> Column:
     any other text fails the job rather than silently turning into 0.
     """
     v = null_if_token(_col(c))
-    as_long = v.try_cast("bigint")
-    as_double = v.try_cast("double")
+    plain = v.rlike(r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*\z")
+    scientific = v.rlike(r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)[eE][+-]?[0-9]+\s*\z")
+    # The digits before the point are the truncated number, whatever its length.
+    whole = F.regexp_extract(v, r"^\s*([+-]?[0-9]*)", 1)
+    as_long = F.when(whole.rlike("[0-9]"), whole.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    as_decimal = F.trim(v).try_cast("decimal(38,10)").try_cast("decimal(28,10)")
     return (
         F.when(v.isNull(), F.lit(0).cast("bigint"))
-        .when(as_long.isNotNull(), as_long)
-        .when(as_double.isNotNull() & ~F.isnan(as_double), as_double.cast("bigint"))
+        .when(plain & as_long.isNotNull(), as_long)
+        .when(scientific & as_decimal.isNotNull(), F.when(as_decimal < 0, F.ceil(as_decimal)).otherwise(F.floor(as_decimal)).cast("bigint"))
         .otherwise(F.raise_error(F.concat(F.lit("not a passenger count: "), v)).cast("bigint"))
     )
 

@@ -143,19 +143,31 @@ def demand_forecast(
 ) -> DataFrame:
     """Forecast daily passengers per mode for the ``horizon`` days after the last day.
 
-    A seasonal-naive forecast: each future day gets the mean of the mode's
-    daily totals on the same weekday over the last ``weeks`` weeks of
-    history, with their standard deviation and the number of days behind it.
+    Each future day gets the mean of the mode's daily totals on the same
+    weekday over the last ``weeks`` weeks, with their standard deviation and
+    the number of days behind it.  The weather of those weeks is taken out and
+    the usual weather put in: rain changes a mode's passengers by a factor
+    learnt over its whole history, totals of rainy weeks are divided by it,
+    and the forecast expects rain as often as the calendar month has had it.
     Daily totals are aggregated first, so only days x modes rows are left
     when the weekday profile is built.
     """
     daily = (
         s.where(F.col("tipo_transporte").isNotNull())
         .groupBy("tipo_transporte", "dia_transporte")
-        .agg(F.sum("cantidad").alias("total"))
+        .agg(F.sum("cantidad").alias("total"), (F.coalesce(F.max("precipitacion_total"), F.lit(0.0)) > 0).alias("rain"))
     )
+    # Rain's factor: rainy over dry days of the same weekday, averaged over weekdays; 1 without both.
+    per_weekday = daily.groupBy("tipo_transporte", F.weekday("dia_transporte").alias("wd")).agg(
+        F.avg(F.when(F.col("rain"), F.col("total"))).alias("wet"), F.avg(F.when(~F.col("rain"), F.col("total"))).alias("dry")
+    )
+    factors = per_weekday.groupBy("tipo_transporte").agg(
+        F.coalesce(F.avg(F.when((F.col("dry") > 0) & (F.col("wet") > 0), F.col("wet") / F.col("dry"))), F.lit(1.0)).alias("efecto_lluvia")
+    )
+    usual = daily.groupBy(F.month("dia_transporte").alias("month")).agg(F.avg(F.col("rain").cast("int")).alias("chance"))
     last = daily.agg(F.max("dia_transporte")).scalar()
-    recent = daily.where(F.col("dia_transporte") > F.date_sub(last, 7 * weeks))
+    recent = daily.where(F.col("dia_transporte") > F.date_sub(last, 7 * weeks)).join(factors, "tipo_transporte")
+    recent = recent.withColumn("total", F.when(F.col("rain"), F.col("total") / F.col("efecto_lluvia")).otherwise(F.col("total")))
     profile = recent.groupBy("tipo_transporte", F.weekday("dia_transporte").alias("wd")).agg(
         F.avg("total").alias("pronostico"),
         F.stddev_samp("total").alias("desvio"),
@@ -167,12 +179,15 @@ def demand_forecast(
         "tipo_transporte", F.explode(offsets).alias("h")
     ).withColumn("dia_transporte", F.date_add(last, F.col("h")))
     future = future.withColumn("wd", F.weekday("dia_transporte"))
+    future = future.withColumn("month", F.month("dia_transporte")).join(usual, "month", "left").join(factors, "tipo_transporte")
+    weather = 1 + F.coalesce("chance", F.lit(0.0)) * (F.col("efecto_lluvia") - 1)
     return future.join(profile, ["tipo_transporte", "wd"], "left").select(
         "tipo_transporte",
         "dia_transporte",
         F.col("h").alias("horizonte"),
-        F.coalesce("pronostico", F.lit(0.0)).alias("pronostico"),
+        F.coalesce(F.col("pronostico") * weather, F.lit(0.0)).alias("pronostico"),
         "desvio",
+        "efecto_lluvia",
         F.coalesce("dias_base", F.lit(0)).cast("bigint").alias("dias_base"),
     )
 

@@ -16,7 +16,6 @@ from ridelake.functions import (
     strip_blanks,
     title_case,
 )
-from ridelake.operators.label_maps import repair_labels
 from ridelake.schemas import RECORD_KEY, RIDERSHIP_COLUMNS
 
 _RAW_LOWER = {c.lower() for c in RIDERSHIP_COLUMNS}
@@ -58,16 +57,9 @@ def fill_missing_labels(df: DataFrame, defaults: dict | None = None) -> DataFram
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items() if c in df.columns})
 
 
-def normalize_labels(df: DataFrame, label_map: bool = False) -> DataFrame:
-    """Strip the three labels; title-case provinces and municipalities, capitalise jurisdictions.
-
-    ``label_map`` runs the rules once per distinct value (batch frames only).
-    """
+def normalize_labels(df: DataFrame) -> DataFrame:
+    """Strip the three labels; title-case provinces and municipalities, capitalise jurisdictions."""
     rules = {k: v for k, v in _label_normalizers().items() if k in df.columns}
-    if not rules:
-        return df
-    if label_map:
-        return repair_labels(df, rules)
     return df.withColumns({c: fn(F.col(c)) for c, fn in rules.items()})
 
 
@@ -99,7 +91,6 @@ def clean_trips(
     raw: DataFrame,
     provincia_filter: str | None = None,
     date_format: str = "d/M/yyyy",
-    label_map: bool = False,
 ) -> DataFrame:
     """Clean parsed ridership rows; a narrow projection and filter, no shuffle.
 
@@ -110,15 +101,14 @@ def clean_trips(
     provinces and municipalities title-cased, jurisdictions capitalised.
     ``provincia_filter`` keeps one cleaned province, ignoring case, before
     any alias repair.  Days are parsed day-first and rows without a valid day
-    are dropped; counts become whole numbers.  ``label_map`` normalises the
-    three labels once per distinct value (batch frames only).
+    are dropped; counts become whole numbers.
     """
     return (
         raw.transform(lowercase_columns)
         .transform(drop_optional_columns)
         .transform(nulls_from_tokens)
         .transform(fill_missing_labels)
-        .transform(normalize_labels, label_map)
+        .transform(normalize_labels)
         .transform(filter_province_ci, provincia_filter)
         .transform(parse_days, date_format)
         .transform(coerce_count_column)

@@ -24,7 +24,6 @@ from ridelake.functions import (
 )
 from ridelake.functions import sql_text as _sql
 from ridelake.operators.cleaning import exclude_boats
-from ridelake.operators.label_maps import repair_labels
 from ridelake.schemas import PREPARED_COLUMNS
 
 ALL = "Todas"
@@ -40,19 +39,13 @@ REPAIRS = {
 }
 
 
-def prepare_fact(fact: DataFrame, mapped: tuple[str, ...] | list[str] = tuple(REPAIRS)) -> DataFrame:
+def prepare_fact(fact: DataFrame) -> DataFrame:
     """Prepared fact rows: calendar attributes added, boats dropped, names repaired.
 
-    Columns named in ``mapped`` are repaired once per distinct label and
-    joined back by broadcast (see :mod:`ridelake.operators.label_maps`); the
-    others are repaired by per-row expressions, which Catalyst drops when a
-    query never reads the column.  Callers name the label columns they use.
+    A narrow projection: repairs of columns that a query never reads are dropped by the optimizer.
     """
     df = exclude_boats(fact)
-    mapped = [c for c in mapped if c in REPAIRS]
-    if mapped:
-        df = repair_labels(df, {c: REPAIRS[c] for c in mapped})
-    df = df.withColumns({name: fn(F.col(name)) for name, fn in REPAIRS.items() if name not in mapped})
+    df = df.withColumns({name: fn(F.col(name)) for name, fn in REPAIRS.items()})
     df = df.withColumns(calendar_columns("dia_transporte"))
     return df.select(*PREPARED_COLUMNS)
 

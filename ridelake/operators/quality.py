@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,10 +46,6 @@ def row_count_audit(raw: DataFrame, weather_daily: DataFrame) -> DataFrame:
     )
 
 
-def _check(name: str, df: DataFrame, column: str) -> DataFrame:
-    return df.select(F.lit(name).alias("chequeo"), F.coalesce(F.col(column), F.lit(0)).cast("bigint").alias("fallos"))
-
-
 def fact_quality_checks(fact: DataFrame) -> DataFrame:
     """One row per rule with the number of rows (or days) of the fact table that break it.
 
@@ -88,18 +82,16 @@ def fact_quality_checks(fact: DataFrame) -> DataFrame:
         disagree = differs if disagree is None else (disagree | differs)
     variable_days = days.agg(F.count_if(disagree).alias("clima_variable"))
     distinct_rows = fact.select(*FACT_COLUMNS).distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    checks = [
-        _check("cantidad_negativa", rows, "cantidad_negativa"),
-        _check("sin_clima", rows, "sin_clima"),
-        _check("temp_incoherente", rows, "temp_incoherente"),
-        _check("clima_variable", variable_days, "clima_variable"),
-        rows.select(
-            F.lit("filas_repetidas").alias("chequeo"),
-            (F.col("_rows") - distinct_rows.select("_distinct").scalar()).cast("bigint").alias("fallos"),
-        ),
-        _check("dia_fuera_de_rango", rows, "dia_fuera_de_rango"),
-    ]
-    return reduce(DataFrame.unionByName, checks)
+    found = {
+        "cantidad_negativa": F.col("cantidad_negativa"),
+        "sin_clima": F.col("sin_clima"),
+        "temp_incoherente": F.col("temp_incoherente"),
+        "clima_variable": variable_days.scalar(),
+        "filas_repetidas": F.col("_rows") - distinct_rows.scalar(),
+        "dia_fuera_de_rango": F.col("dia_fuera_de_rango"),
+    }
+    one = rows.withColumns({name: F.coalesce(value, F.lit(0)).cast("bigint") for name, value in found.items()})
+    return one.select(F.inline(F.array(*[F.struct(F.lit(name).alias("chequeo"), F.col(name).alias("fallos")) for name in found])))
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

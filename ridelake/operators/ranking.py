@@ -1,10 +1,10 @@
 """Positions in a total order without gathering rows into one task.
 
 ``row_number`` over a window with no partition moves every row to a single
-task.  Here rows are range-partitioned on the order, numbered within each
-range, and shifted by the row counts of the preceding ranges.  Only one row
-per range partition is broadcast, so the size of that side is bounded by the
-number of shuffle partitions.
+task.  Here rows are range-partitioned on the order and stored once with
+their range as data, then numbered within each range and shifted by the row
+counts of the ranges before it.  Both steps read the stored ranges: planned
+twice, a range shuffle may draw other bounds the second time and lose rows.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.sources.tables import new_work_path
+
 _PART = "_range_part"
 _LOCAL = "_range_pos"
 _OFFSET = "_range_offset"
@@ -19,7 +21,9 @@ _OFFSET = "_range_offset"
 
 def number_rows(df: DataFrame, order: list[Column], name: str, dtype: str = "int") -> DataFrame:
     """Add 1-based positions ``name`` following ``order``, which must be a total order."""
-    tagged = df.repartitionByRange(*order).withColumn(_PART, F.spark_partition_id())
+    spark, path = df.sparkSession, new_work_path(df.sparkSession, "ranking")
+    df.repartitionByRange(*order).withColumn(_PART, F.spark_partition_id()).write.parquet(path)
+    tagged = spark.read.parquet(path)
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         _PART,

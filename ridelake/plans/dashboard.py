@@ -14,6 +14,25 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import reports as R
 from ridelake.operators.preparation import ALL, filter_date_range, filter_geography
+from ridelake.sources.tables import new_work_path
+
+# Prepared columns that the reports of a refresh read.
+_READ = (
+    "dia_transporte", "provincia", "jurisdiccion", "tipo_transporte", "nombre_empresa", "cantidad",
+    "temp_promedio", "temp_max", "temp_min", "precipitacion_total", "dia_semana", "dia_semana_es", "es_finde",
+)
+
+
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared work folder, so that several reports read it without computing it again."""
+    path = new_work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _places(prepared: DataFrame) -> DataFrame:
+    """The few (day, province, jurisdiction) combinations, which bounds and filter lists come from."""
+    return _stored(prepared.select("dia_transporte", "provincia", "jurisdiccion").distinct(), "dashboard-places")
 
 
 def _section(name: str, df: DataFrame, key: Column) -> DataFrame:
@@ -32,11 +51,16 @@ def slice_report(
     jurisdiccion: str | None = ALL,
     top_k: int = R.TOP_K,
 ) -> DataFrame:
-    """Bounds, filter lists, indicators, trend, weather means, weekday matrix and top operators."""
-    dated = filter_date_range(prepared, start_date, end_date)
-    s = filter_geography(dated, provincia, jurisdiccion)
+    """Bounds, filter lists, indicators, trend, weather means, weekday matrix and top operators.
+
+    Reads the prepared table twice: once for the places and once for the slice.
+    """
+    places = _places(prepared)
+    dated = filter_date_range(places, start_date, end_date)
+    s = filter_geography(filter_date_range(prepared, start_date, end_date), provincia, jurisdiccion)
+    s = _stored(s.select(*_READ), "dashboard-slice")
     sections = [
-        _section("limites", R.date_bounds(prepared), F.lit("todo")),
+        _section("limites", R.date_bounds(places), F.lit("todo")),
         _section("provincias", R.province_values(dated), F.col("orden")),
         _section("indicadores", R.kpi_summary(s), F.lit("slice")),
         _section("tendencia", R.rolling_trend(s), F.concat_ws("|", "tipo_transporte", "dia_transporte")),
@@ -48,3 +72,54 @@ def slice_report(
         in_province = dated.where(F.col("provincia") == provincia)
         sections.insert(2, _section("jurisdicciones", R.dimension_values(in_province, "jurisdiccion"), F.col("orden")))
     return reduce(DataFrame.unionByName, sections)
+
+
+def _figures(section: str, df: DataFrame, key: Column, series: Column | None = None, value: Column | None = None, text: Column | None = None) -> DataFrame:
+    return df.select(
+        F.lit(section).alias("seccion"),
+        key.cast("string").alias("clave"),
+        (F.lit("") if series is None else series).alias("serie"),
+        (F.lit(None) if value is None else value).cast("double").alias("valor"),
+        (F.lit(None) if text is None else text).cast("string").alias("texto"),
+    )
+
+
+def _unfolded(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every other column of ``df`` as rows (name, number, word)."""
+    types = dict(df.dtypes)
+    cells = [
+        F.struct(
+            F.lit(c).alias("name"),
+            F.lit(None).cast("double").alias("number") if types[c] == "string" else F.col(c).cast("double").alias("number"),
+            F.col(c).alias("word") if types[c] == "string" else F.lit(None).cast("string").alias("word"),
+        )
+        for c in df.columns
+        if c not in keep
+    ]
+    return df.select(*keep, F.inline(F.array(*cells)))
+
+
+def slice_figures(prepared: DataFrame, start_date, end_date, provincia: str) -> DataFrame:
+    """The refresh for a day range and a province, one figure per row: seccion, clave, serie, valor, texto.
+
+    Bounds cover the whole table and the province list the day range; all
+    other figures come from the slice alone.
+    """
+    places = _places(prepared)
+    s = _stored(filter_geography(filter_date_range(prepared, start_date, end_date), provincia).select(*_READ), "dashboard-slice")
+    bounds = R.date_bounds(places).select(F.col("min_date").cast("string").alias("min_date"), F.col("max_date").cast("string").alias("max_date"))
+    mode, name = F.col("tipo_transporte"), F.col("name")
+    in_dates = filter_date_range(places, start_date, end_date)
+    sections = [
+        _figures("limites", _unfolded(bounds), name, text=F.col("word")),
+        _figures("provincia", in_dates.select("provincia").distinct().where("provincia is not null"), F.col("provincia")),
+        _figures("kpi", _unfolded(R.kpi_summary(s)), name, value=F.col("number"), text=F.col("word")),
+        _figures("tendencia", R.rolling_trend(s), F.col("dia_transporte"), mode, F.col("tendencia")),
+        _figures("clima", R.mode_weather_mean(s), F.col("clima"), mode, F.col("cantidad")),
+        _figures("semana", _unfolded(R.weekday_pivot(s), ("tipo_transporte",)), name, mode, F.col("number")),
+        _figures("operador", R.top_operators(s), F.col("nombre_empresa"), value=F.col("cantidad")),
+    ]
+    if provincia == "Buenos Aires":
+        offered = filter_geography(in_dates, provincia).select("jurisdiccion").distinct().where("jurisdiccion is not null")
+        sections.append(_figures("jurisdiccion", offered, F.col("jurisdiccion")))
+    return reduce(DataFrame.unionByName, sections)

@@ -3,8 +3,9 @@
 Each job takes a Spark session and the folder holding the tables
 (``ridership_raw``, ``ridership_files``, ``ingest_log``, ``stations``,
 ``weather_payloads`` and ``ridership_fact``, one Parquet folder each) and
-returns the result as a DataFrame.  Report jobs run on the whole prepared
-fact table; the slice parameters of the operators default to no filter.
+returns the result as a DataFrame.  Report jobs also take the slice to report on
+(start_date, end_date, provincia, jurisdiccion); without it they cover the
+whole prepared fact table.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from ridelake.operators.cleaning import dedupe_latest
 from ridelake.operators.preparation import filter_date_range as _filter_date_range
 from ridelake.operators.preparation import filter_geography as _filter_geography
 from ridelake.operators.preparation import prepare_fact as _prepare_fact
+from ridelake.operators.preparation import slice_prepared
 from ridelake.operators.weather import clean_weather as _clean_weather
 from ridelake.operators.weather import daily_weather as _daily_weather
 from ridelake.operators.weather import join_trips_weather as _join_trips_weather
@@ -65,12 +67,13 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table_scan(spark, table_path(data_dir, FACT))
 
 
-ALL_LABELS = ("provincia", "municipio", "jurisdiccion", "tipo_transporte", "linea", "nombre_empresa")
+def prepared(spark: SparkSession, data_dir: str, **cut) -> DataFrame:
+    """The prepared fact table, or the slice of it that ``cut`` names.
 
-
-def prepared(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
-    """The prepared fact table; ``labels`` are the repaired label columns the job reads."""
-    return _prepare_fact(fact(spark, data_dir), labels)
+    ``cut`` may hold start_date and end_date (both or neither), provincia
+    and jurisdiccion.
+    """
+    return slice_prepared(_prepare_fact(fact(spark, data_dir)), **cut)
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +87,8 @@ def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips(spark: SparkSession, data_dir: str, provincia_filter: str | None = None) -> DataFrame:
-    """Cleaned ridership rows, labels cleaned once per distinct value."""
-    return _clean_trips(raw(spark, data_dir), provincia_filter, label_map=True).select(*CLEAN_TRIP_COLUMNS)
+    """Cleaned ridership rows."""
+    return _clean_trips(raw(spark, data_dir), provincia_filter).select(*CLEAN_TRIP_COLUMNS)
 
 
 # --- cleaning and value maps ------------------------------------------------
@@ -211,159 +214,159 @@ def table_scan(spark, data_dir):
     return fact(spark, data_dir)
 
 
-def prepare_fact(spark, data_dir):
+def prepare_fact(spark, data_dir, **cut):
     """The stored fact table prepared for reporting."""
-    return prepared(spark, data_dir, *ALL_LABELS)
+    return prepared(spark, data_dir, **cut)
 
 
 def filter_date_range(spark, data_dir, start_date="2024-03-01", end_date="2024-05-31"):
     """Prepared rows within an inclusive day range."""
-    return _filter_date_range(prepared(spark, data_dir, *ALL_LABELS), start_date, end_date)
+    return _filter_date_range(prepared(spark, data_dir), start_date, end_date)
 
 
 def filter_geography(spark, data_dir, provincia="Buenos Aires", jurisdiccion="Nacional"):
     """Prepared rows of one province and, for Buenos Aires, one jurisdiction."""
-    return _filter_geography(prepared(spark, data_dir, *ALL_LABELS), provincia, jurisdiccion)
+    return _filter_geography(prepared(spark, data_dir), provincia, jurisdiccion)
 
 
-def date_bounds(spark, data_dir):
+def date_bounds(spark, data_dir, **cut):
     """First and last prepared day."""
-    return R.date_bounds(prepared(spark, data_dir))
+    return R.date_bounds(prepared(spark, data_dir, **cut))
 
 
-def province_values(spark, data_dir):
+def province_values(spark, data_dir, **cut):
     """Repaired provinces offered for slicing, numbered in sorted order."""
-    return R.province_values(prepared(spark, data_dir, "provincia"))
+    return R.province_values(prepared(spark, data_dir, **cut))
 
 
-def jurisdiction_values(spark, data_dir):
+def jurisdiction_values(spark, data_dir, **cut):
     """Repaired Buenos Aires jurisdictions offered for slicing, numbered in sorted order."""
-    return R.jurisdiction_values(prepared(spark, data_dir, "provincia", "jurisdiccion"))
+    return R.jurisdiction_values(prepared(spark, data_dir, **cut))
 
 
-def daily_totals(spark, data_dir):
+def daily_totals(spark, data_dir, **cut):
     """Passengers, rain and maximum temperature per day."""
-    return R.daily_totals(prepared(spark, data_dir))
+    return R.daily_totals(prepared(spark, data_dir, **cut))
 
 
-def rain_impact(spark, data_dir):
+def rain_impact(spark, data_dir, **cut):
     """Mean daily passengers on rainy and dry days, and the change in %."""
-    return R.rain_impact(prepared(spark, data_dir))
+    return R.rain_impact(prepared(spark, data_dir, **cut))
 
 
-def heat_threshold(spark, data_dir):
+def heat_threshold(spark, data_dir, **cut):
     """The hot-day threshold of the prepared table."""
-    return R.heat_threshold(prepared(spark, data_dir))
+    return R.heat_threshold(prepared(spark, data_dir, **cut))
 
 
-def heat_impact(spark, data_dir):
+def heat_impact(spark, data_dir, **cut):
     """Mean daily passengers on hot and cool days, and the change in %."""
-    return R.heat_impact(prepared(spark, data_dir))
+    return R.heat_impact(prepared(spark, data_dir, **cut))
 
 
-def weekend_impact(spark, data_dir):
+def weekend_impact(spark, data_dir, **cut):
     """Mean daily passengers on weekends and weekdays, and the change in %."""
-    return R.weekend_impact(prepared(spark, data_dir))
+    return R.weekend_impact(prepared(spark, data_dir, **cut))
 
 
-def leading_operator(spark, data_dir):
+def leading_operator(spark, data_dir, **cut):
     """The operator with the most passengers and its total."""
-    return R.leading_operator(prepared(spark, data_dir, "nombre_empresa"))
+    return R.leading_operator(prepared(spark, data_dir, **cut))
 
 
-def leader_market_share(spark, data_dir):
+def leader_market_share(spark, data_dir, **cut):
     """The leading operator's share of all passengers, in %."""
-    return R.leader_market_share(prepared(spark, data_dir, "nombre_empresa"))
+    return R.leader_market_share(prepared(spark, data_dir, **cut))
 
 
-def daily_by_mode(spark, data_dir):
+def daily_by_mode(spark, data_dir, **cut):
     """Passengers per day and transport mode."""
-    return R.daily_by_mode(prepared(spark, data_dir))
+    return R.daily_by_mode(prepared(spark, data_dir, **cut))
 
 
-def mode_weather_mean(spark, data_dir):
+def mode_weather_mean(spark, data_dir, **cut):
     """Mean passengers per record by mode on rainy and dry days."""
-    return R.mode_weather_mean(prepared(spark, data_dir))
+    return R.mode_weather_mean(prepared(spark, data_dir, **cut))
 
 
-def weekday_profile(spark, data_dir):
+def weekday_profile(spark, data_dir, **cut):
     """Mean daily passengers per weekday and mode."""
-    return R.weekday_profile(prepared(spark, data_dir))
+    return R.weekday_profile(prepared(spark, data_dir, **cut))
 
 
-def weekday_pivot(spark, data_dir):
+def weekday_pivot(spark, data_dir, **cut):
     """Mode by weekday matrix of mean daily passengers."""
-    return R.weekday_pivot(prepared(spark, data_dir))
+    return R.weekday_pivot(prepared(spark, data_dir, **cut))
 
 
-def rolling_trend(spark, data_dir):
+def rolling_trend(spark, data_dir, **cut):
     """Per mode, the trailing mean of the last seven daily totals."""
-    return R.rolling_trend(prepared(spark, data_dir))
+    return R.rolling_trend(prepared(spark, data_dir, **cut))
 
 
-def top_operators(spark, data_dir):
+def top_operators(spark, data_dir, **cut):
     """The ten operators with the most passengers, ranked."""
-    return R.top_operators(prepared(spark, data_dir, "nombre_empresa"))
+    return R.top_operators(prepared(spark, data_dir, **cut))
 
 
-def kpi_summary(spark, data_dir):
+def kpi_summary(spark, data_dir, **cut):
     """The four headline indicators in one row."""
-    return R.kpi_summary(prepared(spark, data_dir, "nombre_empresa"))
+    return R.kpi_summary(prepared(spark, data_dir, **cut))
 
 
-def kpi_by_province(spark, data_dir):
+def kpi_by_province(spark, data_dir, **cut):
     """The four headline indicators for every province."""
-    return R.kpi_by_province(prepared(spark, data_dir, "provincia", "nombre_empresa"))
+    return R.kpi_by_province(prepared(spark, data_dir, **cut))
 
 
-def rain_impact_by_mode(spark, data_dir):
+def rain_impact_by_mode(spark, data_dir, **cut):
     """Rain impact on daily passengers for each mode."""
-    return R.rain_impact_by_mode(prepared(spark, data_dir))
+    return R.rain_impact_by_mode(prepared(spark, data_dir, **cut))
 
 
-def operator_market_share(spark, data_dir):
+def operator_market_share(spark, data_dir, **cut):
     """Every operator's total, share and rank."""
-    return R.operator_market_share(prepared(spark, data_dir, "nombre_empresa"))
+    return R.operator_market_share(prepared(spark, data_dir, **cut))
 
 
-def top_lines_per_mode(spark, data_dir):
+def top_lines_per_mode(spark, data_dir, **cut):
     """The ten busiest lines of each mode."""
-    return R.top_lines_per_mode(prepared(spark, data_dir))
+    return R.top_lines_per_mode(prepared(spark, data_dir, **cut))
 
 
-def province_mode_monthly(spark, data_dir):
+def province_mode_monthly(spark, data_dir, **cut):
     """Monthly passengers, active days and rows by province and mode."""
-    return R.province_mode_monthly(prepared(spark, data_dir, "provincia"))
+    return R.province_mode_monthly(prepared(spark, data_dir, **cut))
 
 
-def weekday_pivot_by_province(spark, data_dir):
+def weekday_pivot_by_province(spark, data_dir, **cut):
     """The mode by weekday matrix for every province."""
-    return R.weekday_pivot_by_province(prepared(spark, data_dir, "provincia"))
+    return R.weekday_pivot_by_province(prepared(spark, data_dir, **cut))
 
 
-def weather_correlation(spark, data_dir):
+def weather_correlation(spark, data_dir, **cut):
     """Correlation of daily passengers with rain and with maximum temperature."""
-    return A.weather_correlation(prepared(spark, data_dir))
+    return A.weather_correlation(prepared(spark, data_dir, **cut))
 
 
-def ridership_weather_regression(spark, data_dir):
+def ridership_weather_regression(spark, data_dir, **cut):
     """Least-squares effects of rain, maximum temperature and weekend on daily passengers."""
-    return A.ridership_weather_regression(prepared(spark, data_dir))
+    return A.ridership_weather_regression(prepared(spark, data_dir, **cut))
 
 
-def approx_heat_threshold(spark, data_dir):
+def approx_heat_threshold(spark, data_dir, **cut):
     """The hot-day threshold from approximate quantiles."""
-    return A.approx_heat_threshold(prepared(spark, data_dir))
+    return A.approx_heat_threshold(prepared(spark, data_dir, **cut))
 
 
-def approx_active_lines(spark, data_dir):
+def approx_active_lines(spark, data_dir, **cut):
     """Approximate distinct active lines per month and province."""
-    return A.approx_active_lines(prepared(spark, data_dir, "provincia"))
+    return A.approx_active_lines(prepared(spark, data_dir, **cut))
 
 
-def demand_forecast(spark, data_dir):
+def demand_forecast(spark, data_dir, **cut):
     """Seasonal forecast of daily passengers per mode for the coming week."""
-    return A.demand_forecast(prepared(spark, data_dir))
+    return A.demand_forecast(prepared(spark, data_dir, **cut))
 
 
 def fact_quality_checks(spark, data_dir):
@@ -442,7 +445,7 @@ def etl_load_fact(spark, data_dir, station_id: int | None = None):
 
 def new_fact_rows(spark, data_dir, station_id: int | None = None) -> DataFrame:
     """The delivered ridership batch as fact rows with its days' weather."""
-    batch = _clean_trips(raw(spark, data_dir), label_map=True).drop("source_file", "ingested_at")
+    batch = _clean_trips(raw(spark, data_dir)).drop("source_file", "ingested_at")
     return E.build_fact(batch, clean_weather(spark, data_dir, station_id))
 
 
@@ -508,9 +511,14 @@ def ingest_pending_files(spark, data_dir):
     return E.load_pending_files(spark, files(spark, data_dir), f"{root}/log", f"{root}/rows", run_id, history)
 
 
-def slice_report(spark, data_dir):
+def slice_report(spark, data_dir, **cut):
     """The whole dashboard refresh for the unfiltered prepared table."""
-    return DB.slice_report(prepared(spark, data_dir, "provincia", "jurisdiccion", "nombre_empresa"))
+    return DB.slice_report(prepared(spark, data_dir, **cut))
+
+
+def slice_report_filtered(spark, data_dir, start_date="2024-03-01", end_date="2024-05-31", provincia="Buenos Aires"):
+    """Every figure of the dashboard refresh for a day range and a province, one per row."""
+    return DB.slice_figures(prepared(spark, data_dir), start_date, end_date, provincia)
 
 
 def weather_fetch(spark, data_dir):
@@ -565,14 +573,14 @@ def round_temperatures(spark, data_dir):
     return WO.temperature_rounding(payloads(spark, data_dir))
 
 
-def percent_change(spark, data_dir):
+def percent_change(spark, data_dir, **cut):
     """Rain, heat and weekend impacts of the whole prepared table as (group, base, change) rows."""
-    return R.impact_changes(prepared(spark, data_dir))
+    return R.impact_changes(prepared(spark, data_dir, **cut))
 
 
-def dimension_values(spark, data_dir):
+def dimension_values(spark, data_dir, **cut):
     """Provinces and Buenos Aires jurisdictions offered for slicing, numbered in sorted order."""
-    return R.filter_values(prepared(spark, data_dir, "provincia", "jurisdiccion"))
+    return R.filter_values(prepared(spark, data_dir, **cut))
 
 
 def empty_guard(spark, data_dir):

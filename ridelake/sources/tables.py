@@ -86,14 +86,14 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for tables that jobs create as they run.
 
     Uses the session's ``spark.checkpoint.dir`` (the cluster's shared
-    folder), else the checkpoint folder set on the context, else the SQL
-    warehouse folder.
+    folder), else the checkpoint folder set on the context.  Without either
+    there is no folder that all machines are known to share, which is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/") + "/ridelake"
 
 

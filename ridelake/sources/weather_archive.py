@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 HOURLY_VARIABLES = ("time", "temperature_2m", "precipitation")
 
-_HOURLY_SCHEMA = "time array<string>, temperature_2m array<double>, precipitation array<double>"
+_HOURLY_SCHEMA = "time: array<string>, temperature_2m: array<double>, precipitation: array<double>"
 _LOCAL_MINUTE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
 
 VERDICTS = ("http_error", "unparsable", "no_hourly", "missing_variable", "ragged", "bad_time", "ok")
@@ -26,16 +26,15 @@ def parse_local_minute(t: Column) -> Column:
 
 def _parsed(payloads: DataFrame) -> DataFrame:
     body = F.col("body")
-    hourly_text = F.from_json(body, "hourly string")["hourly"]
+    # As the only element of an array, the body is read to its end; text after the object makes it unreadable.
+    alone = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & body.rlike(r"\}\s*\z")
+    # A member that isn't an object itself, such as a text holding JSON, gives no map.
+    members = F.from_json(body, "hourly map<string,string>")["hourly"]
     return payloads.withColumns(
         {
-            "_keys": F.json_object_keys(body),
-            "_hourly_text": hourly_text,
-        }
-    ).withColumns(
-        {
-            "_hkeys": F.json_object_keys("_hourly_text"),
-            "_h": F.from_json("_hourly_text", _HOURLY_SCHEMA),
+            "_keys": F.when(alone, F.json_object_keys(body)),
+            "_hkeys": F.map_keys(members),
+            "_h": F.from_json(body, f"hourly struct<{_HOURLY_SCHEMA}>")["hourly"],
         }
     )
 

@@ -10,6 +10,7 @@ and offline runs can replace it.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import sys
 import urllib.error
@@ -71,7 +72,7 @@ def _fetcher(transport: Transport, url: str, timeout: float):
                     status, body = transport(url, request_params(row), timeout)
                     if status != 200:
                         error = f"http {status}"
-                except (OSError, ValueError) as exc:
+                except (OSError, ValueError, http.client.HTTPException) as exc:
                     error = f"{type(exc).__name__}: {exc}"
                 out.append(
                     {**{c: row[c] for c in REQUEST_COLUMNS}, "source": "api",

@@ -16,7 +16,7 @@ from tests.test_reports import SLICE_ROWS, make_slice
 
 @pytest.fixture(scope="module")
 def prepared(spark, medium_dir):
-    return prepare_fact(table_scan(spark, f"{medium_dir}/ridership_fact.parquet"), ())
+    return prepare_fact(table_scan(spark, f"{medium_dir}/ridership_fact.parquet"))
 
 
 def _quantile(values, q):
@@ -61,16 +61,18 @@ def test_regression_without_unique_solution(spark):
     assert all(got[t] is None for t in A.REGRESSION_TERMS)
 
 
-def test_forecast_is_the_recent_same_weekday_mean(prepared):
-    got = A.demand_forecast(prepared).toPandas()
-    daily = R.daily_by_mode(prepared).toPandas()
-    last = daily.dia_transporte.max()
-    recent = daily[daily.dia_transporte > last - dt.timedelta(days=28)].copy()
-    recent["wd"] = pd.to_datetime(recent.dia_transporte).dt.weekday
-    mean = recent.groupby(["tipo_transporte", "wd"]).cantidad.mean()
-    assert len(got) == 7 * daily.tipo_transporte.nunique()
-    for r in got.itertuples():
-        wd = pd.Timestamp(r.dia_transporte).weekday()
-        want = mean.get((r.tipo_transporte, wd), 0.0)
-        assert r.pronostico == pytest.approx(want)
-        assert r.dia_transporte > last
+def forecast_days(rainy_total):
+    """Four weeks of one mode: 100 passengers on dry days, ``rainy_total`` on the rainy ones of every other week."""
+    first = dt.date(2025, 1, 4)
+    return [(first + dt.timedelta(days=i), "Tren", "A", rainy_total if i // 7 % 2 else 100, 5.0 if i // 7 % 2 else 0.0, 20.0) for i in range(28)]
+
+
+def test_forecast_expects_usual_weather(spark):
+    got = A.demand_forecast(make_slice(spark, forecast_days(50))).collect()
+    assert len(got) == 7 and {r.dia_transporte for r in got} == {dt.date(2025, 2, 1) + dt.timedelta(days=i) for i in range(7)}
+    # February has no history, so no rain is expected and dry days return.
+    assert all(r.efecto_lluvia == pytest.approx(0.5) and r.pronostico == pytest.approx(100) for r in got)
+
+
+def test_forecast_without_rain_effect_is_the_weekday_mean(spark):
+    assert all(r.pronostico == pytest.approx(100) for r in A.demand_forecast(make_slice(spark, forecast_days(100))).collect())

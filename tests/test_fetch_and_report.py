@@ -66,3 +66,17 @@ def test_fetch_job_serves_exactly_the_usable_archived_windows(spark, small_dir):
     assert served == usable & requested
     assert len(got) == len(requested)  # one response per request
     assert all(r.http_status == 200 and r.body for r in got if r.source == "archive")
+
+
+def test_figures_of_a_dated_province(spark):
+    from ridelake.plans.dashboard import slice_figures
+    from tests.test_reports import make_slice
+
+    days = [dt.date(2025, 1, 6), dt.date(2025, 1, 7), dt.date(2025, 3, 1)]
+    s = make_slice(spark, [(d, "Tren", "Sur", 100 * (i + 1), float(i), 20.0) for i, d in enumerate(days)])
+    s = s.withColumn("provincia", F.when(F.col("dia_transporte") == F.lit(days[1]), "Salta").otherwise("Buenos Aires"))
+    got = {(r.seccion, r.clave, r.serie): r.valor if r.texto is None else r.texto for r in slice_figures(s, "2025-01-01", "2025-01-31", "Buenos Aires").collect()}
+    assert got["limites", "max_date", ""] == "2025-03-01"
+    assert {k[1] for k in got if k[0] == "provincia"} == {"Buenos Aires", "Salta"}
+    assert got["operador", "Sur", ""] == 100 and got["tendencia", "2025-01-06", "Tren"] == 100
+    assert got["kpi", "top_empresa", ""] == "Sur" and got["kpi", "cuota", ""] == 100

@@ -176,14 +176,19 @@ def test_title_case_falls_back_when_marker_present(spark):
     assert apply(spark, title_case, [value])[value] == value.title()
 
 
-def test_label_map_equals_row_repairs(spark, medium_dir):
-    from ridelake.operators.label_maps import repair_labels
-    from ridelake.operators.preparation import REPAIRS
-    from ridelake.sources.tables import table_scan
-    from tests.compare import assert_same_rows
-
-    fact = table_scan(spark, f"{medium_dir}/ridership_fact.parquet")
-    per_row = fact.withColumns({n: fn(F.col(n)) for n, fn in REPAIRS.items()})
-    assert_same_rows(repair_labels(fact, REPAIRS), per_row)
-    # beyond the bound the repairs run per row
-    assert_same_rows(repair_labels(fact, REPAIRS, max_values=5), per_row)
+@pytest.mark.parametrize(
+    ("text", "count"),
+    [("12.7", 12), ("-0.9", 0), (".5", 0), ("9007199254740993.0", 9007199254740993), ("1.5e3", 1500), ("-1.29e1", -12), (" 7 ", 7), (None, 0), ("NA", 0)],
+)
+def test_counts_keep_the_number_written(spark, text, count):
+    assert apply(spark, coerce_count, [text])[text] == count
+
+
+@pytest.mark.parametrize("text", ["12d", "12f", "0x1p3", "1,5", "inf", "1 2", "."])
+def test_other_text_is_no_count(spark, text):
+    with pytest.raises(Exception, match="not a passenger count"):
+        apply(spark, coerce_count, [text])
+
+
+def test_dates_in_another_format(spark):
+    assert apply(spark, lambda c: parse_dayfirst_date(c, "dd-MM-yyyy"), ["05-02-2025"]) == {"05-02-2025": dt.date(2025, 2, 5)}

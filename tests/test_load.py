@@ -22,25 +22,20 @@ def scratch():
     return tempfile.mkdtemp(prefix="ridelake-load-")
 
 
-def test_clean_trips_basic_fixture(spark):
+def test_clean_trips_fills_parses_and_drops(spark):
     raw = spark.createDataFrame(
         [
-            (None, None, None, None, "01/01/2025", "Colectivo", "123", "Empresa 1", "Si"),
-            ("C.a.b.a", "Comuna 1", "Municipal", "100", "02/01/2025", "Subte", "A", "Empresa 2", "No"),
-            ("Córdoba", "Capital", "Provincial", "50", "03/01/2025", "Tren", "Mitre", "Empresa 3", "Si"),
-            ("\tx ", "   ", "SIN DATOS", "12.7", "31/02/2025", "Tren", "B", "E", "No"),
+            ("NA", "", None, "n/a", "9/7/2024", "tren", "R7", "Sur", None),
+            (" j.n ", "LA PAZ", "NACIONAL", "-3.9", "10/07/2024", None, None, None, "SI"),
+            ("salta", "x", "y", "1", "30/02/2024", "tren", "R7", "Sur", "NO"),
+            ("salta", "x", "y", "1", None, "tren", "R7", "Sur", "NO"),
         ],
         RAW_COLS,
     )
     out = clean_trips(raw)
     assert "dato_preliminar" not in out.columns
-    rows = {r.dia_transporte: r for r in out.collect()}
-    assert len(rows) == 3
-    first = rows[dt.date(2025, 1, 1)]
-    assert (first.provincia, first.municipio, first.jurisdiccion, first.cantidad) == (
-        "Desconocida", "Desconocido", "Desconocida", 0)
-    assert rows[dt.date(2025, 1, 2)].provincia == "C.A.B.A"
-    assert sorted(rows) == [dt.date(2025, 1, d) for d in (1, 2, 3)]
+    rows = {r.dia_transporte.day: (r.provincia, r.municipio, r.jurisdiccion, r.cantidad) for r in out.collect()}
+    assert rows == {9: ("Desconocida", "Desconocido", "Desconocida", 0), 10: ("J.N", "La Paz", "Nacional", -3)}
 
 
 def test_clean_trips_labels_and_filter(spark):

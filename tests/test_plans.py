@@ -38,7 +38,7 @@ def test_reports_read_only_needed_columns(spark, d):
 
 def test_preparation_is_narrow(spark, d):
     text = formatted(jobs.prepare_fact(spark, d))
-    assert "Exchange hashpartitioning" not in text and "SortMergeJoin" not in text
+    assert "Exchange" not in text and "Join" not in text
 
 
 def test_results_do_not_depend_on_partitioning(spark, d):
@@ -67,3 +67,15 @@ def test_jobs_run_without_python_workers(spark, d, name):
     plan = plan_of(getattr(jobs, name)(spark, d))
     for node in ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+def fact_scans(df):
+    return sum(line.startswith("Location") and "ridership_fact" in line for line in formatted(df).splitlines())
+
+
+def test_quality_checks_scan_the_table_three_times(spark, d):
+    assert 1 <= fact_scans(jobs.fact_quality_checks(spark, d)) <= 3
+
+
+def test_dashboard_reads_stored_slices(spark, d):
+    assert fact_scans(jobs.slice_report(spark, d)) == 0

@@ -153,10 +153,16 @@ def test_kpi_by_province_matches_summary(spark, fixture_slice):
     assert by_prov["Chaco"].top_empresa == "Zeta"
 
 
-def test_number_rows_is_a_total_order(spark):
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_number_rows_loses_no_row(spark, partitions):
     from ridelake.operators.ranking import number_rows
 
-    df = spark.range(0, 5000).withColumn("k", (F.col("id") * 7919) % 5000)
-    rows = number_rows(df, [F.desc("k")], "pos").collect()
-    assert sorted(r.pos for r in rows) == list(range(1, 5001))
-    assert all(r.pos == 5000 - r.k for r in rows)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        totals = spark.range(300_000).select(((F.col("id") * 7919) % 300_000).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("name"))
+        rows = number_rows(totals.groupBy("name").agg(F.sum("k").alias("k")), [F.desc("k")], "pos")
+        got = rows.agg(F.count("*"), F.countDistinct("pos"), F.min("pos"), F.max("pos"), F.count_if(F.col("pos") != 300_000 - F.col("k"))).first()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert tuple(got) == (300_000, 300_000, 1, 300_000, 0)

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridelake.operators.weather import clean_weather, daily_weather, join_trips_weather
 from ridelake.sources.weather_archive import hourly_readings, payload_validation
@@ -90,3 +91,9 @@ def test_join_keeps_rows_without_weather(spark):
     out = join_trips_weather(trips, clean_weather(df)).collect()
     assert len(out) == 3 and sum(r.cantidad for r in out) == 25
     assert [r.temp_max for r in out if r.dia_transporte == dt.date(2025, 1, 9)] == [None]
+
+
+@pytest.mark.parametrize(("body", "verdict"), [('{"hourly": {"a": 1}} x', "unparsable"), ("[1]", "unparsable"), ('{"hourly": "{\\"time\\": []}"}', "no_hourly"), ('{"hourly": [1]}', "no_hourly"), ('{"hourly": {}}', "no_hourly"), ("{}", "no_hourly"), ('{"hourly": {"time": []}}', "missing_variable"), ('{"hourly": {"time": [], "temperature_2m": [], "precipitation": []}} ', "ok")])
+def test_verdict_of_odd_bodies(spark, body, verdict):
+    rows = spark.createDataFrame([payload(1, {})], SCHEMA).withColumn("body", F.lit(body))
+    assert payload_validation(rows).first().verdict == verdict
