@@ -21,16 +21,21 @@ _VARIABLE = r"(?<!\S)[^\s0-9@/_=\\]*+[0-9@/_=\\]\S*+"
 
 def templates(text: Column, depth: int = 3, least_tokens: int = 3) -> Column:
     """The template of each line of ``text`` as a number; 0 for lines of fewer than ``least_tokens``."""
+    def masked(line: Column) -> Column:
+        # Few lines hold a variable field, and a glance at the letters costs less than the masking.
+        return F.trim(F.when(line.rlike(r"[0-9@/_=\\]"), F.regexp_replace(line, _VARIABLE, "*")).otherwise(line))
+
     def leaf(line: Column) -> Column:
-        return F.transform(F.array(F.split(F.trim(line), r"\s+")), lambda t: F.when(F.size(t) >= least_tokens, F.xxhash64(F.size(t), F.slice(t, 1, depth), F.slice(t, depth + 1, F.size(t)))).otherwise(F.lit(0).cast("long")))[0]
+        tokens = F.length(line) - F.length(F.translate(line, " ", "")) + 1
+        return F.when(tokens >= least_tokens, F.xxhash64(tokens, F.substring_index(line, " ", depth), line)).otherwise(F.lit(0).cast("long"))
 
-    return F.transform(F.split(F.regexp_replace(text, _VARIABLE, "*"), "\n", -1), leaf)
+    return F.transform(F.transform(F.split(text, "\n", -1), masked), leaf)
 
 
 def signature(text: Column) -> Column:
     """The lowest hash of the text's long words, which copies with small changes mostly share."""
-    words = F.filter(F.split(text, r"\s+"), lambda w: F.length(w) >= 8)
-    return F.coalesce(F.array_min(F.transform(words, lambda w: F.xxhash64(w))), F.xxhash64(text))
+    hashes = F.transform(F.split(text, " "), lambda w: F.when(F.length(w) >= 8, F.xxhash64(w)))
+    return F.coalesce(F.array_min(hashes), F.xxhash64(text))
 
 
 def recurring_templates(lines: DataFrame, least_documents: float = 3) -> DataFrame:
