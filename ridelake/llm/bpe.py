@@ -9,6 +9,7 @@ equal those of the ``tokenizers`` library for the same vocabulary file.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -174,7 +175,7 @@ class BytePairEncoder:
             if self.lower and (text.isascii() or max(text) < _OTHER_SCRIPT):
                 text = text.lower()  # fewer distinct pieces
             return text.replace("\n", " ").split(" ")
-        if "\0" in text or _WIDE_SPACE.search(text):
+        if "\0" in text or "  " in text or " \n" in text or "\n " in text or (_RARE_SPACE.search(text) and _WIDE_SPACE.search(text)):
             return None
         return text.replace(" ", "\0 ").split("\0")
 
@@ -187,6 +188,7 @@ _OTHER_SCRIPT = "\u0250"
 _ENDINGS = frozenset(".,!?:;")
 #: A space beside other white space, which the split pattern treats as one run.
 _WIDE_SPACE = regex.compile(r"\s\x20|\x20\s")
+_RARE_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 @lru_cache(maxsize=2)

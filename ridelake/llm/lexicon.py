@@ -22,6 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.llm.batches import by_length
 from ridelake.llm.bpe import as_bytes, encoder
 from ridelake.llm.spans import whole_text
 
@@ -110,7 +111,7 @@ def frequent_words(documents: DataFrame, tokenizer: str, size: int = 50_000) ->
     """
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = encoder(tokenizer)._pieces
-        for batch in batches:
+        for batch in by_length(batches):
             often = [(w, n) for w, n in Counter(chain.from_iterable(pieces(t) or () for t in batch["text"])).items() if n > 2 and len(w) < 100]
             yield pd.DataFrame(often, columns=["word", "n"])
 
@@ -148,11 +149,11 @@ def encode_documents(documents: DataFrame, tokenizer: str, lexicon_size: int = 5
         codec, doc_ids = encoder(tokenizer), []
 
         def texts() -> Iterator[list[str]]:
-            for batch in batches:
+            for batch in by_length(batches):
                 doc_ids.append(batch["doc_id"])
                 yield batch["text"].tolist()
 
-        for ids in codec.encode_stream(texts(), shared_lexicon(name)):
+        for ids in codec.encode_stream(texts(), shared_lexicon(name), remembered=300_000):
             yield pd.DataFrame({"doc_id": doc_ids.pop(), "ids": ids, "decoded": [codec.decode(np.frombuffer(i, "<u4")) for i in ids]})
 
     return whole_text(documents.select(F.col("doc_id").cast("long"), "text")).mapInPandas(rows, "doc_id long, ids binary, decoded string")

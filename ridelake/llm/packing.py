@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.llm.batches import by_length
 from ridelake.llm.bpe import encoder
 from ridelake.llm.spans import whole_text
 from ridelake.sources.tables import new_work_path
@@ -39,7 +40,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 4096, end
         ids_of: list[pd.Series] = []
 
         def texts() -> Iterator[list[str]]:
-            for batch in batches:
+            for batch in by_length(batches):
                 ids_of.append(batch["doc_id"])
                 yield batch["text"].tolist()
 
