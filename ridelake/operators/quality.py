@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import null_if_token, parse_dayfirst_date
 from ridelake.functions import sql_text as _sql
+from ridelake.operators.cleaning import CLEAN_TRIPS_SQL, DEDUPE_RIDERSHIP_LATEST_SQL
 from ridelake.operators.weather import CLEAN_WEATHER_SQL
 from ridelake.operators.sizing import broadcast_if_small
-from ridelake.schemas import FACT_COLUMNS, WEATHER_COLUMNS
+from ridelake.schemas import FACT_COLUMNS, TRIP_COLUMNS, WEATHER_COLUMNS
 
 
 def row_count_audit(raw: DataFrame, weather_daily: DataFrame) -> DataFrame:
@@ -94,6 +95,26 @@ def fact_quality_checks(fact: DataFrame) -> DataFrame:
     return one.select(F.inline(F.array(*[F.struct(F.lit(name).alias("chequeo"), F.col(name).alias("fallos")) for name in found])))
 
 
+def reconcile_days(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per day, how the stored fact rows differ from the delivered ones.
+
+    Both sides are counted per distinct row first, so copies collapse before
+    the shuffle and each stored copy pairs with one delivered copy at most.
+    """
+    sides = stored.select(*TRIP_COLUMNS, F.lit(1).alias("_s"), F.lit(0).alias("_d")).unionByName(
+        delivered.select(*TRIP_COLUMNS, F.lit(0).alias("_s"), F.lit(1).alias("_d"))
+    )
+    rows = sides.groupBy(*TRIP_COLUMNS).agg(F.sum("_s").alias("_s"), F.sum("_d").alias("_d"))
+    s, d = F.col("_s"), F.col("_d")
+    return rows.groupBy("dia_transporte").agg(
+        F.sum(s).alias("filas_tabla"),
+        F.sum(d).alias("filas_entrega"),
+        F.sum(F.greatest(d - s, F.lit(0))).alias("faltan"),
+        F.sum(F.greatest(s - d, F.lit(0))).alias("sobran"),
+        F.coalesce(F.sum(F.col("cantidad") * (d - s)), F.lit(0)).alias("diferencia"),
+    )
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 FACT_QUALITY_CHECKS_SQL = """
@@ -133,3 +154,15 @@ SELECT count(*) AS rows_read,
        count(*) FILTER (WHERE r.dia_transporte IS NOT NULL AND w.dia_transporte IS NULL) AS rows_without_weather
 FROM r LEFT JOIN w ON r.dia_transporte = w.dia_transporte
 """
+
+_LATEST_TRIPS = CLEAN_TRIPS_SQL.replace("FROM ridership_raw", f"FROM ({DEDUPE_RIDERSHIP_LATEST_SQL})")
+
+RECONCILE_DAYS_SQL = f"""
+WITH u AS (SELECT {", ".join(TRIP_COLUMNS)}, 1 AS s, 0 AS d FROM ridership_fact
+           UNION ALL SELECT {", ".join(TRIP_COLUMNS)}, 0, 1 FROM ({_LATEST_TRIPS})),
+g AS (SELECT {", ".join(TRIP_COLUMNS)}, sum(s) AS s, sum(d) AS d FROM u GROUP BY {", ".join(TRIP_COLUMNS)})
+SELECT dia_transporte, CAST(sum(s) AS BIGINT) AS filas_tabla, CAST(sum(d) AS BIGINT) AS filas_entrega,
+       CAST(sum(greatest(d - s, 0)) AS BIGINT) AS faltan, CAST(sum(greatest(s - d, 0)) AS BIGINT) AS sobran,
+       CAST(coalesce(sum(cantidad * (d - s)), 0) AS BIGINT) AS diferencia
+FROM g GROUP BY dia_transporte
+"""

@@ -69,8 +69,8 @@ def heat_threshold_of(days: DataFrame, by: list[str] = ()) -> DataFrame:
     return _group(days, list(by)).agg(_threshold_expr(F.col("temp_max")).alias("umbral_calor"))
 
 
-def _impact_stats(days: DataFrame, by: list[str]) -> DataFrame:
-    """Rain, heat and weekend means per group from per-day totals.
+def impact_stats(days: DataFrame, by: list[str], *others: Column) -> DataFrame:
+    """Rain, heat and weekend means per group from per-day totals, and ``others``, further aggregates.
 
     The threshold is a window aggregate over the group's days, so the days
     are aggregated once; the group's days share one partition, and the
@@ -96,6 +96,7 @@ def _impact_stats(days: DataFrame, by: list[str]) -> DataFrame:
         F.avg(F.when(t < u, p)).alias("d_fresco"),
         F.avg(F.when(F.col("es_finde"), p)).alias("p_fin"),
         F.avg(F.when(~F.col("es_finde"), p)).alias("p_lab"),
+        *others,
     )
     stats = stats.withColumns(
         {
@@ -109,7 +110,7 @@ def _impact_stats(days: DataFrame, by: list[str]) -> DataFrame:
 
 def rain_impact(s: DataFrame) -> DataFrame:
     """Mean daily passengers on rainy and dry days and the change of rainy from dry, in %."""
-    return _impact_stats(day_totals(s), []).select("d_lluvia", "d_seco", "imp_lluvia")
+    return impact_stats(day_totals(s), []).select("d_lluvia", "d_seco", "imp_lluvia")
 
 
 def heat_threshold(s: DataFrame) -> DataFrame:
@@ -119,14 +120,14 @@ def heat_threshold(s: DataFrame) -> DataFrame:
 
 def heat_impact(s: DataFrame) -> DataFrame:
     """Mean daily passengers on hot and cool days against the threshold, and the change in %."""
-    return _impact_stats(day_totals(s), []).select(
+    return impact_stats(day_totals(s), []).select(
         "umbral_calor", "d_calor", "d_fresco", "imp_calor"
     )
 
 
 def weekend_impact(s: DataFrame) -> DataFrame:
     """Mean daily passengers on weekends and weekdays, and the change of weekends in %."""
-    return _impact_stats(day_totals(s), []).select("p_fin", "p_lab", "imp_finde")
+    return impact_stats(day_totals(s), []).select("p_fin", "p_lab", "imp_finde")
 
 
 def operator_totals(s: DataFrame, by: list[str] = ()) -> DataFrame:
@@ -198,7 +199,7 @@ def kpis(s: DataFrame, by: list[str] = ()) -> DataFrame:
     slice), paired through a constant key.
     """
     by = list(by)
-    stats = _impact_stats(day_totals(s, by), by)
+    stats = impact_stats(day_totals(s, by), by)
     leader = _leader_stats(s, by)
     if by:
         out = stats.join(leader, by, "inner")
@@ -592,7 +593,7 @@ KPI_SUMMARY_SQL = (
 
 def impact_changes(s: DataFrame) -> DataFrame:
     """The three impacts in long form: group mean, base mean and their percentage change."""
-    stats = _impact_stats(day_totals(s), [])
+    stats = impact_stats(day_totals(s), [])
     rows = F.array(
         F.struct(F.lit("lluvia").alias("impacto"), F.col("d_lluvia").alias("grupo"),
                  F.col("d_seco").alias("base"), F.col("imp_lluvia").alias("cambio")),

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators import analytics as A
+from ridelake.operators import carriers as CR
+from ridelake.operators import local_weather as LW
 from ridelake.operators import lookups as L
 from ridelake.operators import cleaning as CL
 from ridelake.operators import quality as Q
@@ -369,6 +371,27 @@ def demand_forecast(spark, data_dir, **cut):
     return A.demand_forecast(prepared(spark, data_dir, **cut))
 
 
+def operator_master(spark, data_dir, **cut):
+    """The operators with all spellings of their names and their passengers."""
+    return CR.operator_master(prepared(spark, data_dir, **cut))
+
+
+def service_gaps(spark, data_dir, **cut):
+    """Runs of days on which a line that runs before and after carried nobody."""
+    return CR.service_gaps(prepared(spark, data_dir, **cut))
+
+
+def local_weather_impact(spark, data_dir, **cut):
+    """Rain and heat impact of every province, with the weather of its own station."""
+    daily = _daily_weather(read_table(spark, data_dir, "network_payloads"))
+    return LW.local_weather_impact(prepared(spark, data_dir, **cut), read_table(spark, data_dir, "network_stations"), daily)
+
+
+def reconcile_fact_days(spark, data_dir):
+    """Per day, rows and passengers by which the stored fact table differs from the latest deliveries."""
+    return Q.reconcile_days(fact(spark, data_dir), _clean_trips(dedupe_latest(raw(spark, data_dir))))
+
+
 def fact_quality_checks(spark, data_dir):
     """Rows or days of the stored fact table breaking each quality rule."""
     return Q.fact_quality_checks(fact(spark, data_dir))
@@ -452,10 +475,24 @@ def new_fact_rows(spark, data_dir, station_id: int | None = None) -> DataFrame:
 def upsert_fact_by_day(spark, data_dir, station_id: int | None = None):
     """Merge the delivered batch into a copy of the stored fact table, replacing covered days."""
     target = new_work_path(spark, "upsert_fact_by_day")
-    E.init_day_partitioned_fact(fact(spark, data_dir), target)
+    E.store_fact(fact(spark, data_dir), target)
     batch = new_fact_rows(spark, data_dir, station_id)
     E.upsert_fact_by_day(spark, batch, target)
-    return E.read_day_partitioned_fact(spark, target)
+    return _table_scan(spark, target)
+
+
+def backfill_fact_weather(spark, data_dir, station_id: int | None = None):
+    """Give a copy of the stored fact table the weather that its days lack."""
+    target = new_work_path(spark, "backfill_fact_weather")
+    E.store_fact(fact(spark, data_dir), target)
+    E.backfill_weather(spark, clean_weather(spark, data_dir, station_id), target)
+    return _table_scan(spark, target)
+
+
+def load_multiline_files(spark, data_dir):
+    """Load delivered files whose quoted fields hold line breaks; rows without a readable day are set aside."""
+    loaded = E.load_multiline_files(read_table(spark, data_dir, "multiline_files"), new_work_path(spark, "load_multiline_files"))
+    return loaded.select("source_file", "line_no", *[c for c in CLEAN_TRIP_COLUMNS if c not in ("source_file", "ingested_at")])
 
 
 def resume_ingest(spark, data_dir):
@@ -496,6 +533,23 @@ def stream_ingest_files(spark, data_dir):
     return _stream_job(spark, data_dir, "stream_ingest_files", FILES, S.start_ingest_files, S.ingest_files_view)
 
 
+def stream_kpi_summary(spark, data_dir, station_id: int | None = None):
+    """Stream the delivered rows through to the current headline indicators."""
+    weather = clean_weather(spark, data_dir, station_id)
+    return _stream_job(spark, data_dir, "stream_kpi_summary", RAW, S.start_kpis, lambda s, t: S.kpis_view(s, t, weather))
+
+
+def stream_load_fact(spark, data_dir, station_id: int | None = None):
+    """Stream delivered rows and weather responses into the fact table, in any order."""
+    root = new_work_path(spark, "stream_load_fact")
+    trips_stream = S.start_fact_trips(spark, table_path(data_dir, RAW), f"{root}/trips", f"{root}/trips-checkpoint")
+    weather_stream = S.start_weather_daily(spark, table_path(data_dir, PAYLOADS), f"{root}/weather", f"{root}/weather-checkpoint")
+    trips_stream.awaitTermination()
+    weather_stream.awaitTermination()
+    station = station_id if station_id is not None else WO.default_station(payloads(spark, data_dir))
+    return S.fact_view(spark, f"{root}/trips", f"{root}/weather", station)
+
+
 # --- added jobs ---------------------------------------------------------------
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.schemas import FACT_COLUMNS, FACT_SCHEMA
+from ridelake.sources.versions import read_current
 
 _MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
@@ -37,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, path: str) -> DataFrame:
     """Whole stored fact table, twelve columns, with the day typed as a date."""
-    df = spark.read.parquet(path)
+    df = read_current(spark, path)
     return df.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields]
     )

@@ -120,12 +120,12 @@ def test_load_fact_and_guards(spark, scratch):
 
 def test_upsert_replaces_covered_days_and_is_idempotent(spark, scratch):
     target = os.path.join(scratch, "days")
-    E.init_day_partitioned_fact(fact_rows(spark, 3), target)
+    E.store_fact(fact_rows(spark, 3), target)
     batch = fact_rows(spark, 2).withColumn("cantidad", F.lit(99).cast("bigint"))
     batch = batch.unionByName(batch.where(F.col("dia_transporte") == dt.date(2025, 1, 1)))
     for _ in range(2):
         E.upsert_fact_by_day(spark, batch, target)
-        rows = E.read_day_partitioned_fact(spark, target).collect()
+        rows = table_scan(spark, target).collect()
         by_day = sorted((r.dia_transporte.day, r.cantidad) for r in rows)
         assert by_day == [(1, 99), (1, 99), (2, 99), (3, 30)]
 
@@ -188,6 +188,43 @@ def test_exclude_boats_keeps_null_modes(spark):
 
 def test_upsert_with_an_empty_batch_changes_nothing(spark, scratch):
     target = os.path.join(scratch, "days_empty")
-    E.init_day_partitioned_fact(fact_rows(spark, 3), target)
+    E.store_fact(fact_rows(spark, 3), target)
     assert E.upsert_fact_by_day(spark, fact_rows(spark, 0), target) == 0
-    assert E.read_day_partitioned_fact(spark, target).count() == 3
+    assert table_scan(spark, target).count() == 3
+
+
+def test_a_load_that_stops_before_publishing_leaves_the_table_as_it_was(spark, scratch, monkeypatch):
+    target = os.path.join(scratch, "interrupted")
+    E.store_fact(fact_rows(spark, 3), target)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(E, "publish", stop)
+        for change in (lambda: E.store_fact(fact_rows(spark, 1), target), lambda: E.upsert_fact_by_day(spark, fact_rows(spark, 1), target)):
+            with pytest.raises(RuntimeError):
+                change()
+            assert table_scan(spark, target).count() == 3
+    E.store_fact(fact_rows(spark, 2), target)
+    assert table_scan(spark, target).count() == 2
+
+
+def test_backfill_fills_only_days_without_any_weather(spark, scratch):
+    target = os.path.join(scratch, "backfill")
+    day = lambda n: dt.date(2025, 1, n)
+    rows = [
+        (day(1), "P", "M", "J", 1, "T", "L", "E", None, None, None, None),
+        (day(1), "P", "M", "J", 1, "T", "L", "E", None, None, None, None),
+        (day(1), "P", "M", "J", 2, "T", "L", "E", None, None, None, 5.0),
+        (day(2), "P", "M", "J", 3, "T", "L", "E", None, None, None, None),
+        (day(3), "P", "M", "J", 4, "T", "L", "E", 1.0, 2.0, 0.0, 0.0),
+    ]
+    E.store_fact(spark.createDataFrame(rows, FACT_SCHEMA), target)
+    weather = spark.createDataFrame([(day(1), 9.0, 9.5, 8.0, 0.5), (day(3), 7.0, 7.0, 7.0, 7.0)],
+                                    "dia_transporte date, temp_promedio double, temp_max double, temp_min double, precipitacion_total double")
+    assert E.backfill_weather(spark, weather.limit(0), target) == 0
+    assert E.backfill_weather(spark, weather, target) == 1
+    assert E.backfill_weather(spark, weather, target) == 0
+    got = sorted((r.dia_transporte.day, r.cantidad, r.temp_max, r.precipitacion_total) for r in table_scan(spark, target).collect())
+    assert got == [(1, 1, 9.5, 0.5), (1, 1, 9.5, 0.5), (1, 2, None, 5.0), (2, 3, None, None), (3, 4, 2.0, 0.0)]

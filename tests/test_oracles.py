@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from ridelake.operators import analytics, cleaning, lookups, preparation, quality, reports, weather
+from ridelake.operators import analytics, carriers, cleaning, local_weather, lookups, preparation, quality, reports, weather
 from ridelake.plans import etl, jobs
 from ridelake.sources import tables, weather_archive
 from ridelake.streaming import jobs as streaming
@@ -72,9 +72,16 @@ ORACLES = {
     "stream_daily_by_mode": streaming.STREAM_DAILY_BY_MODE_SQL,
     "stream_latest_counts": cleaning.DEDUPE_RIDERSHIP_LATEST_SQL,
     "stream_weather_daily": weather.DAILY_WEATHER_SQL,
+    "operator_master": carriers.OPERATOR_MASTER_SQL,
+    "service_gaps": carriers.SERVICE_GAPS_SQL,
+    "local_weather_impact": local_weather.LOCAL_WEATHER_IMPACT_SQL,
+    "reconcile_fact_days": quality.RECONCILE_DAYS_SQL,
+    "backfill_fact_weather": etl.BACKFILL_WEATHER_SQL,
+    "stream_kpi_summary": streaming.STREAM_KPIS_SQL,
+    "stream_load_fact": streaming.STREAM_FACT_SQL,
 }
 
-TABLES = ("ridership_raw", "ridership_files", "ingest_log", "stations", "weather_payloads", "ridership_fact")
+TABLES = ("ridership_raw", "ridership_files", "ingest_log", "stations", "weather_payloads", "ridership_fact", "network_stations", "network_payloads")
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
