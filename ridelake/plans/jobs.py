@@ -562,7 +562,7 @@ def ingest_pending_files(spark, data_dir):
     root = new_work_path(spark, "ingest_pending_files")
     history = read_table(spark, data_dir, INGEST_LOG)
     run_id = history.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0] + 1
-    return E.load_pending_files(spark, files(spark, data_dir), f"{root}/log", f"{root}/rows", run_id, history)
+    return E.load_pending_files(spark, files(spark, data_dir), root, run_id, history)
 
 
 def slice_report(spark, data_dir, **cut):

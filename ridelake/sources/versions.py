@@ -49,6 +49,12 @@ def publish(spark: SparkSession, change: str) -> None:
     fs.create(marker, False).close()
 
 
+def published_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` that :func:`publish` has made visible."""
+    fs, markers = _filesystem(spark, f"{pattern}/{_MARKER}")
+    return sorted(f.getPath().getParent().toString() for f in fs.globStatus(markers) or [])
+
+
 def read_current(spark: SparkSession, table: str, day: str = "dia_transporte") -> DataFrame:
     """The rows of ``table`` after its last published change; a plain Parquet table is read as it is."""
     published = _changes(spark, table, published=True)

@@ -130,16 +130,27 @@ def test_upsert_replaces_covered_days_and_is_idempotent(spark, scratch):
         assert by_day == [(1, 99), (1, 99), (2, 99), (3, 30)]
 
 
-def test_resumable_ingest_loads_each_file_once(spark, scratch):
-    log_path, target = os.path.join(scratch, "log"), os.path.join(scratch, "rows")
-    first = E.load_pending_files(spark, _lines(spark), log_path, target, run_id=1)
-    assert [r.source_file for r in first.collect()] == ["f.csv"]
-    assert [r.status for r in first.collect()] == ["committed"]
-    second = E.load_pending_files(spark, _lines(spark), log_path, target, run_id=2)
-    assert second.count() == 0
-    assert spark.read.parquet(target).count() == 2
-    pending = E.pending_files(_lines(spark), spark.read.parquet(log_path))
-    assert pending.count() == 0
+def test_resumable_ingest_loads_each_file_once(spark, scratch, monkeypatch):
+    target = os.path.join(scratch, "rows")
+    header = _lines(spark).where("line_no = 1")
+    renamed = lambda name, lines: lines.withColumn("source_file", F.lit(name))
+    too_long = header.select("source_file", F.lit(2).cast("bigint").alias("line_no"), F.concat("line", F.lit(";x").cast("binary")).alias("line"))
+    files = _lines(spark).unionByName(renamed("header_only", header)).unionByName(renamed("rejected", header.unionByName(too_long)))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(E, "publish", stop)
+        with pytest.raises(RuntimeError):
+            E.load_pending_files(spark, files, target, run_id=1)
+    assert E.loaded_rows(spark, target).count() == 0 and E.load_log(spark, target).count() == 0
+
+    outcome = lambda log: {r.source_file: (r.attempt, r.status, r.rows_read, r.rows_written) for r in log.collect()}
+    first = outcome(E.load_pending_files(spark, files, target, run_id=2))
+    assert first == {"f.csv": (1, "committed", 2, 2), "header_only": (1, "committed", 0, 0), "rejected": (1, "failed", 1, 0)}
+    assert outcome(E.load_pending_files(spark, files, target, run_id=3)) == {"rejected": (2, "failed", 1, 0)}
+    assert E.loaded_rows(spark, target).count() == 2 and E.load_log(spark, target).count() == 4
 
 
 def test_catalog_table_writers(spark):
