@@ -57,7 +57,8 @@ class BytePairEncoder:
         self.spaceless = bool(splits)
         self.space = "" if splits else " "
         self.pattern = regex.compile(splits[0]["pattern"]["Regex"] if splits else BYTE_LEVEL_PATTERN)
-        self.specials = [t["content"] for t in spec.get("added_tokens", [])]
+        #: Special tokens, in small letters where texts are compared in small letters.
+        self.specials = [t["content"].lower() if self.lower else t["content"] for t in spec.get("added_tokens", [])]
         self.size = 1 + max([*vocab.values(), *(t["id"] for t in spec.get("added_tokens", []))])
         self.first = np.array([vocab.get(chars[b], 0) for b in range(256)], np.int32)
         self.last = np.array([vocab.get(chars[b] + suffix, 0) for b in range(256)], np.int32)
@@ -173,7 +174,9 @@ class BytePairEncoder:
         """Pieces that encode on their own: cut at single spaces.  None if the text has to be encoded whole."""
         if self.spaceless:
             if self.lower and (text.isascii() or max(text) < _OTHER_SCRIPT):
-                text = text.lower()  # fewer distinct pieces
+                small = text.lower()  # fewer distinct pieces
+                # In capitals a special token's name is plain text, which only the library tells apart.
+                text = text if any(s in small for s in self.specials) else small
             return text.replace("\n", " ").split(" ")
         if "\0" in text or "  " in text or " \n" in text or "\n " in text or (_RARE_SPACE.search(text) and _WIDE_SPACE.search(text)):
             return None

@@ -12,7 +12,7 @@ from ridelake.llm import lexicon, packing
 from ridelake.llm.bpe import encoder
 from ridelake.llm.queries import vocabulary
 
-ODD = ["", "a", "  a  b \n\n c", " \n ", "aaaaaaaaaaaa ßÄ é𝒳 日本語 ΑΣ Σ İI", "don't we'll 123 4567 !!!??", "<|endoftext|> x<|endoftext|>y <|startoftext|>", "x\t y", "e\u0301 caf\u00e9 \xa0 z", "\x1c a\x85b\0c \0 d", "ab" * 20_000, "The THE the."]
+ODD = ["", "a", "  a  b \n\n c", " \n ", "aaaaaaaaaaaa ßÄ é𝒳 日本語 ΑΣ Σ İI", "don't we'll 123 4567 !!!??", "<|endoftext|> x<|endoftext|>y <|startoftext|>", "A <|ENDOFTEXT|> B<|EndOfText|>", "x\t y", "e\u0301 caf\u00e9 \xa0 z", "\x1c a\x85b\0c \0 d", "ab" * 20_000, "The THE the."]
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 
 
