@@ -5,11 +5,13 @@ its tokens, then its leading tokens, then the rest, in which variable fields
 (anything holding a digit or the signs of addresses, paths and settings) are
 wildcards.  So "Version 3 of the licence" and "Version 4 of the licence" are one
 template.  Documents that are copies of each other share every line without
-any of it being boilerplate; they carry the same signature and weigh as one.
+any of it being boilerplate; they also share the words around it and count once.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from ridelake.llm.spans import whole_text
 from ridelake.sources.tables import new_work_path
 
 _VARIABLE = r"(?<!\S)[^\s0-9@/_=\\]*+[0-9@/_=\\]\S*+"
+#: Word hashes that stand for a document, and the share of them that copies have in common.
+_LOWEST = 64
+_ALIKE = 0.7
 
 
 def templates(text: Column, depth: int = 3, least_tokens: int = 3) -> Column:
@@ -32,22 +37,35 @@ def templates(text: Column, depth: int = 3, least_tokens: int = 3) -> Column:
     return F.transform(F.transform(F.split(text, "\n", -1), masked), leaf)
 
 
-def signature(text: Column) -> Column:
-    """The lowest hash of the text's long words, which copies with small changes mostly share."""
-    hashes = F.transform(F.split(text, " "), lambda w: F.when(F.length(w) >= 8, F.xxhash64(w)))
-    return F.coalesce(F.array_min(hashes), F.xxhash64(text))
+def with_lowest_words(lines: DataFrame) -> DataFrame:
+    """``lines`` with the lowest word hashes of ``text`` as ``lowest`` and those found in each line as ``own``."""
+    words = F.transform(F.split("text", "\n", -1), lambda line: F.transform(F.split(line, " "), lambda w: F.hash(w)))
+    hashed = lines.withColumn("_words", words)
+    lowest = hashed.withColumn("lowest", F.slice(F.sort_array(F.array_distinct(F.flatten("_words"))), 1, _LOWEST))
+    return lowest.withColumn("own", F.transform("_words", lambda line: F.array_intersect("lowest", line))).drop("_words")
 
 
 def recurring_templates(lines: DataFrame, least_documents: float = 3) -> DataFrame:
-    """Templates that recur in at least ``least_documents`` unlike documents, from rows (signature, templates).
+    """Templates that recur in at least ``least_documents`` unlike documents, from rows (_text, templates, lowest, own).
 
-    With n documents, c of them for each signature, n² / sum(c²) is the number
-    of unlike documents: n when all differ, near 1 when most are copies.
+    Documents are compared by the words outside the line in question, so the
+    line itself never makes them alike.  Each turn takes one document of a
+    template and sets those like it aside; what is left after the turns is
+    one more document unlike all before, however many copies any of them has.
     """
-    each = lines.select("signature", F.explode(F.array_distinct("templates")).alias("template")).where("template <> 0")
-    alike = each.groupBy("template", "signature").agg(F.count("*").cast("double").alias("c"))
-    spread = alike.groupBy("template").agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.col("c")).alias("squares"))
-    return spread.where(F.col("n") * F.col("n") >= F.col("squares") * least_documents).select("template")
+    spark, path = lines.sparkSession, new_work_path(lines.sparkSession, "unlike-documents")
+    held = lines.select("_text", F.posexplode("templates").alias("line", "template")).where("template <> 0")
+    frequent = held.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents)
+    places = held.join(frequent, "template", "left_semi").groupBy("_text").agg(F.collect_set(F.struct("template", "line")).alias("places"))
+    found = lines.dropDuplicates(["_text"]).select("_text", "lowest", "own").join(places, "_text").select("lowest", "own", F.explode("places").alias("at"))
+    found.select("at.template", F.array_except("lowest", F.get("own", F.col("at.line"))).alias("others")).distinct().write.parquet(f"{path}/0")
+    turns = max(0, ceil(least_documents) - 1)
+    for turn in range(turns):
+        left = spark.read.parquet(f"{path}/{turn}")
+        first = left.groupBy("template").agg(F.min("others").alias("first"))
+        alike = F.size(F.array_intersect("others", "first")) >= _ALIKE * F.greatest(F.size("others"), F.size("first"))
+        left.join(first, "template").where(~alike).select("template", "others").write.parquet(f"{path}/{turn + 1}")
+    return spark.read.parquet(f"{path}/{turns}").select("template").distinct()
 
 
 def drop_recurring_lines(documents: DataFrame, least_documents: float = 3, report: bool = False) -> DataFrame:
@@ -60,7 +78,7 @@ def drop_recurring_lines(documents: DataFrame, least_documents: float = 3, repor
     """
     spark, path = documents.sparkSession, new_work_path(documents.sparkSession, "line-templates")
     text = F.col("text")
-    whole_text(documents.select("doc_id", "text")).select("doc_id", F.xxhash64("text").alias("_text"), signature(text).alias("signature"), templates(text).alias("templates")).write.parquet(path)
+    with_lowest_words(whole_text(documents.select("doc_id", "text"))).select("doc_id", F.xxhash64("text").alias("_text"), templates(text).alias("templates"), "lowest", "own").write.parquet(path)
     lines = spark.read.parquet(path)
     each = lines.select("doc_id", "_text", F.posexplode("templates").alias("line", "template")).where("template <> 0")
     dropped = each.join(recurring_templates(lines, least_documents), "template", "left_semi").groupBy(F.col("doc_id").alias("_doc"), F.col("_text").alias("_of")).agg(F.collect_set("line").alias("_dropped"))

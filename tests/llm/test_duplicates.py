@@ -122,3 +122,14 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(got[100 + i].text == f"{copy} e{i}" for i in range(50))
     assert got[200].text is None and got[201].text == ""
     assert line_templates.drop_recurring_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def texts_left(spark, texts):
+    rows = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [r.text for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_no_word_of_a_recurring_line_makes_documents_copies(spark):
+    own = [" ".join(words(2000 + i, 100)) for i in range(600)]
+    passages = [" ".join(words(3000 + k, 60)) for k in range(60)]
+    assert texts_left(spark, [f"{passages[i // 10]}\n{t}" for i, t in enumerate(own)]) == own
