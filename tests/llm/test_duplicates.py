@@ -133,3 +133,9 @@ def test_no_word_of_a_recurring_line_makes_documents_copies(spark):
     own = [" ".join(words(2000 + i, 100)) for i in range(600)]
     passages = [" ".join(words(3000 + k, 60)) for k in range(60)]
     assert texts_left(spark, [f"{passages[i // 10]}\n{t}" for i, t in enumerate(own)]) == own
+
+
+def test_many_copies_do_not_hide_other_documents(spark):
+    page = " ".join(words(4000, 80))
+    own = [f"{page} e{i}" for i in range(300)] + [" ".join(words(4001 + i, 80)) for i in range(20)]
+    assert texts_left(spark, [f"Reproduced with the kind permission of its authors.\n{t}" for t in own]) == own
