@@ -1,10 +1,9 @@
 """Lines that recur across documents, found as templates and dropped.
 
-A line's template is its path in a parse tree of fixed depth: the number of
-its tokens, then its leading tokens, then the rest, in which variable fields
-(anything holding a digit or the signs of addresses, paths and settings) are
-wildcards.  So "Version 3 of the licence" and "Version 4 of the licence" are one
-template.  Documents that are copies of each other share every line without
+A line's template is the line with its variable fields (anything holding a
+digit or the signs of addresses, paths and settings) as wildcards, if enough
+fixed words remain.  So "Version 3 of the licence" and "Version 4 of the licence"
+are one template, but two rows of numbers are not.  Documents that are copies of each other share every line without
 any of it being boilerplate; they also share the words around it and count once.
 """
 
@@ -24,17 +23,23 @@ _LOWEST = 64
 _ALIKE = 0.7
 
 
-def templates(text: Column, depth: int = 3, least_tokens: int = 3) -> Column:
-    """The template of each line of ``text`` as a number; 0 for lines of fewer than ``least_tokens``."""
+def templates(text: Column, least_tokens: int = 3) -> Column:
+    """The template of each line of ``text`` as a number; 0 for lines of fewer than ``least_tokens``.
+
+    A line with few fixed words, such as a row of numbers, is its own template.
+    """
     def masked(line: Column) -> Column:
         # Few lines hold a variable field, and a glance at the letters costs less than the masking.
-        return F.trim(F.when(line.rlike(r"[0-9@/_=\\]"), F.regexp_replace(line, _VARIABLE, "*")).otherwise(line))
+        return F.when(line.rlike(r"[0-9@/_=\\]"), F.regexp_replace(line, _VARIABLE, "*"))
 
-    def leaf(line: Column) -> Column:
-        tokens = F.length(line) - F.length(F.translate(line, " ", "")) + 1
-        return F.when(tokens >= least_tokens, F.xxhash64(tokens, F.substring_index(line, " ", depth), line)).otherwise(F.lit(0).cast("long"))
+    def leaf(line: Column, mask: Column) -> Column:
+        tokens = F.split(mask, " ")
+        fixed = F.size(F.filter(tokens, lambda w: w.rlike(r"\p{L}")))
+        shape = F.when(mask.isNotNull() & (fixed >= 2) & (2 * fixed >= F.size(tokens)), mask).otherwise(line)
+        return F.when(F.size(F.split(F.trim(line), " ")) >= least_tokens, F.xxhash64(F.trim(shape))).otherwise(F.lit(0).cast("long"))
 
-    return F.transform(F.transform(F.split(text, "\n", -1), masked), leaf)
+    lines = F.split(text, "\n", -1)
+    return F.zip_with(lines, F.transform(lines, masked), leaf)
 
 
 def with_lowest_words(lines: DataFrame) -> DataFrame:

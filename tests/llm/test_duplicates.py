@@ -139,3 +139,8 @@ def test_many_copies_do_not_hide_other_documents(spark):
     page = " ".join(words(4000, 80))
     own = [f"{page} e{i}" for i in range(300)] + [" ".join(words(4001 + i, 80)) for i in range(20)]
     assert texts_left(spark, [f"Reproduced with the kind permission of its authors.\n{t}" for t in own]) == own
+
+
+def test_lines_of_variable_fields_go_only_if_they_recur_themselves(spark):
+    own = [f"{i} {i + 7} {i * 3}\nx_{i} = a[{i}]\nmean {i}.5 7/{i} {i}\n" + " ".join(words(5000 + i, 50)) for i in range(20)]
+    assert texts_left(spark, [f"10 20 30 40\n{t}" for t in own]) == own
