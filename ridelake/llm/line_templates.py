@@ -18,25 +18,30 @@ from ridelake.llm.spans import whole_text
 from ridelake.sources.tables import new_work_path
 
 _VARIABLE = r"(?<!\S)[^\s0-9@/_=\\]*+[0-9@/_=\\]\S*+"
+#: Two letters of a script that writes words without spaces; they say as much as a word.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{2}"
+#: Shorter lines, such as a bracket or a bullet, are no passage of their own.
+_LEAST_LENGTH = 4
 #: Word hashes that stand for a document, and the share of them that copies have in common.
 _LOWEST = 64
 _ALIKE = 0.7
 
 
-def templates(text: Column, least_tokens: int = 3) -> Column:
-    """The template of each line of ``text`` as a number; 0 for lines of fewer than ``least_tokens``.
+def templates(text: Column) -> Column:
+    """The template of each line of ``text`` as a number; 0 for lines too short to say anything.
 
-    A line with few fixed words, such as a row of numbers, is its own template.
+    A line with few fixed words, such as a menu entry or a row of numbers, is its own template.
     """
     def masked(line: Column) -> Column:
         # Few lines hold a variable field, and a glance at the letters costs less than the masking.
-        return F.when(line.rlike(r"[0-9@/_=\\]"), F.regexp_replace(line, _VARIABLE, "*"))
+        return F.when(line.rlike(r"[0-9@/_=\\]"), F.when(line.rlike(_UNSPACED), F.regexp_replace(line, r"[0-9]+", " * ")).otherwise(F.regexp_replace(line, _VARIABLE, "*")))
 
     def leaf(line: Column, mask: Column) -> Column:
         tokens = F.split(mask, " ")
         fixed = F.size(F.filter(tokens, lambda w: w.rlike(r"\p{L}")))
         shape = F.when(mask.isNotNull() & (fixed >= 2) & (2 * fixed >= F.size(tokens)), mask).otherwise(line)
-        return F.when(F.size(F.split(F.trim(line), " ")) >= least_tokens, F.xxhash64(F.trim(shape))).otherwise(F.lit(0).cast("long"))
+        says = (F.length(F.trim(line)) >= _LEAST_LENGTH) | line.rlike(_UNSPACED)
+        return F.when(says, F.xxhash64(F.trim(shape))).otherwise(F.lit(0).cast("long"))
 
     lines = F.split(text, "\n", -1)
     return F.zip_with(lines, F.transform(lines, masked), leaf)

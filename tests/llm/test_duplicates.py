@@ -144,3 +144,8 @@ def test_many_copies_do_not_hide_other_documents(spark):
 def test_lines_of_variable_fields_go_only_if_they_recur_themselves(spark):
     own = [f"{i} {i + 7} {i * 3}\nx_{i} = a[{i}]\nmean {i}.5 7/{i} {i}\n" + " ".join(words(5000 + i, 50)) for i in range(20)]
     assert texts_left(spark, [f"10 20 30 40\n{t}" for t in own]) == own
+
+
+def test_short_lines_and_scripts_without_spaces(spark):
+    own = [" ".join(words(6000 + i, 50)) + "\n}" for i in range(20)]
+    assert texts_left(spark, [f"Read more\n首页\n未经许可不得转载本网站的任何内容\n版权所有{2000 + i}年本网站保留所有权利\nสงวนลิขสิทธิ์ตามกฎหมาย\n{t}" for i, t in enumerate(own)]) == own
