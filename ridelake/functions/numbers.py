@@ -46,11 +46,14 @@ def percent_change(a: Column | str, b: Column | str) -> Column:
     return F.when(a.isNotNull() & (b > 0), (a - b) / b * 100.0).otherwise(F.lit(0.0))
 
 
-def stable_mean(c: Column | str) -> Column:
+def stable_mean(c: Column | str, weight: Column | None = None) -> Column:
     """Mean of the non-null values, exactly the common value when they are all equal.
 
+    ``weight`` says how many values each one stands for.
+
     Averaging many copies of one double drifts in the last bits; a day's
     weather repeats on every row of the day, so the exact value is kept.
     """
     c = _col(c)
-    return F.when(F.min(c) == F.max(c), F.max(c)).otherwise(F.avg(c))
+    mean = F.avg(c) if weight is None else F.sum(c * weight) / F.sum(F.when(c.isNotNull(), weight))
+    return F.when(F.min(c) == F.max(c), F.max(c)).otherwise(mean)

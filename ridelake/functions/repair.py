@@ -49,11 +49,17 @@ def _java_replacement(s: str) -> str:
 
 
 def apply_rules(c: Column | str, rules) -> Column:
-    """Apply ordered (pattern, replacement) rewrites, each on the previous output."""
-    out = _col(c)
+    """Apply ordered (pattern, replacement) rewrites, each on the previous output.
+
+    Most names match no rule, which one search for all patterns tells; a
+    pattern is found with or without the text around it.
+    """
+    c = _col(c)
+    out = c
     for pattern, replacement in rules:
         out = F.regexp_replace(out, _FLAGS + pattern, _java_replacement(replacement))
-    return out
+    any_rule = "|".join(pattern.removeprefix(".*").removesuffix(".*") for pattern, _ in rules)
+    return F.when(c.rlike(_FLAGS + any_rule), out).otherwise(c)
 
 
 def canonical_province(c: Column | str, rules=PROVINCE_RULES) -> Column:

@@ -88,12 +88,13 @@ def title_case(c: Column | str) -> Column:
     marker ending in a blank, ``initcap`` lower-cases the value and
     title-cases the letter after each blank, and the markers are removed.
     Values that already contain the marker are split into cased and uncased
-    runs instead.
+    runs instead.  In plain ASCII words between blanks, ``initcap`` alone does
+    the same.
     """
     c = _col(c)
     marked = F.regexp_replace(c, _WORD_START, _MARK)
     fast = F.replace(F.initcap(marked), F.lit(_MARK), F.lit(""))
-    return F.when(F.contains(c, F.lit(_MARK)), _title_by_runs(c)).otherwise(fast)
+    return F.when(c.rlike(r"^[A-Za-z ]*\z"), F.initcap(c)).when(F.contains(c, F.lit(_MARK)), _title_by_runs(c)).otherwise(fast)
 
 
 def capitalize_first(c: Column | str) -> Column:

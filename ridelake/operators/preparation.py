@@ -24,7 +24,7 @@ from ridelake.functions import (
 )
 from ridelake.functions import sql_text as _sql
 from ridelake.operators.cleaning import exclude_boats
-from ridelake.schemas import PREPARED_COLUMNS
+from ridelake.schemas import FACT_COLUMNS, PREPARED_COLUMNS
 
 ALL = "Todas"
 
@@ -50,6 +50,28 @@ def prepare_fact(fact: DataFrame) -> DataFrame:
     return df.select(*PREPARED_COLUMNS)
 
 
+def summed_rows(rows: DataFrame, keys) -> DataFrame:
+    """``rows`` summed per combination of ``keys``: their passengers, and how many rows there were as ``registros``.
+
+    Rows that are sums already add up their ``registros``.  Reports that only
+    add up passengers take such sums in place of the rows.
+    """
+    count = F.sum("registros") if "registros" in rows.columns else F.count(F.lit(1))
+    return rows.groupBy(*keys).agg(count.alias("registros"), F.sum("cantidad").alias("cantidad"))
+
+
+def prepared_sums(fact: DataFrame, columns) -> DataFrame:
+    """Passengers per combination of prepared ``columns``, with names repaired after summing.
+
+    Fact rows are summed by their raw labels first, so only the distinct
+    labels are repaired.  Rows whose labels become equal aren't summed again.
+    """
+    keys = [c for c in FACT_COLUMNS if c in columns]
+    sums = summed_rows(exclude_boats(fact), keys)
+    sums = sums.withColumns({name: fn(F.col(name)) for name, fn in REPAIRS.items() if name in keys})
+    return sums.withColumns(calendar_columns("dia_transporte")) if "dia_transporte" in keys else sums
+
+
 def filter_date_range(
     df: DataFrame,
     start_date: dt.date | str | None = None,

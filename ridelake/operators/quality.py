@@ -9,15 +9,14 @@ from ridelake.functions import null_if_token, parse_dayfirst_date
 from ridelake.functions import sql_text as _sql
 from ridelake.operators.cleaning import CLEAN_TRIPS_SQL, DEDUPE_RIDERSHIP_LATEST_SQL
 from ridelake.operators.weather import CLEAN_WEATHER_SQL
-from ridelake.operators.sizing import broadcast_if_small
 from ridelake.schemas import FACT_COLUMNS, TRIP_COLUMNS, WEATHER_COLUMNS
 
 
 def row_count_audit(raw: DataFrame, weather_daily: DataFrame) -> DataFrame:
     """One metrics row of counts at each cleaning stage of a ridership batch.
 
-    A single pass over the batch flags each row (bad day, missing count,
-    boat, day without weather) and one aggregate counts the flags.
+    The batch's rows are counted per day (by missing count and boat) first, so
+    only one row per day meets the weather.
     """
     day = parse_dayfirst_date(null_if_token(F.col("DIA_TRANSPORTE")))
     flags = raw.select(
@@ -28,14 +27,16 @@ def row_count_audit(raw: DataFrame, weather_daily: DataFrame) -> DataFrame:
         ),
     )
     days = weather_daily.select("dia_transporte", F.lit(True).alias("has_weather"))
-    flags = flags.join(broadcast_if_small(days), "dia_transporte", "left")
+    counts = flags.groupBy("dia_transporte").agg(F.count(F.lit(1)).alias("n"), F.count_if("null_count").alias("nulls"), F.count_if("boat").alias("boats"))
+    per_day = counts.join(days, "dia_transporte", "left")
     clean = F.col("dia_transporte").isNotNull()
-    out = flags.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(clean).alias("rows_clean"),
-        F.count_if(clean & F.col("null_count")).alias("rows_null_count"),
-        F.count_if(clean & F.col("boat")).alias("rows_boat"),
-        F.count_if(clean & F.col("has_weather").isNull()).alias("rows_without_weather"),
+    total = lambda n, where: F.coalesce(F.sum(F.when(where, F.col(n))), F.lit(0).cast("bigint"))
+    out = per_day.agg(
+        total("n", F.lit(True)).alias("rows_read"),
+        total("n", clean).alias("rows_clean"),
+        total("nulls", clean).alias("rows_null_count"),
+        total("boats", clean).alias("rows_boat"),
+        total("n", clean & F.col("has_weather").isNull()).alias("rows_without_weather"),
     )
     return out.select(
         "rows_read",

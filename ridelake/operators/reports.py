@@ -38,13 +38,18 @@ def _group(df: DataFrame, by: list[str]):
     return df.groupBy(*by)
 
 
+def _rows_in(s: DataFrame) -> Column | None:
+    """How many records a row of ``s`` stands for; None when each row is one."""
+    return F.col("registros") if "registros" in s.columns else None
+
+
 def day_totals(s: DataFrame, by: list[str] = ()) -> DataFrame:
     """Per group and day: passengers, mean rain, mean max temperature and weekend flag."""
     by = list(by)
     return s.groupBy(*by, "dia_transporte", "es_finde").agg(
         F.sum("cantidad").alias("pasajeros"),
-        stable_mean(_num("precipitacion_total")).alias("lluvia"),
-        stable_mean(_num("temp_max")).alias("temp_max"),
+        stable_mean(_num("precipitacion_total"), _rows_in(s)).alias("lluvia"),
+        stable_mean(_num("temp_max"), _rows_in(s)).alias("temp_max"),
     )
 
 
@@ -190,9 +195,11 @@ KPI_COLUMNS = (
 )
 
 
-def kpis(s: DataFrame, by: list[str] = ()) -> DataFrame:
+def kpis(s: DataFrame, by: list[str] = (), operators: DataFrame | None = None) -> DataFrame:
     """The four headline indicators per group (one row when ``by`` is empty).
 
+    ``operators`` may hold the same slice summed by operator, when ``s`` is summed by day.
+
     The day statistics and the operator leader are two aggregates of the
     slice; they meet in one join on the grouping columns.  Without grouping
     columns both are single-row global aggregates (present even for an empty
@@ -200,7 +207,7 @@ def kpis(s: DataFrame, by: list[str] = ()) -> DataFrame:
     """
     by = list(by)
     stats = impact_stats(day_totals(s, by), by)
-    leader = _leader_stats(s, by)
+    leader = _leader_stats(s if operators is None else operators, by)
     if by:
         out = stats.join(leader, by, "inner")
     else:
@@ -219,49 +226,56 @@ def kpis(s: DataFrame, by: list[str] = ()) -> DataFrame:
     return out.select(*by, *KPI_COLUMNS)
 
 
-def kpi_summary(s: DataFrame) -> DataFrame:
+def kpi_summary(s: DataFrame, operators: DataFrame | None = None) -> DataFrame:
     """The slice's four headline indicators in one row."""
-    return kpis(s, [])
+    return kpis(s, [], operators)
 
 
-def kpi_by_province(s: DataFrame) -> DataFrame:
+def kpi_by_province(s: DataFrame, operators: DataFrame | None = None) -> DataFrame:
     """The headline indicators for every province, each on its own rows."""
-    return kpis(s, ["provincia"])
+    return kpis(s, ["provincia"], operators)
 
 
 def _with_mode(s: DataFrame) -> DataFrame:
     return s.where(F.col("tipo_transporte").isNotNull())
 
 
-def daily_by_mode(s: DataFrame) -> DataFrame:
+def daily_by_mode(s: DataFrame, by: list[str] = ()) -> DataFrame:
     """Passenger totals per day and (non-null) transport mode."""
     return (
         _with_mode(s)
-        .groupBy("dia_transporte", "tipo_transporte")
+        .groupBy(*by, "dia_transporte", "tipo_transporte")
         .agg(F.sum("cantidad").alias("cantidad"))
     )
 
 
-def rolling_trend(s: DataFrame, rows: int = TREND_ROWS) -> DataFrame:
-    """Per mode, the trailing mean of the last ``rows`` daily totals present.
+def trend_of(days: DataFrame, by: list[str] = (), rows: int = TREND_ROWS) -> DataFrame:
+    """``days``, one row per day and mode (and group), with the trailing mean of the last ``rows`` totals present.
 
     The frame counts rows, not calendar days, so it reaches across missing
     days.  Each mode's window holds one row per day of that mode.
     """
     w = (
-        Window.partitionBy("tipo_transporte")
+        Window.partitionBy(*by, "tipo_transporte")
         .orderBy("dia_transporte")
         .rowsBetween(-(rows - 1), Window.currentRow)
     )
-    return daily_by_mode(s).withColumn("tendencia", F.avg("cantidad").over(w))
+    return days.withColumn("tendencia", F.avg("cantidad").over(w))
 
 
-def mode_weather_mean(s: DataFrame) -> DataFrame:
+def rolling_trend(s: DataFrame, rows: int = TREND_ROWS, by: list[str] = ()) -> DataFrame:
+    """Passengers per day and mode (and group) with their trailing mean."""
+    return trend_of(daily_by_mode(s, by), by, rows)
+
+
+def mode_weather_mean(s: DataFrame, by: list[str] = ()) -> DataFrame:
     """Mean passengers per record by mode on rainy and dry days (missing rain is dry)."""
+    records = _rows_in(s)
+    mean = F.avg("cantidad") if records is None else F.sum("cantidad") / F.sum(records)
     return (
         _with_mode(s)
-        .groupBy("tipo_transporte", rain_label("precipitacion_total").alias("clima"))
-        .agg(F.avg("cantidad").alias("cantidad"))
+        .groupBy(*by, "tipo_transporte", rain_label("precipitacion_total").alias("clima"))
+        .agg(mean.alias("cantidad"))
     )
 
 
@@ -300,15 +314,19 @@ def weekday_pivot_by_province(s: DataFrame) -> DataFrame:
     return weekday_pivot(s, ["provincia"])
 
 
-def top_operators(s: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The ``k`` operators with the most passengers; ties by name; ``posicion`` 1 is the largest.
+def top_operators(s: DataFrame, k: int = TOP_K, by: list[str] = ()) -> DataFrame:
+    """The ``k`` operators with the most passengers (of each group); ties by name; ``posicion`` 1 is the largest.
 
-    ``limit`` after ``orderBy`` plans as a top-k without a full sort; the
-    numbering window then sees at most ``k`` rows.
+    Without groups, ``limit`` after ``orderBy`` plans as a top-k and the
+    numbering window sees at most ``k`` rows.  With groups, the rank filter
+    lets Spark cut each group to ``k`` rows per task before the shuffle.
     """
     order = [F.desc("cantidad"), F.asc("nombre_empresa")]
-    top = operator_totals(s).orderBy(*order).limit(k)
-    return top.withColumn("posicion", F.row_number().over(Window.orderBy(*order)))
+    top = operator_totals(s, by)
+    if not by:
+        top = top.orderBy(*order).limit(k)
+    ranked = top.withColumn("posicion", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return ranked.where(F.col("posicion") <= k) if by else ranked
 
 
 def operator_market_share(s: DataFrame) -> DataFrame:

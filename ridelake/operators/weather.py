@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import canonical_province, round_half_even
 from ridelake.functions import sql_text as _sql
-from ridelake.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from ridelake.schemas import WEATHER_COLUMNS
 from ridelake.operators.cleaning import CLEAN_TRIPS_SQL
+from ridelake.sources.tables import stored
 from ridelake.sources.weather_archive import HOURLY_READINGS_SQL, hourly_readings
 
 
@@ -75,16 +75,14 @@ def clean_weather(payloads: DataFrame, station_id: int | None = None) -> DataFra
     return daily_weather(one).drop("station_id")
 
 
-def join_trips_weather(
-    trips: DataFrame, daily: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def join_trips_weather(trips: DataFrame, daily: DataFrame) -> DataFrame:
     """Every trip row with the weather of its day; days without weather get nulls.
 
-    ``daily`` has at most one row per day.  It is broadcast when its measured
-    size allows, so trip rows never shuffle.
+    ``daily`` has at most one row per day.  Store it first: Spark then knows
+    its size and broadcasts it, so that trip rows don't shuffle.
     """
     weather = daily.select("dia_transporte", *WEATHER_COLUMNS)
-    joined = trips.join(broadcast_if_small(weather, max_broadcast_rows), "dia_transporte", "left")
+    joined = trips.join(weather, "dia_transporte", "left")
     return joined.select(*trips.columns, *WEATHER_COLUMNS)
 
 
@@ -97,20 +95,60 @@ def join_trips_weather_by_province(
     trips: DataFrame,
     stations: DataFrame,
     daily: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Every trip row with the weather of the station serving its repaired province."""
+    """Every trip row with the weather of the station serving its repaired province; store ``daily`` first."""
     repaired = trips.withColumn("provincia", canonical_province("provincia"))
-    served = repaired.join(
-        broadcast_if_small(province_stations(stations), max_broadcast_rows), "provincia", "left"
-    )
+    served = repaired.join(province_stations(stations), "provincia", "left")
     weather = daily.select("station_id", "dia_transporte", *WEATHER_COLUMNS)
-    out = served.join(
-        broadcast_if_small(weather, max_broadcast_rows), ["station_id", "dia_transporte"], "left"
-    )
+    out = served.join(weather, ["station_id", "dia_transporte"], "left")
     return out.select(*trips.columns, "station_id", *WEATHER_COLUMNS)
 
 
+def nearest_weather(daily: DataFrame, max_days: int) -> DataFrame:
+    """Per station and day, the nearest day with a row in ``daily``, at most ``max_days`` away; the earlier of two.
+
+    Every row offers itself to the days around it, and each day takes its best
+    offer, so the table grows by the width of the window only and later joins
+    are by equality.
+    """
+    offered = daily.withColumn("dia_clima", F.col("dia_transporte")).withColumn("_shift", F.explode(F.sequence(F.lit(-max_days), F.lit(max_days))))
+    offered = offered.withColumn("dia_transporte", F.date_add("dia_clima", F.col("_shift")))
+    best = F.min_by(F.struct("dia_clima", *WEATHER_COLUMNS), F.struct(F.abs("_shift"), "dia_clima"))
+    return offered.groupBy("station_id", "dia_transporte").agg(best.alias("_best")).select("station_id", "dia_transporte", "_best.*")
+
+
+def fill_weather_gaps(trips: DataFrame, stations: DataFrame, daily: DataFrame, max_days: int = 3) -> DataFrame:
+    """Every trip row with its province's weather, from the nearest day where the archive has a gap.
+
+    Adds station_id, dia_clima (the day that the weather is from), estimado
+    (whether that is another day) and the weather; all but estimado are null
+    for a province without a station or a gap wider than ``max_days``.
+    """
+    near = stored(nearest_weather(daily.select("station_id", "dia_transporte", *WEATHER_COLUMNS), max_days), "nearest-weather")
+    served = trips.join(province_stations(stations), "provincia", "left").join(near, ["station_id", "dia_transporte"], "left")
+    estimated = F.when(F.col("dia_clima").isNotNull(), F.col("dia_clima") != F.col("dia_transporte")).alias("estimado")
+    return served.select(*trips.columns, "station_id", "dia_clima", estimated, *WEATHER_COLUMNS)
+
+
+def missing_weather_days(stations: DataFrame, daily: DataFrame, first_day, last_day) -> DataFrame:
+    """The longest runs of days between ``first_day`` and ``last_day`` that a station's ``daily`` weather lacks.
+
+    One row per run, with what an archive request needs.  A station's window
+    holds one row per day, so the calendar bounds it.
+    """
+    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    present = daily.where(F.col("dia_transporte").between(first, last)).select("station_id", "dia_transporte")
+    edges = stations.select("station_id", F.explode(F.array(F.date_sub(first, 1), F.date_add(last, 1))).alias("dia_transporte"))
+    following = F.lead("dia_transporte").over(Window.partitionBy("station_id").orderBy("dia_transporte"))
+    runs = present.unionByName(edges).withColumn("_next", following).select(
+        "station_id",
+        F.date_add("dia_transporte", 1).alias("start_date"),
+        F.date_sub("_next", 1).alias("end_date"),
+        (F.datediff("_next", "dia_transporte") - 1).alias("dias"),
+    )
+    return stations.select("station_id", "latitude", "longitude", "timezone").join(runs.where("dias > 0"), "station_id")
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 _HOURS = "hours AS (" + HOURLY_READINGS_SQL + ")"

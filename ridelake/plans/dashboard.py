@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import reports as R
 from ridelake.operators.preparation import ALL, filter_date_range, filter_geography
-from ridelake.sources.tables import new_work_path
+from ridelake.sources.tables import stored
 
 # Prepared columns that the reports of a refresh read.
 _READ = (
@@ -23,16 +23,9 @@ _READ = (
 )
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the shared work folder, so that several reports read it without computing it again."""
-    path = new_work_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _places(prepared: DataFrame) -> DataFrame:
     """The few (day, province, jurisdiction) combinations, which bounds and filter lists come from."""
-    return _stored(prepared.select("dia_transporte", "provincia", "jurisdiccion").distinct(), "dashboard-places")
+    return stored(prepared.select("dia_transporte", "provincia", "jurisdiccion").distinct(), "dashboard-places")
 
 
 def _section(name: str, df: DataFrame, key: Column) -> DataFrame:
@@ -58,7 +51,7 @@ def slice_report(
     places = _places(prepared)
     dated = filter_date_range(places, start_date, end_date)
     s = filter_geography(filter_date_range(prepared, start_date, end_date), provincia, jurisdiccion)
-    s = _stored(s.select(*_READ), "dashboard-slice")
+    s = stored(s.select(*_READ), "dashboard-slice")
     sections = [
         _section("limites", R.date_bounds(places), F.lit("todo")),
         _section("provincias", R.province_values(dated), F.col("orden")),
@@ -106,7 +99,7 @@ def slice_figures(prepared: DataFrame, start_date, end_date, provincia: str) ->
     other figures come from the slice alone.
     """
     places = _places(prepared)
-    s = _stored(filter_geography(filter_date_range(prepared, start_date, end_date), provincia).select(*_READ), "dashboard-slice")
+    s = stored(filter_geography(filter_date_range(prepared, start_date, end_date), provincia).select(*_READ), "dashboard-slice")
     bounds = R.date_bounds(places).select(F.col("min_date").cast("string").alias("min_date"), F.col("max_date").cast("string").alias("max_date"))
     mode, name = F.col("tipo_transporte"), F.col("name")
     in_dates = filter_date_range(places, start_date, end_date)

@@ -26,7 +26,7 @@ from ridelake.operators.cleaning import dedupe_latest
 from ridelake.operators.preparation import filter_date_range as _filter_date_range
 from ridelake.operators.preparation import filter_geography as _filter_geography
 from ridelake.operators.preparation import prepare_fact as _prepare_fact
-from ridelake.operators.preparation import slice_prepared
+from ridelake.operators.preparation import ALL, prepared_sums, slice_prepared
 from ridelake.operators.weather import clean_weather as _clean_weather
 from ridelake.operators.weather import daily_weather as _daily_weather
 from ridelake.operators.weather import join_trips_weather as _join_trips_weather
@@ -39,7 +39,7 @@ from ridelake.sources import weather_fetch as WF
 from ridelake.streaming import jobs as S
 from ridelake.plans import dashboard as DB
 from ridelake.plans import etl as E
-from ridelake.sources.tables import new_work_path, read_table, table_path, write_fact
+from ridelake.sources.tables import new_work_path, read_table, stored, table_path, write_fact
 from ridelake.sources.tables import table_scan as _table_scan
 
 FACT = "ridership_fact"
@@ -78,6 +78,13 @@ def prepared(spark: SparkSession, data_dir: str, **cut) -> DataFrame:
     return slice_prepared(_prepare_fact(fact(spark, data_dir)), **cut)
 
 
+def sums(spark: SparkSession, data_dir: str, *columns: str, **cut) -> DataFrame:
+    """Passengers of the prepared fact table per combination of ``columns``, or of the slice that ``cut`` names."""
+    dated = ["dia_transporte"] if cut.get("start_date") is not None else []
+    placed = ["provincia", "jurisdiccion"] if cut.get("provincia") not in (None, ALL) else []
+    return slice_prepared(prepared_sums(fact(spark, data_dir), {*columns, *dated, *placed}), **cut)
+
+
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered ridership rows of ``data_dir``."""
     return read_table(spark, data_dir, RAW)
@@ -191,7 +198,7 @@ def clean_weather(spark, data_dir, station_id: int | None = None):
 
 def join_trips_weather(spark, data_dir, station_id: int | None = None):
     """Cleaned ridership rows with the daily weather of their day."""
-    return _join_trips_weather(trips(spark, data_dir), clean_weather(spark, data_dir, station_id))
+    return _join_trips_weather(trips(spark, data_dir), stored(clean_weather(spark, data_dir, station_id), "daily-weather"))
 
 
 def join_trips_weather_by_province(spark, data_dir):
@@ -199,7 +206,7 @@ def join_trips_weather_by_province(spark, data_dir):
     return _join_trips_weather_by_province(
         trips(spark, data_dir),
         read_table(spark, data_dir, STATIONS),
-        _daily_weather(payloads(spark, data_dir)),
+        stored(_daily_weather(payloads(spark, data_dir)), "daily-weather"),
     )
 
 
@@ -233,92 +240,92 @@ def filter_geography(spark, data_dir, provincia="Buenos Aires", jurisdiccion="Na
 
 def date_bounds(spark, data_dir, **cut):
     """First and last prepared day."""
-    return R.date_bounds(prepared(spark, data_dir, **cut))
+    return R.date_bounds(sums(spark, data_dir, "dia_transporte", **cut))
 
 
 def province_values(spark, data_dir, **cut):
     """Repaired provinces offered for slicing, numbered in sorted order."""
-    return R.province_values(prepared(spark, data_dir, **cut))
+    return R.province_values(sums(spark, data_dir, "provincia", **cut))
 
 
 def jurisdiction_values(spark, data_dir, **cut):
     """Repaired Buenos Aires jurisdictions offered for slicing, numbered in sorted order."""
-    return R.jurisdiction_values(prepared(spark, data_dir, **cut))
+    return R.jurisdiction_values(sums(spark, data_dir, "provincia", "jurisdiccion", **cut))
 
 
 def daily_totals(spark, data_dir, **cut):
     """Passengers, rain and maximum temperature per day."""
-    return R.daily_totals(prepared(spark, data_dir, **cut))
+    return R.daily_totals(sums(spark, data_dir, "dia_transporte", "temp_max", "precipitacion_total", **cut))
 
 
 def rain_impact(spark, data_dir, **cut):
     """Mean daily passengers on rainy and dry days, and the change in %."""
-    return R.rain_impact(prepared(spark, data_dir, **cut))
+    return R.rain_impact(sums(spark, data_dir, "dia_transporte", "temp_max", "precipitacion_total", **cut))
 
 
 def heat_threshold(spark, data_dir, **cut):
     """The hot-day threshold of the prepared table."""
-    return R.heat_threshold(prepared(spark, data_dir, **cut))
+    return R.heat_threshold(sums(spark, data_dir, "dia_transporte", "temp_max", "precipitacion_total", **cut))
 
 
 def heat_impact(spark, data_dir, **cut):
     """Mean daily passengers on hot and cool days, and the change in %."""
-    return R.heat_impact(prepared(spark, data_dir, **cut))
+    return R.heat_impact(sums(spark, data_dir, "dia_transporte", "temp_max", "precipitacion_total", **cut))
 
 
 def weekend_impact(spark, data_dir, **cut):
     """Mean daily passengers on weekends and weekdays, and the change in %."""
-    return R.weekend_impact(prepared(spark, data_dir, **cut))
+    return R.weekend_impact(sums(spark, data_dir, "dia_transporte", "temp_max", "precipitacion_total", **cut))
 
 
 def leading_operator(spark, data_dir, **cut):
     """The operator with the most passengers and its total."""
-    return R.leading_operator(prepared(spark, data_dir, **cut))
+    return R.leading_operator(sums(spark, data_dir, "nombre_empresa", **cut))
 
 
 def leader_market_share(spark, data_dir, **cut):
     """The leading operator's share of all passengers, in %."""
-    return R.leader_market_share(prepared(spark, data_dir, **cut))
+    return R.leader_market_share(sums(spark, data_dir, "nombre_empresa", **cut))
 
 
 def daily_by_mode(spark, data_dir, **cut):
     """Passengers per day and transport mode."""
-    return R.daily_by_mode(prepared(spark, data_dir, **cut))
+    return R.daily_by_mode(sums(spark, data_dir, "dia_transporte", "tipo_transporte", **cut))
 
 
 def mode_weather_mean(spark, data_dir, **cut):
     """Mean passengers per record by mode on rainy and dry days."""
-    return R.mode_weather_mean(prepared(spark, data_dir, **cut))
+    return R.mode_weather_mean(sums(spark, data_dir, "tipo_transporte", "precipitacion_total", **cut))
 
 
 def weekday_profile(spark, data_dir, **cut):
     """Mean daily passengers per weekday and mode."""
-    return R.weekday_profile(prepared(spark, data_dir, **cut))
+    return R.weekday_profile(sums(spark, data_dir, "dia_transporte", "tipo_transporte", **cut))
 
 
 def weekday_pivot(spark, data_dir, **cut):
     """Mode by weekday matrix of mean daily passengers."""
-    return R.weekday_pivot(prepared(spark, data_dir, **cut))
+    return R.weekday_pivot(sums(spark, data_dir, "dia_transporte", "tipo_transporte", **cut))
 
 
 def rolling_trend(spark, data_dir, **cut):
     """Per mode, the trailing mean of the last seven daily totals."""
-    return R.rolling_trend(prepared(spark, data_dir, **cut))
+    return R.rolling_trend(sums(spark, data_dir, "dia_transporte", "tipo_transporte", **cut))
 
 
 def top_operators(spark, data_dir, **cut):
     """The ten operators with the most passengers, ranked."""
-    return R.top_operators(prepared(spark, data_dir, **cut))
+    return R.top_operators(sums(spark, data_dir, "nombre_empresa", **cut))
 
 
 def kpi_summary(spark, data_dir, **cut):
     """The four headline indicators in one row."""
-    return R.kpi_summary(prepared(spark, data_dir, **cut))
+    return R.kpi_summary(sums(spark, data_dir, "dia_transporte", "temp_max", "precipitacion_total", **cut), sums(spark, data_dir, "nombre_empresa", **cut))
 
 
 def kpi_by_province(spark, data_dir, **cut):
     """The four headline indicators for every province."""
-    return R.kpi_by_province(prepared(spark, data_dir, **cut))
+    return R.kpi_by_province(sums(spark, data_dir, "provincia", "dia_transporte", "temp_max", "precipitacion_total", **cut), sums(spark, data_dir, "provincia", "nombre_empresa", **cut))
 
 
 def rain_impact_by_mode(spark, data_dir, **cut):
@@ -328,12 +335,12 @@ def rain_impact_by_mode(spark, data_dir, **cut):
 
 def operator_market_share(spark, data_dir, **cut):
     """Every operator's total, share and rank."""
-    return R.operator_market_share(prepared(spark, data_dir, **cut))
+    return R.operator_market_share(sums(spark, data_dir, "nombre_empresa", **cut))
 
 
 def top_lines_per_mode(spark, data_dir, **cut):
     """The ten busiest lines of each mode."""
-    return R.top_lines_per_mode(prepared(spark, data_dir, **cut))
+    return R.top_lines_per_mode(sums(spark, data_dir, "tipo_transporte", "linea", **cut))
 
 
 def province_mode_monthly(spark, data_dir, **cut):
@@ -343,7 +350,7 @@ def province_mode_monthly(spark, data_dir, **cut):
 
 def weekday_pivot_by_province(spark, data_dir, **cut):
     """The mode by weekday matrix for every province."""
-    return R.weekday_pivot_by_province(prepared(spark, data_dir, **cut))
+    return R.weekday_pivot_by_province(sums(spark, data_dir, "dia_transporte", "provincia", "tipo_transporte", **cut))
 
 
 def weather_correlation(spark, data_dir, **cut):
@@ -373,7 +380,7 @@ def demand_forecast(spark, data_dir, **cut):
 
 def operator_master(spark, data_dir, **cut):
     """The operators with all spellings of their names and their passengers."""
-    return CR.operator_master(prepared(spark, data_dir, **cut))
+    return CR.operator_master(sums(spark, data_dir, "nombre_empresa", **cut))
 
 
 def service_gaps(spark, data_dir, **cut):
@@ -469,7 +476,7 @@ def etl_load_fact(spark, data_dir, station_id: int | None = None):
 def new_fact_rows(spark, data_dir, station_id: int | None = None) -> DataFrame:
     """The delivered ridership batch as fact rows with its days' weather."""
     batch = _clean_trips(raw(spark, data_dir)).drop("source_file", "ingested_at")
-    return E.build_fact(batch, clean_weather(spark, data_dir, station_id))
+    return E.build_fact(batch, stored(clean_weather(spark, data_dir, station_id), "daily-weather"))
 
 
 def upsert_fact_by_day(spark, data_dir, station_id: int | None = None):
@@ -535,7 +542,7 @@ def stream_ingest_files(spark, data_dir):
 
 def stream_kpi_summary(spark, data_dir, station_id: int | None = None):
     """Stream the delivered rows through to the current headline indicators."""
-    weather = clean_weather(spark, data_dir, station_id)
+    weather = stored(clean_weather(spark, data_dir, station_id), "daily-weather")
     return _stream_job(spark, data_dir, "stream_kpi_summary", RAW, S.start_kpis, lambda s, t: S.kpis_view(s, t, weather))
 
 
@@ -634,7 +641,7 @@ def percent_change(spark, data_dir, **cut):
 
 def dimension_values(spark, data_dir, **cut):
     """Provinces and Buenos Aires jurisdictions offered for slicing, numbered in sorted order."""
-    return R.filter_values(prepared(spark, data_dir, **cut))
+    return R.filter_values(sums(spark, data_dir, "provincia", "jurisdiccion", **cut))
 
 
 def empty_guard(spark, data_dir):

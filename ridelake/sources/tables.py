@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.schemas import FACT_COLUMNS, FACT_SCHEMA
-from ridelake.sources.versions import read_current
+from ridelake.sources.versions import ROWS, new_change, publish, read_version
 
 _MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
@@ -36,9 +36,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def table_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Whole stored fact table, twelve columns, with the day typed as a date."""
-    df = read_current(spark, path)
+def table_scan(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """Whole stored fact table, or an earlier version of it: twelve columns, with the day typed as a date."""
+    df = read_version(spark, path, version)
     return df.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields]
     )
@@ -79,8 +79,23 @@ def write_table(
 
 
 def write_fact(df: DataFrame, path: str, mode: str = "replace", check_empty: bool = True) -> None:
-    """Write a frame with the fact table's twelve columns, in their stored order."""
-    write_table(df.select(*FACT_COLUMNS), path, mode, check_empty=check_empty)
+    """Replace, add to or create the fact table at ``path``, as one published change.
+
+    Works on any table that :func:`table_scan` reads; a replaced table stays
+    readable as an earlier version.  Empty frames and existing tables are
+    refused as in :func:`write_table`.
+    """
+    spark = df.sparkSession
+    exists = path_exists(spark, path)
+    if mode not in _MODES:
+        raise ValueError(f"unknown write mode {mode!r}; use one of {sorted(_MODES)}")
+    if check_empty and df.isEmpty():
+        raise EmptyFrameError(f"refusing to {mode} {path} with an empty frame")
+    if mode == "fail" and exists:
+        raise TableExistsError(f"table already exists: {path}")
+    change = new_change(spark, path, ROWS) if mode == "append" and exists else new_change(spark, path)
+    df.select(*FACT_COLUMNS).write.parquet(change)
+    publish(spark, change)
 
 
 def work_root(spark: SparkSession) -> str:
@@ -114,6 +129,17 @@ def remove_work_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a work folder and read from there.
+
+    Several readers then share one computation, and joins know the table's
+    size, which decides whether Spark broadcasts it.
+    """
+    path = new_work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # Reference SQL (DuckDB): the stored fact table as read back.
 TABLE_SCAN_SQL = """
 SELECT CAST(dia_transporte AS DATE) AS dia_transporte, provincia, municipio, jurisdiccion,
