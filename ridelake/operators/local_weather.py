@@ -50,3 +50,29 @@ SELECT provincia, station_id, dias, con AS dias_con_clima, wet AS d_lluvia, dry
        CASE WHEN hot IS NOT NULL AND cool > 0 THEN (hot - cool) / cool * 100 ELSE 0.0 END AS imp_calor
 FROM m
 """
+
+_NETWORK = f"""
+weather_payloads AS (SELECT * FROM network_payloads),
+daily AS ({DAILY_WEATHER_SQL})
+"""
+
+FILL_WEATHER_GAPS_SQL = f"""
+WITH {_NETWORK},
+st AS (SELECT provincia, min(station_id) AS station_id FROM network_stations GROUP BY provincia),
+t AS (SELECT row_number() OVER () AS r, p.*, st.station_id FROM ({PREPARED_FACT_SQL}) p LEFT JOIN st USING (provincia))
+SELECT t.dia_transporte, provincia, municipio, jurisdiccion, cantidad, tipo_transporte, linea, nombre_empresa, t.station_id,
+       d.dia_transporte AS dia_clima, d.dia_transporte <> t.dia_transporte AS estimado,
+       d.temp_promedio, d.temp_max, d.temp_min, d.precipitacion_total
+FROM t LEFT JOIN daily d ON d.station_id = t.station_id AND abs(d.dia_transporte - t.dia_transporte) <= 3
+QUALIFY row_number() OVER (PARTITION BY r ORDER BY abs(d.dia_transporte - t.dia_transporte), d.dia_transporte) = 1
+"""
+
+MISSING_WEATHER_DAYS_SQL = f"""
+WITH {_NETWORK},
+wanted AS (SELECT station_id, latitude, longitude, timezone, CAST(d AS DATE) AS d
+           FROM network_stations, range(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 DAY) g(d)),
+missing AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY station_id ORDER BY d) AS INTEGER) AS run
+            FROM wanted ANTI JOIN daily ON daily.station_id = wanted.station_id AND daily.dia_transporte = d)
+SELECT station_id, latitude, longitude, timezone, min(d) AS start_date, max(d) AS end_date, CAST(count(*) AS INTEGER) AS dias
+FROM missing GROUP BY station_id, latitude, longitude, timezone, run
+"""

@@ -39,14 +39,17 @@ REPAIRS = {
 }
 
 
+def repair_labels(rows: DataFrame) -> DataFrame:
+    """``rows`` without boats, their label columns repaired."""
+    return exclude_boats(rows).withColumns({name: fn(F.col(name)) for name, fn in REPAIRS.items()})
+
+
 def prepare_fact(fact: DataFrame) -> DataFrame:
     """Prepared fact rows: calendar attributes added, boats dropped, names repaired.
 
     A narrow projection: repairs of columns that a query never reads are dropped by the optimizer.
     """
-    df = exclude_boats(fact)
-    df = df.withColumns({name: fn(F.col(name)) for name, fn in REPAIRS.items()})
-    df = df.withColumns(calendar_columns("dia_transporte"))
+    df = repair_labels(fact).withColumns(calendar_columns("dia_transporte"))
     return df.select(*PREPARED_COLUMNS)
 
 

@@ -10,7 +10,7 @@ group's days, so days are aggregated once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridelake.functions import WEEKDAY_LABELS_ES, percent_change, rain_label, stable_mean
@@ -249,18 +249,18 @@ def daily_by_mode(s: DataFrame, by: list[str] = ()) -> DataFrame:
     )
 
 
+def trailing_days(by: list[str] = (), rows: int = TREND_ROWS) -> WindowSpec:
+    """A mode's last ``rows`` days present, up to and including the row's own."""
+    return Window.partitionBy(*by, "tipo_transporte").orderBy("dia_transporte").rowsBetween(-(rows - 1), Window.currentRow)
+
+
 def trend_of(days: DataFrame, by: list[str] = (), rows: int = TREND_ROWS) -> DataFrame:
     """``days``, one row per day and mode (and group), with the trailing mean of the last ``rows`` totals present.
 
     The frame counts rows, not calendar days, so it reaches across missing
     days.  Each mode's window holds one row per day of that mode.
     """
-    w = (
-        Window.partitionBy(*by, "tipo_transporte")
-        .orderBy("dia_transporte")
-        .rowsBetween(-(rows - 1), Window.currentRow)
-    )
-    return days.withColumn("tendencia", F.avg("cantidad").over(w))
+    return days.withColumn("tendencia", F.avg("cantidad").over(trailing_days(by, rows)))
 
 
 def rolling_trend(s: DataFrame, rows: int = TREND_ROWS, by: list[str] = ()) -> DataFrame:

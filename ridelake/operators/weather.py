@@ -146,7 +146,8 @@ def missing_weather_days(stations: DataFrame, daily: DataFrame, first_day, last_
         F.date_sub("_next", 1).alias("end_date"),
         (F.datediff("_next", "dia_transporte") - 1).alias("dias"),
     )
-    return stations.select("station_id", "latitude", "longitude", "timezone").join(runs.where("dias > 0"), "station_id")
+    found = runs.where(F.col("dias") > 0)
+    return stations.select("station_id", "latitude", "longitude", "timezone").join(found, "station_id")
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators import reports as R
-from ridelake.operators.preparation import ALL, filter_date_range, filter_geography
+from ridelake.functions import calendar_columns
+from ridelake.operators.preparation import ALL, filter_date_range, filter_geography, summed_rows
+from ridelake.plans.daily_summary import SUMMARY_KEYS
 from ridelake.sources.tables import stored
 
 # Prepared columns that the reports of a refresh read.
@@ -67,8 +69,9 @@ def slice_report(
     return reduce(DataFrame.unionByName, sections)
 
 
-def _figures(section: str, df: DataFrame, key: Column, series: Column | None = None, value: Column | None = None, text: Column | None = None) -> DataFrame:
+def _figures(section: str, df: DataFrame, key: Column, series: Column | None = None, value: Column | None = None, text: Column | None = None, keep: list[str] = ()) -> DataFrame:
     return df.select(
+        *keep,
         F.lit(section).alias("seccion"),
         key.cast("string").alias("clave"),
         (F.lit("") if series is None else series).alias("serie"),
@@ -92,6 +95,43 @@ def _unfolded(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*keep, F.inline(F.array(*cells)))
 
 
+def with_choices(rows: DataFrame) -> DataFrame:
+    """``rows`` once for each choice of the dashboard that holds them, as ``sel_provincia`` and ``sel_jurisdiccion``.
+
+    A row belongs to the choice of everything, to its province and, in Buenos
+    Aires, to its jurisdiction; names equal to the word for everything are no choice.
+    """
+    province, jurisdiction = F.col("provincia"), F.col("jurisdiccion")
+    choice = lambda p, j: F.struct(p.alias("sel_provincia"), j.alias("sel_jurisdiccion"))
+    named = lambda c: c.isNotNull() & (c != ALL)
+    choices = F.array(
+        choice(F.lit(ALL), F.lit(ALL)),
+        F.when(named(province), choice(province, F.lit(ALL))),
+        F.when((province == "Buenos Aires") & named(jurisdiction), choice(province, jurisdiction)),
+    )
+    return rows.withColumn("_choice", F.explode(F.array_compact(choices))).select(*rows.columns, "_choice.*")
+
+
+def figures_of_every_choice(prepared: DataFrame) -> DataFrame:
+    """The figures of :func:`slice_figures` for every province and jurisdiction that the dashboard offers.
+
+    The rows are summed per day, place, mode and operator once, and these sums
+    serve every choice, so a choice costs no scan of its own.
+    """
+    by = ["sel_provincia", "sel_jurisdiccion"]
+    sums = stored(summed_rows(prepared, SUMMARY_KEYS), "dashboard-sums").withColumns(calendar_columns("dia_transporte"))
+    s = with_choices(sums)
+    mode, name = F.col("tipo_transporte"), F.col("name")
+    sections = [
+        _figures("kpi", _unfolded(R.kpis(s, by), (*by,)), name, value=F.col("number"), text=F.col("word"), keep=by),
+        _figures("tendencia", R.rolling_trend(s, by=by), F.col("dia_transporte"), mode, F.col("tendencia"), keep=by),
+        _figures("clima", R.mode_weather_mean(s, by), F.col("clima"), mode, F.col("cantidad"), keep=by),
+        _figures("semana", _unfolded(R.weekday_pivot(s, by), (*by, "tipo_transporte")), name, mode, F.col("number"), keep=by),
+        _figures("operador", R.top_operators(s, by=by), F.col("nombre_empresa"), value=F.col("cantidad"), keep=by),
+    ]
+    return reduce(DataFrame.unionByName, sections).withColumnsRenamed({"sel_provincia": "provincia", "sel_jurisdiccion": "jurisdiccion"})
+
+
 def slice_figures(prepared: DataFrame, start_date, end_date, provincia: str) -> DataFrame:
     """The refresh for a day range and a province, one figure per row: seccion, clave, serie, valor, texto.
 

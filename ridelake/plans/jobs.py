@@ -26,7 +26,7 @@ from ridelake.operators.cleaning import dedupe_latest
 from ridelake.operators.preparation import filter_date_range as _filter_date_range
 from ridelake.operators.preparation import filter_geography as _filter_geography
 from ridelake.operators.preparation import prepare_fact as _prepare_fact
-from ridelake.operators.preparation import ALL, prepared_sums, slice_prepared
+from ridelake.operators.preparation import ALL, prepared_sums, repair_labels, slice_prepared, summed_rows
 from ridelake.operators.weather import clean_weather as _clean_weather
 from ridelake.operators.weather import daily_weather as _daily_weather
 from ridelake.operators.weather import join_trips_weather as _join_trips_weather
@@ -37,10 +37,15 @@ from ridelake.sources import delivered_files as D
 from ridelake.sources import weather_archive as W
 from ridelake.sources import weather_fetch as WF
 from ridelake.streaming import jobs as S
+from ridelake.plans import daily_summary as DS
 from ridelake.plans import dashboard as DB
+from ridelake.plans import deliveries as DE
 from ridelake.plans import etl as E
+from ridelake.plans import published as PU
+from ridelake.schemas import FACT_SCHEMA, TRIP_COLUMNS
 from ridelake.sources.tables import new_work_path, read_table, stored, table_path, write_fact
 from ridelake.sources.tables import table_scan as _table_scan
+from ridelake.sources.versions import merge_changes
 
 FACT = "ridership_fact"
 RAW = "ridership_raw"
@@ -394,6 +399,28 @@ def local_weather_impact(spark, data_dir, **cut):
     return LW.local_weather_impact(prepared(spark, data_dir, **cut), read_table(spark, data_dir, "network_stations"), daily)
 
 
+def fill_weather_gaps(spark, data_dir, max_days: int = 3, **cut):
+    """Every prepared row with its province's weather, from the nearest day where the archive has a gap."""
+    daily = _daily_weather(read_table(spark, data_dir, "network_payloads"))
+    return WO.fill_weather_gaps(prepared(spark, data_dir, **cut).select(*TRIP_COLUMNS), read_table(spark, data_dir, "network_stations"), daily, max_days)
+
+
+def plan_weather_requests(spark, data_dir, first_day="2025-01-01", last_day="2025-12-31"):
+    """The archive requests still needed to complete every station's weather."""
+    daily = _daily_weather(read_table(spark, data_dir, "network_payloads"))
+    return WO.missing_weather_days(read_table(spark, data_dir, "network_stations"), daily, first_day, last_day)
+
+
+def misspelt_operators(spark, data_dir, **cut):
+    """Operators whose names are probably misspellings of a busier operator's."""
+    return CR.misspelt_operators(sums(spark, data_dir, "nombre_empresa", **cut))
+
+
+def suspicious_counts(spark, data_dir):
+    """Delivered daily counts far from what their line usually carries on that weekday, with their files."""
+    return CR.suspicious_counts(repair_labels(_clean_trips(dedupe_latest(raw(spark, data_dir)))))
+
+
 def reconcile_fact_days(spark, data_dir):
     """Per day, rows and passengers by which the stored fact table differs from the latest deliveries."""
     return Q.reconcile_days(fact(spark, data_dir), _clean_trips(dedupe_latest(raw(spark, data_dir))))
@@ -557,6 +584,53 @@ def stream_load_fact(spark, data_dir, station_id: int | None = None):
     return S.fact_view(spark, f"{root}/trips", f"{root}/weather", station)
 
 
+def stream_rolling_trend(spark, data_dir):
+    """Stream the delivered rows through to every mode's current seven-day trend."""
+    return _stream_job(spark, data_dir, "stream_rolling_trend", RAW, S.start_rolling_trend, S.rolling_trend_view)
+
+
+# --- tables that follow the deliveries ------------------------------------------
+
+
+def fact_version_history(spark, data_dir):
+    """Merge each month's deliveries into a stored table, and tell what every version knew of each month of travel."""
+    target = new_work_path(spark, "fact_version_history")
+    received, delivered = {}, raw(spark, data_dir)
+    for month in DE.delivery_months(delivered):
+        received[DE.merge_delivery(spark, DE.delivered_in(delivered, month), target)] = month
+    if not received:
+        return spark.createDataFrame([], "entrega date, mes date, filas bigint, cantidad bigint")
+    merge_changes(spark, target)
+    named = spark.createDataFrame(list(received.items()), "version int, entrega date")
+    return DE.monthly_totals_by_version(spark, target).join(named, "version").select("entrega", "mes", "filas", "cantidad")
+
+
+def refresh_daily_summary(spark, data_dir):
+    """Merge each month's deliveries into a stored table and keep its daily summary in step; the final summary."""
+    target = new_work_path(spark, "refresh_daily_summary")
+    delivered = raw(spark, data_dir)
+    keys = ["dia_transporte", *DS.PLACE_AND_OPERATOR]
+    months = DE.delivery_months(delivered)
+    if not months:
+        return summed_rows(_prepare_fact(spark.createDataFrame([], FACT_SCHEMA)), keys)
+    for month in months:
+        DE.merge_delivery(spark, DE.delivered_in(delivered, month), target)
+        DS.refresh_daily_summary(spark, target)
+    return summed_rows(DS.daily_summary(spark, target), keys)
+
+
+def publish_prepared_table(spark, data_dir):
+    """Store the prepared table by month and province, and list what was published."""
+    target = new_work_path(spark, "publish_prepared_table")
+    PU.publish_prepared(prepared(spark, data_dir), target)
+    return PU.published_parts(spark, target)
+
+
+def precompute_dashboard(spark, data_dir):
+    """The dashboard's figures for every province and jurisdiction that it offers."""
+    return DB.figures_of_every_choice(prepared(spark, data_dir))
+
+
 # --- added jobs ---------------------------------------------------------------
 
 

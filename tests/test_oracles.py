@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from ridelake.operators import analytics, carriers, cleaning, local_weather, lookups, preparation, quality, reports, weather
-from ridelake.plans import etl, jobs
+from ridelake.plans import deliveries, etl, jobs, published
 from ridelake.sources import tables, weather_archive
 from ridelake.streaming import jobs as streaming
 from tests.compare import sorted_tuples
@@ -79,6 +79,14 @@ ORACLES = {
     "backfill_fact_weather": etl.BACKFILL_WEATHER_SQL,
     "stream_kpi_summary": streaming.STREAM_KPIS_SQL,
     "stream_load_fact": streaming.STREAM_FACT_SQL,
+    "stream_rolling_trend": streaming.STREAM_TREND_SQL,
+    "fact_version_history": deliveries.MONTHLY_TOTALS_BY_DELIVERY_SQL,
+    "refresh_daily_summary": deliveries.DAILY_SUMMARY_SQL,
+    "publish_prepared_table": published.PUBLISHED_PARTS_SQL,
+    "fill_weather_gaps": local_weather.FILL_WEATHER_GAPS_SQL,
+    "plan_weather_requests": local_weather.MISSING_WEATHER_DAYS_SQL,
+    "misspelt_operators": carriers.MISSPELT_OPERATORS_SQL,
+    "suspicious_counts": carriers.SUSPICIOUS_COUNTS_SQL,
 }
 
 TABLES = ("ridership_raw", "ridership_files", "ingest_log", "stations", "weather_payloads", "ridership_fact", "network_stations", "network_payloads")
