@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.preparation import ALL, PREPARED_FACT_SQL, slice_prepared
@@ -27,12 +27,11 @@ def publish_prepared(prepared: DataFrame, target: str) -> int:
     nothing is published and :class:`EmptyFrameError` is raised.  A busy
     province's month is split over several tasks and files.
     """
-    spark, written = prepared.sparkSession, Observation("written")
+    spark = prepared.sparkSession
     placed = prepared.select(*PREPARED_COLUMNS, F.trunc("dia_transporte", "month").alias("_mes"), _place(F.col("provincia")).alias("_lugar"))
     version = new_change(spark, target)
-    counted = placed.observe(written, F.count(F.lit(1)).alias("rows"))
-    counted.hint("rebalance", "_mes", "_lugar").write.partitionBy("_mes", "_lugar").parquet(version)
-    rows = int(written.get.get("rows", 0))
+    placed.hint("rebalance", "_mes", "_lugar").write.partitionBy("_mes", "_lugar").parquet(version)
+    rows = spark.read.schema(_SCHEMA).parquet(version).count()  # from the files' footers
     if not rows:
         raise EmptyFrameError(f"no prepared rows; {target} is left unchanged")
     publish(spark, version)
