@@ -10,8 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import chat_template, exact_duplicates, lexicon, line_templates, near_duplicates, packing, private_data, quality, secret_links, vector_search
-from ridelake.sources.tables import read_table
+from ridelake.llm import chat_template, clustering, exact_duplicates, lexicon, line_templates, near_duplicates, packing, private_data, quality, resampling, secret_links, simhash, vector_search
+from ridelake.sources.tables import new_work_path, read_table
 
 
 def vocabulary(name: str) -> str:
@@ -88,3 +88,38 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts that every document belongs to."""
     return exact_duplicates.exact_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def compared_fingerprints(texts: DataFrame) -> DataFrame:
+    """Fingerprints of ``text`` and ``edited``, and how alike the text's is to the edited one's and to that of ``next_id``."""
+    path = new_work_path(texts.sparkSession, "fingerprints")
+    prints = texts.select(
+        "doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        simhash.fingerprint(F.col("text")).alias("own"), simhash.fingerprint(F.col("edited")).alias("other"),
+    )
+    prints.write.parquet(path)
+    stored = texts.sparkSession.read.parquet(path)
+    following = stored.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"))
+    own, other = F.col("own"), F.col("other")
+    return stored.join(following, "next_id").select(
+        "doc_id", "n_chars", "edited_sha256", simhash.as_text(own).alias("fingerprint"), simhash.as_text(other).alias("edited_fingerprint"),
+        simhash.likeness(own, other).alias("near_edited"), simhash.likeness(own, F.col("following")).alias("near_next"),
+    )
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every usable embedding, its squared distance, the sums of those, and a digest of its centroid."""
+    vectors = read_table(spark, data_dir, "embeddings").where("size(embedding) = 64").select("vec_id", vector_search.quantized(F.col("embedding")).alias("weights")).where("weights is not null")
+    start = clustering.first_vectors(vectors, 8, seed=3)
+    if not start:
+        return vectors.selectExpr("vec_id", "0 cluster", "0L distance", "0L cluster_inertia", "0L inertia", "'' centroid_sha256")
+    assigned, centroids = clustering.k_means(vectors, start, rounds=10)
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    per_cluster = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = assigned.agg(F.sum("distance")).scalar()
+    return assigned.join(per_cluster, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", total.alias("inertia"), F.element_at(F.array(*map(F.lit, digests)), F.col("cluster") + 1).alias("centroid_sha256"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's resemblance to the benchmark texts, and its place among the quarter drawn by it."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
