@@ -93,12 +93,14 @@ def drop_recurring_lines(documents: DataFrame, least_documents: float = 3, repor
     each = lines.select("doc_id", "_text", F.posexplode("templates").alias("line", "template")).where("template <> 0")
     dropped = each.join(recurring_templates(lines, least_documents), "template", "left_semi").groupBy(F.col("doc_id").alias("_doc"), F.col("_text").alias("_of")).agg(F.collect_set("line").alias("_dropped"))
     own = F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
-    joined = documents.withColumn("_own", own).join(dropped, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_own") == F.col("_of")), "left")
+    # Packed away, the documents' own columns can't clash with the keys.
+    packed = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
+    joined = documents.select("doc_id", "text", own.alias("_own"), packed).join(dropped, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_own") == F.col("_of")), "left")
     kept = F.array_join(F.filter(F.transform(F.split(text, "\n", -1), lambda line, i: F.when(~F.array_contains("_dropped", i), line)), lambda line: line.isNotNull()), "\n")
     text_left = F.when(F.col("_dropped").isNull(), text).otherwise(kept)
     if report:
         return joined.select("doc_id", text_left.alias("text"), F.size(F.split(F.coalesce(text, F.lit("")), "\n", -1)).cast("long").alias("n_lines"), F.array_sort(F.coalesce("_dropped", F.array().cast("array<int>"))).alias("dropped"))
-    changed = joined.withColumn("text", text_left)
-    if "n_chars" in documents.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("_dropped").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(documents.schema["n_chars"].dataType))
-    return changed.select(*documents.columns)
+    length = F.when(F.col("_dropped").isNull(), F.col("document.n_chars")).otherwise(F.length(text_left)) if "n_chars" in documents.columns else None
+    changed = {"text": text_left, "n_chars": length}
+    own_column = lambda c: F.col(f"document.`{c}`") if changed.get(c) is None else changed[c].cast(documents.schema[c].dataType)
+    return joined.select(*[own_column(c).alias(c) for c in documents.columns])

@@ -22,7 +22,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.spans import listed, matches, of_kind, whole_text
+from ridelake.llm.spans import highest_before, listed, matches, of_kind, whole_text
 
 # The strict patterns.  Possessive quantifiers keep them linear on very long runs; \G lets a
 # match start inside a run of word characters where the previous match ended.
@@ -233,12 +233,11 @@ def redact(documents: DataFrame, model: RedactionModel) -> DataFrame:
     packed = documents.select("text", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row"))
     found = find_private_data(packed, model, ("text", "_row"))
 
-    def piece(spans: Column, s: Column, i: Column) -> Column:
-        # Spans that overlap lie side by side; the strict kinds and the generators are fewer than eight.
-        before = F.coalesce(F.array_max(F.slice(spans["end"], F.greatest(i - 7, F.lit(1)), F.least(i, F.lit(8)))), F.lit(0))
+    def piece(s: Column, before: Column) -> Column:
+        # ``before`` is how far the spans up to here reach; a span that begins within them adds nothing.
         return F.when(s["start"] >= before, F.concat(F.substring(F.col("text"), before + 1, s["start"] - before), F.lit("<"), s["kind"], F.lit(">"))).otherwise(F.lit(""))
 
     every = F.array(F.array_sort(F.concat("base", "added")))
-    clean = F.element_at(F.transform(every, lambda spans: F.concat(F.array_join(F.transform(spans, lambda s, i: piece(spans, s, i)), ""), F.substring(F.col("text"), F.array_max(spans["end"]) + 1, F.length("text")))), 1)
+    clean = F.element_at(F.transform(every, lambda spans: F.concat(F.array_join(F.zip_with(spans, highest_before(spans["end"]), piece), ""), F.substring(F.col("text"), F.array_max(spans["end"]) + 1, F.length("text")))), 1)
     text = F.when(F.size("base") + F.size("added") > 0, clean).otherwise(F.col("_row.text"))
     return found.select(*[(text if c == "text" else F.col(f"_row.`{c}`")).alias(c) for c in documents.columns])

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.spans import whole_text
+from ridelake.sources.tables import new_work_path
 
 HASH_SIZE = 1 << 14
 #: Documents stay unless they are clearly bad; short ones give little evidence.
@@ -116,7 +117,11 @@ def fit(documents: DataFrame, sample_documents: int = 20_000) -> QualityModel:
     labelled = sample.select("_shape", "_repeated", F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("chance").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("chance")).alias("weight")))).alias("l")).select("_shape", "_repeated", "l.*").where("weight > 0.01")
     scorer = None
     if chance.min() < 0.5 < chance.max():
-        scorer = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30).fit(_features(labelled).select("features", "label", "weight"))
+        fitted = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30).fit(_features(labelled).select("features", "label", "weight"))
+        # A fitted model holds on to its training session, which tasks can't receive; a stored one doesn't.
+        path = new_work_path(documents.sparkSession, "quality-scorer")
+        fitted.save(path)
+        scorer = LogisticRegressionModel.load(path)
     return QualityModel(scorer, dict(zip(LABELLERS, accuracy.tolist())))
 
 
@@ -137,4 +142,5 @@ def score(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 def drop_low_quality(documents: DataFrame, least: float = LEAST_SCORE, sample_documents: int = 20_000) -> DataFrame:
     """The documents that score at least ``least``; columns stay as they are."""
-    return score(documents, fit(documents, sample_documents)).where(F.col("quality_score") >= least).drop("quality_score")
+    packed = documents.select("text", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    return score(packed, fit(documents, sample_documents)).where(F.col("quality_score") >= least).select("document.*")

@@ -53,6 +53,19 @@ def _placed(parts: Column) -> Column:
     return F.aggregate(F.flatten(blocks), F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("out")), block, lambda acc: F.flatten(acc["out"]))
 
 
+def highest_before(values: Column) -> Column:
+    """For each whole number of an array, the highest of those before it; 0 for the first."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_BLOCK))
+    highest = lambda some: F.coalesce(F.array_max(some), F.lit(0))
+
+    def block(start: Column) -> Column:
+        # The block and what comes before it go through a one-element transform, so that they are looked at once.
+        parts = F.array(F.struct(highest(F.slice(values, F.lit(1), start - 1)).alias("earlier"), F.slice(values, start, F.lit(_BLOCK)).alias("own")))
+        return F.flatten(F.transform(parts, lambda p: F.transform(p["own"], lambda _, i: F.greatest(p["earlier"], highest(F.slice(p["own"], F.lit(1), i))))))
+
+    return F.flatten(F.transform(starts, block))
+
+
 def of_kind(spans: Column, kind: str, order: int) -> Column:
     """Spans as (start, order, kind, end), which sort by place and then by kind."""
     return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"), s["end"].alias("end")))
