@@ -127,7 +127,8 @@ def _round(blocks: Iterator[pd.DataFrame], centroids: np.ndarray, drift: np.ndar
                 heaps.push(places, nearest, gaps, drift)
             yield pd.DataFrame([[row.block, clusters.tobytes(), heaps.tobytes(), None, None, None]], columns=["block", "clusters", "heaps", "cluster", "n", "sums"])
     changed = np.flatnonzero((n != 0) | sums.any(axis=1))
-    yield pd.DataFrame({"block": None, "clusters": None, "heaps": None, "cluster": changed, "n": n[changed], "sums": list(sums[changed])})
+    if len(changed):
+        yield pd.DataFrame({"block": None, "clusters": None, "heaps": None, "cluster": changed, "n": n[changed], "sums": list(sums[changed])})
 
 
 def k_means(vectors: DataFrame, start: list[list[int]], rounds: int = 10) -> tuple[DataFrame, np.ndarray]:
