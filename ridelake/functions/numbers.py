@@ -28,6 +28,7 @@ def coerce_count(c: Column | str) -> Column:
     as_decimal = F.trim(v).try_cast("decimal(38,10)").try_cast("decimal(28,10)")
     return (
         F.when(v.isNull(), F.lit(0).cast("bigint"))
+        .when(v.rlike(r"^[0-9]{1,18}\z"), v.try_cast("bigint"))  # most counts are plain digits
         .when(plain & as_long.isNotNull(), as_long)
         .when(scientific & as_decimal.isNotNull(), F.when(as_decimal < 0, F.ceil(as_decimal)).otherwise(F.floor(as_decimal)).cast("bigint"))
         .otherwise(F.raise_error(F.concat(F.lit("not a passenger count: "), v)).cast("bigint"))

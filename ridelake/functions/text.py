@@ -38,8 +38,7 @@ NULL_TOKENS = (
 
 # Unicode white space plus the information separators U+001C..U+001F, which
 # Python also strips.
-_BLANK = r"[\s\x1c-\x1f]"
-_STRIP_PATTERN = rf"(?U)^{_BLANK}+|{_BLANK}+\z"
+_BLANKS = "\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 # Letters that have case.  A title-cased word is a run of these.
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
@@ -59,7 +58,7 @@ def null_if_token(c: Column | str, tokens=NULL_TOKENS) -> Column:
 
 def strip_blanks(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space, tabs and no-break spaces included."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.btrim(_col(c), F.lit(_BLANKS))
 
 
 # Private-use character plus a blank, put before every word start so that
