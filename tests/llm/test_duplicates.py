@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridelake.llm import exact_duplicates, line_templates, near_duplicates
 from ridelake.llm.components import components
@@ -149,3 +150,44 @@ def test_lines_of_variable_fields_go_only_if_they_recur_themselves(spark):
 def test_short_lines_and_scripts_without_spaces(spark):
     own = [" ".join(words(6000 + i, 50)) + "\n}" for i in range(20)]
     assert texts_left(spark, [f"Read more\n首页\n未经许可不得转载本网站的任何内容\n版权所有{2000 + i}年本网站保留所有权利\nสงวนลิขสิทธิ์ตามกฎหมาย\n{t}" for i, t in enumerate(own)]) == own
+
+
+def test_fields_of_plain_words_share_a_template(spark):
+    """Made-up bylines go, and other lines of the same length and beginning stay."""
+    names = [w.title() for w in words(7000, 60)]
+    own = [" ".join(words(7001 + i, 50)) for i in range(20)]
+    unlike = [f"Posted by {' '.join(words(7100 + i, 4))}" for i in range(4)]
+    prose = [f"Then she {' '.join(words(7200 + i, 6))}" for i in range(20)]
+    texts = [f"Posted by {names[i]} {names[20 + i]} in {names[40 + i]}\n{prose[i]}\n{t}" for i, t in enumerate(own)]
+    kept = [f"{line}\n{' '.join(words(7300 + i, 50))}" for i, line in enumerate(unlike)]
+    assert texts_left(spark, texts + kept) == [f"{prose[i]}\n{t}" for i, t in enumerate(own)] + kept
+
+
+def general_by_comparison(lines):
+    """Groups of different lines that the template tree joins, found with plain dictionaries."""
+    leaves = {}
+    for line in set(lines):
+        tokens = line.split(" ")
+        if len(tokens) >= 4:
+            leaves.setdefault((len(tokens), *tokens[:2]), []).append(tokens)
+    groups = set()
+    for (n, *_), held in leaves.items():
+        columns = [max(set(c), key=c.count) if max(map(c.count, c)) * 2 > len(held) else None for c in zip(*held)]
+        fixed = [(i, w) for i, w in enumerate(columns) if w]
+        fit = [" ".join(t) for t in held if all(t[i] == w for i, w in fixed)]
+        if len(fixed) >= 3 and 2 * len(fixed) >= n and len(fit) >= 5:
+            groups.add(frozenset(fit))
+    return groups
+
+
+def test_template_tree_matches_plain_grouping(spark):
+    rng = random.Random(8)
+    lines = [" ".join(rng.choice(choice) for choice in (["ab", "cd"], ["ef"], ["gh", "ij", "kl"], ["mn"] * 9 + ["op"], ["qr"] * 3 + ["st"], words(9, 9))[: rng.randint(3, 6)]) for _ in range(400)]
+    docs = spark.createDataFrame([(i, "\n".join(lines[i : i + 4])) for i in range(0, 400, 4)] + [(1000, None), (1001, "")], "doc_id long, text string")
+    known = docs.select(line_templates.templates(F.col("text")).alias("templates"))
+    number = {line: t for line, t in spark.createDataFrame([(x,) for x in set(lines)], "text string").select("text", line_templates.templates(F.col("text"))[0].template).collect()}
+    groups = {}
+    for template, general in line_templates.varied_templates(docs, known).collect():
+        groups.setdefault(general, set()).add(template)
+    expected = general_by_comparison(lines)
+    assert expected and {frozenset(g) for g in groups.values()} == {frozenset(number[line] for line in g) for g in expected}
