@@ -64,6 +64,37 @@ def test_edited_copies_of_one_text_find_each_other(spark):
     assert [r.doc_id for r in got if r.kept and r.doc_id < 900] == [0]
 
 
+def classes_of(spark, texts):
+    rows = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return {r.doc_id: r.class_id for r in rows}
+
+
+def test_successive_versions_are_one_class(spark):
+    text, versions = words(20, 200), []
+    for i in range(200):
+        text[(i * 37) % 200] = f"version{i}"
+        versions.append(" ".join(text))
+    assert set(classes_of(spark, versions).values()) == {0}
+
+
+def test_forms_find_their_edited_copies(spark):
+    """A form whose sketches all fall on the common text can't be told from others: fewer than 1 in 100."""
+    form = words(21, 300)
+    filled = [[*form[:150], *words(800 + i, 60), *form[150:]] for i in range(150)]
+    edited = [[*f[:20], "edited", *f[21:]] for f in filled]
+    got = classes_of(spark, [" ".join(f) for f in filled + edited])
+    assert sum(got[150 + i] == got[i] for i in range(150)) >= 147
+    assert len(set(got.values())) >= 150  # unlike forms stay apart
+
+
+def test_scripts_without_spaces_count_letters(spark):
+    """Random letters, made up for the test."""
+    draw = random.Random(22)
+    text = "".join(chr(draw.randint(0x4E00, 0x9000)) for _ in range(2000))
+    other = "".join(chr(draw.randint(0x4E00, 0x9000)) for _ in range(2000))
+    assert classes_of(spark, [text, text[:900] + "x" + text[901:], other]) == {0: 0, 1: 0, 2: 2}
+
+
 def test_unlike_texts_with_a_common_passage_stay_apart(spark):
     passage = " ".join(words(3, 120))
     rows = [(i, " ".join(words(100 + i, 90)) + " " + passage) for i in range(200)]
