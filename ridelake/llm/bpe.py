@@ -171,16 +171,21 @@ class BytePairEncoder:
         return [self._whole(t) if pieces is None else b"".join(map(get, pieces)) for t, pieces in zip(texts, split)]
 
     def _pieces(self, text: str) -> list[str] | None:
-        """Pieces that encode on their own: cut at single spaces.  None if the text has to be encoded whole."""
+        """Pieces that encode on their own: cut where white space that starts with a space begins.  None if the text has to be encoded whole."""
         if self.spaceless:
             if self.lower and (text.isascii() or max(text) < _OTHER_SCRIPT):
                 small = text.lower()  # fewer distinct pieces
                 # In capitals a special token's name is plain text, which only the library tells apart.
                 text = text if any(s in small for s in self.specials) else small
             return text.replace("\n", " ").split(" ")
-        if "\0" in text or "  " in text or " \n" in text or "\n " in text or (_RARE_SPACE.search(text) and _WIDE_SPACE.search(text)):
+        if "\0" in text:
             return None
-        return text.replace(" ", "\0 ").split("\0")
+        marked = text.replace(" ", "\0 ")
+        if "  " in text or "\n " in text:  # indented lines; the split pattern looks at a whole run of white space
+            marked = marked.replace(" \0", " ").replace("\n\0", "\n")
+        if _RARE_SPACE.search(text):
+            marked = _INNER_CUT.sub("", marked)
+        return marked.split("\0")
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -189,9 +194,10 @@ class BytePairEncoder:
 #: Normal forms and small letters beyond the Latin blocks are left to the library.
 _OTHER_SCRIPT = "\u0250"
 _ENDINGS = frozenset(".,!?:;")
-#: A space beside other white space, which the split pattern treats as one run.
-_WIDE_SPACE = regex.compile(r"\s\x20|\x20\s")
-_RARE_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_RARE_SPACES = "\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_RARE_SPACE = re.compile(f"[{_RARE_SPACES}]")
+#: A cut between a rare space and a space.
+_INNER_CUT = re.compile(f"(?<=[{_RARE_SPACES}])\0")
 
 
 @lru_cache(maxsize=2)

@@ -31,6 +31,15 @@ def test_ids_equal_the_library(texts, name):
     assert [i for batch in codec.encode_stream([texts[:300], texts[300:]], remembered=10) for i in batch] == want
 
 
+def test_indented_texts_are_cut_into_words():
+    codec, rng = encoder(vocabulary(FILES[1])), random.Random(5)
+    marks = ["a", "Bc", "é", "1", "'s", " ", "  ", "   ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u3000", "<|endoftext|>", ".", "->", "中"]
+    texts = ["".join(rng.choices(marks, k=rng.randint(0, 14))) for _ in range(5_000)] + ["def f(x):\n    if x:\n        return  1\n"]
+    assert None not in map(codec._pieces, texts)
+    library = codec.library.encode_batch(texts, add_special_tokens=False)
+    assert codec.encode_batch(texts) == [np.array(e.ids, "<u4").tobytes() for e in library]
+
+
 def test_lexicon_holds_its_words_and_no_others():
     rng = random.Random(3)
     entries = {"".join(rng.choices("abc", k=rng.randint(1, 7))): np.arange(rng.randint(1, 4), dtype="<u4").tobytes() for _ in range(500)}
