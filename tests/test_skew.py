@@ -58,3 +58,9 @@ def test_copies_collapse_in_latest_versions(spark):
             latest[key] = r[1]
     want = Counter({r: 1 for r in set(rows) if r[1] == latest[r[2:9]]})
     assert got == want
+
+
+def test_latest_versions_move_rows_once(spark):
+    rows = spark.createDataFrame([("f", dt.datetime(2025, 1, 1), "1/1/2025", "E", "L", "T", "J", "P", "M", "5", "NO")], RAW_SCHEMA)
+    plan = dedupe_latest(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
