@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.cleaning import CLEAN_TRIPS_SQL, DEDUPE_RIDERSHIP_LATEST_SQL
 from ridelake.operators.preparation import PREPARED_FACT_SQL
 from ridelake.operators.reports import operator_totals
+from ridelake.sources.tables import stored
 
 
 def operator_key(name: Column | str) -> Column:
@@ -110,8 +111,13 @@ def suspicious_counts(s: DataFrame, factor: float = 5.0, least_days: int = 8) ->
     the median distance from it; a few wrong counts move neither.  Lines with
     fewer than ``least_days`` such days are left out.  A window holds one row
     per day of a line, so the calendar bounds it.
+
+    The rows are stored once for the operators' names and the lines' days.
+    All rows of a line then move to one task, which sums its days and compares them.
     """
-    days = s.groupBy(operator_key("nombre_empresa").alias("_key"), "linea", "dia_transporte").agg(
+    s = stored(s.select("nombre_empresa", "linea", "dia_transporte", "source_file", "cantidad"), "line-counts")
+    lines = s.withColumn("_key", operator_key("nombre_empresa")).repartition("_key", "linea")
+    days = lines.groupBy("_key", "linea", "dia_transporte").agg(
         F.sum("cantidad").alias("cantidad"), F.array_sort(F.collect_set("source_file")).alias("archivos")
     )
     alike = Window.partitionBy("_key", "linea", F.weekday("dia_transporte"))

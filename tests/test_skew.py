@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from ridelake.operators import reports as R
+from ridelake.operators.carriers import suspicious_counts
 from ridelake.operators.cleaning import dedupe_latest
 from tests.test_reports import make_slice
 
@@ -64,3 +65,8 @@ def test_latest_versions_move_rows_once(spark):
     rows = spark.createDataFrame([("f", dt.datetime(2025, 1, 1), "1/1/2025", "E", "L", "T", "J", "P", "M", "5", "NO")], RAW_SCHEMA)
     plan = dedupe_latest(rows)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_suspicious_counts_prepare_their_rows_once(spark, small_dir):
+    rows = spark.read.parquet(f"{small_dir}/ridership_fact.parquet").withColumn("source_file", F.lit("f"))
+    assert not [f for f in suspicious_counts(rows).inputFiles() if "ridership_fact" in f]
