@@ -181,3 +181,15 @@ def test_every_choice_equals_a_run_of_its_own(spark, small_dir):
         got = every.where((F.col("provincia") == province) & (F.col("jurisdiccion") == jurisdiction))
         assert rows_of(got, alone.columns) == want
     every.unpersist()
+
+
+def test_replaced_days_reach_the_rows_whatever_their_size(spark, target):
+    write_fact(facts(spark, (1, 1), (2, 2)), target)
+    E.upsert_fact_by_day(spark, facts(spark, (2, 5)), target)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        plan = table_scan(spark, target)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and counts(spark, target) == [(1, 1), (2, 5)]
