@@ -193,3 +193,12 @@ def test_replaced_days_reach_the_rows_whatever_their_size(spark, target):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "SortMergeJoin" not in plan and counts(spark, target) == [(1, 1), (2, 5)]
+
+
+def test_days_are_read_from_the_changes_that_hold_them(spark, target):
+    write_fact(facts(spark, (1, 1), (2, 2)), target)
+    for n in (3, 4, 5):
+        E.upsert_fact_by_day(spark, facts(spark, (2, n), (n, n)), target)
+    of_day = lambda n: V.read_days(spark, target, spark.createDataFrame([(day(n),)], "dia_transporte date"))
+    assert [[r.cantidad for r in of_day(n).collect()] for n in (1, 2, 3, 9)] == [[1], [5], [3], []]
+    assert not [f for f in of_day(2).inputFiles() if "days=2" in f or "days=3" in f]
