@@ -133,6 +133,15 @@ def test_reports_from_the_summary_equal_those_from_the_rows(spark, target, mediu
     same()
 
 
+def test_a_change_is_summed_before_its_names_are_repaired(spark, target):
+    write_fact(facts(spark, (1, 1), (1, 2)), target)
+    part = DS._part(spark, target, V.published_changes(spark, target)[0])
+    plan = part._jdf.queryExecution().optimizedPlan().toString().splitlines()  # from the result down to the scan
+    summed = max(i for i, step in enumerate(plan) if "Aggregate" in step)
+    repaired = [i for i, step in enumerate(plan) if "initcap" in step]
+    assert repaired and max(repaired) <= summed  # at the latest in what the first sums give out
+
+
 def test_totals_by_version_equal_each_version_read_back(spark, target):
     write_fact(facts(spark, (1, 1), (2, 2)), target)
     write_fact(facts(spark, (1, 3)), target, "append")
