@@ -78,12 +78,12 @@ def test_successive_versions_are_one_class(spark):
 
 
 def test_forms_find_their_edited_copies(spark):
-    """A form whose sketches all fall on the common text can't be told from others: fewer than 1 in 100."""
+    """Also those whose sketches all fall on the common text, which they share with every other form."""
     form = words(21, 300)
     filled = [[*form[:150], *words(800 + i, 60), *form[150:]] for i in range(150)]
     edited = [[*f[:20], "edited", *f[21:]] for f in filled]
     got = classes_of(spark, [" ".join(f) for f in filled + edited])
-    assert sum(got[150 + i] == got[i] for i in range(150)) >= 147
+    assert all(got[150 + i] == got[i] for i in range(150))
     assert len(set(got.values())) >= 150  # unlike forms stay apart
 
 
