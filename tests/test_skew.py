@@ -67,6 +67,14 @@ def test_latest_versions_move_rows_once(spark):
     assert plan.count("Exchange") == 1
 
 
+def test_latest_versions_move_with_their_labels(spark):
+    """Rows of all days with the same labels lie together, so that names compress."""
+    rows = spark.createDataFrame([("f", dt.datetime(2025, 1, 1), "1/1/2025", "E", "L", "T", "J", "P", "M", "5", "NO")], RAW_SCHEMA)
+    plan = dedupe_latest(rows)._jdf.queryExecution().executedPlan().toString()
+    (moved,) = [line for line in plan.splitlines() if "Exchange" in line]
+    assert "NOMBRE_EMPRESA" in moved and "DIA_TRANSPORTE" not in moved
+
+
 def test_suspicious_counts_prepare_their_rows_once(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/ridership_fact.parquet").withColumn("source_file", F.lit("f"))
     assert not [f for f in suspicious_counts(rows).inputFiles() if "ridership_fact" in f]
