@@ -101,11 +101,14 @@ def reconcile_days(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
     Both sides are counted per distinct row first, so copies collapse before
     the shuffle and each stored copy pairs with one delivered copy at most.
+    The result needs no labels, so a digest of them stands for them there.
     """
-    sides = stored.select(*TRIP_COLUMNS, F.lit(1).alias("_s"), F.lit(0).alias("_d")).unionByName(
-        delivered.select(*TRIP_COLUMNS, F.lit(0).alias("_s"), F.lit(1).alias("_d"))
+    labels = F.to_json(F.struct(*[c for c in TRIP_COLUMNS if c not in ("dia_transporte", "cantidad")]))
+    row = ["dia_transporte", "cantidad", F.unhex(F.md5(labels.cast("binary"))).alias("_labels")]
+    sides = stored.select(*row, F.lit(1).alias("_s"), F.lit(0).alias("_d")).unionByName(
+        delivered.select(*row, F.lit(0).alias("_s"), F.lit(1).alias("_d"))
     )
-    rows = sides.groupBy(*TRIP_COLUMNS).agg(F.sum("_s").alias("_s"), F.sum("_d").alias("_d"))
+    rows = sides.groupBy("dia_transporte", "cantidad", "_labels").agg(F.sum("_s").alias("_s"), F.sum("_d").alias("_d"))
     s, d = F.col("_s"), F.col("_d")
     return rows.groupBy("dia_transporte").agg(
         F.sum(s).alias("filas_tabla"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.operators import reports as R
 from ridelake.operators.carriers import suspicious_counts
 from ridelake.operators.cleaning import dedupe_latest
+from ridelake.operators.quality import reconcile_days
 from tests.test_reports import make_slice
 
 RAW_SCHEMA = ("source_file string, ingested_at timestamp_ntz, DIA_TRANSPORTE string, NOMBRE_EMPRESA string, "
@@ -75,6 +76,17 @@ def test_latest_versions_move_with_their_labels(spark):
     assert "NOMBRE_EMPRESA" in moved and "DIA_TRANSPORTE" not in moved
 
 
+def test_days_are_reconciled_without_moving_labels(spark):
+    """Rows that differ in a label alone, or in a missing one, stay different rows."""
+    day = dt.date(2025, 1, 1)
+    kept, unnamed, other = (day, "P", "M", "J", 5, "T", "L", "E"), (day, "P", "M", "J", 5, "T", "L", None), (day, "P", "M", "J", 5, "T", "LE", "")
+    schema = "dia_transporte date, provincia string, municipio string, jurisdiccion string, cantidad bigint, tipo_transporte string, linea string, nombre_empresa string"
+    found = reconcile_days(spark.createDataFrame([kept, kept, unnamed], schema), spark.createDataFrame([kept, other, other], schema))
+    assert [tuple(r) for r in found.collect()] == [(day, 3, 3, 2, 2, 0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "nombre_empresa" in line]
+
+
 def test_suspicious_counts_prepare_their_rows_once(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/ridership_fact.parquet").withColumn("source_file", F.lit("f"))
     assert not [f for f in suspicious_counts(rows).inputFiles() if "ridership_fact" in f]
