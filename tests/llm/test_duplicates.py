@@ -87,6 +87,22 @@ def test_forms_find_their_edited_copies(spark):
     assert len(set(got.values())) >= 150  # unlike forms stay apart
 
 
+def test_only_texts_that_may_be_similar_are_compared_further(spark):
+    """Many texts share much of a form; no similar pair is lost, and few others are compared."""
+    form, texts = words(23, 300), []
+    for i in range(120):
+        own = list(form)
+        for at in random.Random(i).sample(range(300), 7 + i % 4):
+            own[at] = f"entry{i}x{at}"
+        texts += [" ".join(own)] + [" ".join([*own[:150], "more", *own[150:]])] * (i < 20)
+    shingles = [near_duplicates.Shingler().shingles(t) for t in texts]
+    similar = {frozenset((i, j)) for i, a in enumerate(shingles) for j, b in enumerate(shingles[:i]) if near_duplicates.aligned_similarity(a, b) > 0}
+    rows = [(x, i, i, len(own)) for i, own in enumerate(shingles) for x in own.view("int64").tolist()]
+    found = [frozenset(r) for r in near_duplicates.early_matches(spark.createDataFrame(rows, "shingle long, id long, class long, n long")).collect()]
+    assert len(similar) >= 20 and similar <= set(found)
+    assert len(found) < 10 * len(texts)
+
+
 def test_scripts_without_spaces_count_letters(spark):
     """Random letters, made up for the test."""
     draw = random.Random(22)
